@@ -1,0 +1,31 @@
+"""Joins against key sets whose size is only known at run time."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest key set broadcast to every task; above it the join shuffles both sides and
+# adaptive execution splits any skewed partition of the large side.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def semi_join_keys(
+    big: DataFrame,
+    keys: DataFrame,
+    on: Sequence[str],
+    how: str = "left_semi",
+    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
+) -> DataFrame:
+    """Rows of ``big`` whose key is (``left_semi``) or is not (``left_anti``) in ``keys``.
+
+    ``keys`` holds distinct key rows. It is checkpointed to the shared checkpoint folder
+    and counted, so the broadcast decision rests on a measured size and the key set is
+    computed once. A small key set is broadcast and ``big`` is never shuffled.
+    """
+    keys = keys.select(*on).checkpoint(eager=True)
+    if keys.count() <= max_broadcast_keys:
+        return big.join(F.broadcast(keys), list(on), how)
+    return big.join(keys, list(on), how)

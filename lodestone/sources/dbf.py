@@ -1,0 +1,271 @@
+"""Per-task helpers for ZIP archives holding a dBASE III table.
+
+These run inside Spark tasks (``mapInArrow``) on one archive at a time. A member is
+streamed from the archive and decoded a block of records at a time with numpy, so a task's
+memory is bounded by the block size, not by the archive.
+
+dBASE III layout (little-endian): a 32-byte header (byte 0 version, 4-7 record count,
+8-9 header length, 10-11 record length), 32-byte field descriptors (0-10 name, 11 type,
+16 width, 17 decimals) ended by 0x0D, then fixed-width records, each a flag byte
+('*' deleted, else live) followed by the fields. 0x1A may end the file.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import io
+import struct
+import zipfile
+import zlib
+from dataclasses import dataclass, field
+
+import numpy as np
+import pyarrow as pa
+
+UNREADABLE = "unreadable_archive"
+MISSING_MEMBER = "missing_member"
+BAD_TABLE = "bad_table"
+
+DELETED = ord("*")
+RECORDS_PER_BLOCK = 8192
+
+
+@dataclass
+class Field:
+    name: str
+    type: str
+    width: int
+    decimals: int
+    offset: int  # within the record, after the flag byte
+
+
+@dataclass
+class Table:
+    record_count: int
+    header_length: int
+    record_length: int
+    fields: list[Field] = field(default_factory=list)
+    error: str | None = None
+
+
+def member_name(path: str) -> tuple[str, str]:
+    """(name, member) of an archive path: the file name without '.zip', and name + '.dbf'."""
+    base = path.rsplit("/", 1)[-1]
+    name = base[:-4] if base.lower().endswith(".zip") else base
+    return name, name + ".dbf"
+
+
+def open_member(content: bytes, member: str):
+    """(ZipFile, ZipInfo, error) for ``member`` of an archive's bytes."""
+    try:
+        zf = zipfile.ZipFile(io.BytesIO(content))
+    except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, ValueError, EOFError):
+        return None, None, UNREADABLE
+    try:
+        info = zf.getinfo(member)
+    except KeyError:
+        return zf, None, MISSING_MEMBER
+    return zf, info, None
+
+
+def parse_header(head: bytes, member_size: int | None = None) -> Table:
+    """Header and field descriptors; ``error`` is set when they cannot describe the data."""
+    if len(head) < 32:
+        return Table(0, 0, 0, error=BAD_TABLE)
+    count = struct.unpack_from("<I", head, 4)[0]
+    hlen, rlen = struct.unpack_from("<HH", head, 8)
+    table = Table(count, hlen, rlen)
+    offset = 1
+    pos = 32
+    while pos < len(head) and head[pos] != 0x0D:
+        desc = head[pos : pos + 32]
+        if len(desc) < 32:
+            table.error = BAD_TABLE
+            return table
+        name = desc[:11].split(b"\x00", 1)[0].decode("ascii", "replace").strip()
+        width, dec = desc[16], desc[17]
+        table.fields.append(Field(name, chr(desc[11]), width, dec, offset))
+        offset += width
+        pos += 32
+    if pos >= len(head) or hlen < pos + 1 or offset != rlen or rlen < 1:
+        table.error = BAD_TABLE
+    elif member_size is not None:
+        data = hlen + count * rlen
+        if member_size not in (data, data + 1):
+            table.error = BAD_TABLE
+    return table
+
+
+def read_header(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> Table:
+    """Read just the header of a member (the descriptors end at the first 0x0D)."""
+    with zf.open(info) as f:
+        head = f.read(32)
+        if len(head) < 32:
+            return parse_header(head, info.file_size)
+        hlen = struct.unpack_from("<H", head, 8)[0]
+        head += f.read(max(hlen - 32, 0))
+    return parse_header(head, info.file_size)
+
+
+def iter_record_blocks(zf, info, table: Table, block: int = RECORDS_PER_BLOCK):
+    """Yield (first_record_index, uint8 array of shape (n, record_length)) blocks."""
+    with zf.open(info) as f:
+        f.read(table.header_length)
+        index = 0
+        while index < table.record_count:
+            n = min(block, table.record_count - index)
+            buf = f.read(n * table.record_length)
+            n = len(buf) // table.record_length
+            if n == 0:
+                return
+            arr = np.frombuffer(buf[: n * table.record_length], dtype=np.uint8)
+            yield index, arr.reshape(n, table.record_length)
+            index += n
+
+
+def count_flags(zf, info, table: Table) -> tuple[int, int]:
+    """(live, deleted) record counts, streaming the member."""
+    live = deleted = 0
+    for _, block in iter_record_blocks(zf, info, table):
+        d = int(np.count_nonzero(block[:, 0] == DELETED))
+        deleted += d
+        live += block.shape[0] - d
+    return live, deleted
+
+
+def _field_bytes(block: np.ndarray, f: Field) -> list[bytes]:
+    cells = np.ascontiguousarray(block[:, f.offset : f.offset + f.width])
+    return cells.view(f"S{f.width}").ravel().tolist() if f.width else [b""] * len(block)
+
+
+def _number(raw: bytes, integer: bool):
+    s = raw.strip()
+    if not s:
+        return None
+    try:
+        return int(s) if integer else float(s)
+    except ValueError:
+        try:
+            return int(float(s)) if integer else None
+        except ValueError:
+            return None
+
+
+def _date(raw: bytes):
+    s = raw.strip()
+    if len(s) != 8 or not s.isdigit():
+        return None
+    try:
+        return dt.date(int(s[:4]), int(s[4:6]), int(s[6:8]))
+    except ValueError:
+        return None
+
+
+_TRUE = frozenset(b"TtYy")
+_FALSE = frozenset(b"FfNn")
+
+
+def _logical(raw: bytes):
+    s = raw.strip()
+    if not s:
+        return None
+    c = s[0]
+    return True if c in _TRUE else False if c in _FALSE else None
+
+
+def decode_column(block: np.ndarray, f: Field, arrow_type: pa.DataType, charset: str) -> pa.Array:
+    """One field of a block of live records as an Arrow array of ``arrow_type``."""
+    raw = _field_bytes(block, f)
+    if pa.types.is_string(arrow_type):
+        values = [b.decode(charset, "replace").rstrip(" ") for b in raw]
+    elif pa.types.is_int64(arrow_type):
+        values = [_number(b, True) for b in raw]
+    elif pa.types.is_floating(arrow_type):
+        values = [_number(b, False) for b in raw]
+    elif pa.types.is_date32(arrow_type):
+        values = [_date(b) for b in raw]
+    elif pa.types.is_boolean(arrow_type):
+        values = [_logical(b) for b in raw]
+    else:
+        values = [None] * len(raw)
+    return pa.array(values, type=arrow_type)
+
+
+def decode_archive(
+    path: str,
+    content: bytes,
+    schema: pa.Schema,
+    charset: str,
+    block: int = RECORDS_PER_BLOCK,
+):
+    """Yield record batches of ``schema`` (path, src_row, fields...) for one archive.
+
+    Archives that cannot give their member, or whose header and size disagree, give no
+    rows. src_row is a record's 0-based position among all records, deleted ones included.
+    """
+    _, member = member_name(path)
+    zf, info, error = open_member(content, member)
+    if error:
+        return
+    table = read_header(zf, info)
+    if table.error:
+        return
+    by_name = {f.name: f for f in table.fields}
+    wanted = [schema.field(i) for i in range(2, len(schema))]
+    for first, recs in iter_record_blocks(zf, info, table, block):
+        live = recs[:, 0] != DELETED
+        positions = np.nonzero(live)[0]
+        if positions.size == 0:
+            continue
+        rows = recs[live]
+        cols = [
+            pa.array([path] * rows.shape[0], type=pa.string()),
+            pa.array(positions.astype(np.int64) + first, type=pa.int64()),
+        ]
+        for fld in wanted:
+            src = by_name.get(fld.name)
+            if src is None:
+                cols.append(pa.nulls(rows.shape[0], type=fld.type))
+            else:
+                cols.append(decode_column(rows, src, fld.type, charset))
+        yield pa.RecordBatch.from_arrays(cols, schema=schema)
+
+
+def inspect_archive(path: str, content: bytes, count_records: bool):
+    """Everything known about one archive without decoding its records."""
+    name, member = member_name(path)
+    out = {
+        "path": path,
+        "name": name,
+        "member": member,
+        "member_size": None,
+        "error": None,
+        "table_error": None,
+        "record_count": None,
+        "fields": None,
+        "live_records": None,
+        "deleted_records": None,
+    }
+    zf, info, error = open_member(content, member)
+    if error:
+        out["error"] = error
+        return out
+    out["member_size"] = info.file_size
+    try:
+        table = read_header(zf, info)
+    except (zipfile.BadZipFile, zlib.error, OSError, EOFError, NotImplementedError):
+        out["error"] = UNREADABLE
+        out["member_size"] = None
+        return out
+    out["table_error"] = table.error
+    out["record_count"] = table.record_count
+    out["fields"] = [
+        {"name": f.name, "type": f.type, "width": f.width, "decimals": f.decimals}
+        for f in table.fields
+    ]
+    if count_records and table.record_length > 0:
+        try:
+            out["live_records"], out["deleted_records"] = count_flags(zf, info, table)
+        except (zipfile.BadZipFile, zlib.error, OSError, EOFError):
+            out["table_error"] = BAD_TABLE
+    return out

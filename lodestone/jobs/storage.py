@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lodestone import preset
+from lodestone.jobs import claims_sql
 from lodestone.jobs.listing import DEFAULT_LISTING_URL
 from lodestone.operators import clean as cl
 from lodestone.operators import entities as en
@@ -112,3 +113,13 @@ def incremental_refresh(spark: SparkSession, root: str, url: str = DEFAULT_LISTI
     return out.select(*preset.ENTITY_COLUMNS)
 
 
+
+
+# Reference SQL (DuckDB): what the round-trip jobs must give back.
+WRITE_RAW_PARTITIONS_SQL = "SELECT * FROM claim_rows"
+WRITE_CSV_PARTITIONS_SQL = claims_sql.CLEAN_CLAIMS_SQL
+PUBLISH_FULL_REFRESH_SQL = f"""
+SELECT 'processos' AS table_name, count(*) AS row_count FROM ({claims_sql.BUILD_ENTITIES_SQL})
+UNION ALL
+SELECT 'fases' AS table_name, count(*) AS row_count FROM ({claims_sql.PROJECT_DETAIL_SQL})
+"""

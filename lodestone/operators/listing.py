@@ -17,36 +17,40 @@ from lodestone import preset
 from lodestone.functions import listing as fl
 
 
-def html_to_text(pages: DataFrame) -> DataFrame:
-    """page_id and the page's text content."""
-    return pages.select("page_id", fl.html_to_text(F.col("html")).alias("text"))
+def html_to_text(pages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """page_id and the page's text content (plus any ``carry`` columns)."""
+    return pages.select("page_id", *carry, fl.html_to_text(F.col("html")).alias("text"))
 
 
-def text_after_marker(texts: DataFrame, marker: str = preset.LISTING_MARKER) -> DataFrame:
+def text_after_marker(
+    texts: DataFrame, marker: str = preset.LISTING_MARKER, carry: Sequence[str] = ()
+) -> DataFrame:
     """page_id, body after the marker, and reason 'no_marker' when the page lacks it."""
     body = fl.text_after(F.col("text"), marker)
     return texts.select(
         "page_id",
+        *carry,
         body.alias("body"),
         F.when(body.isNull(), F.lit("no_marker")).alias("reason"),
     )
 
 
-def squeeze_spaces(bodies: DataFrame) -> DataFrame:
+def squeeze_spaces(bodies: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """page_id and the body with runs of spaces collapsed, for pages that have a body."""
     return bodies.where(F.col("body").isNotNull()).select(
-        "page_id", fl.squeeze_spaces(F.col("body")).alias("text")
+        "page_id", *carry, fl.squeeze_spaces(F.col("body")).alias("text")
     )
 
 
 def extract_listing_entries(
-    texts: DataFrame, pattern: str = preset.LISTING_ENTRY_PATTERN
+    texts: DataFrame, pattern: str = preset.LISTING_ENTRY_PATTERN, carry: Sequence[str] = ()
 ) -> DataFrame:
     """One row per archive entry: page_id, pos (0-based, page order), raw_ts, uf."""
     return texts.select(
-        "page_id", F.posexplode(fl.listing_entries(F.col("text"), pattern))
+        "page_id", *carry, F.posexplode(fl.listing_entries(F.col("text"), pattern))
     ).select(
         "page_id",
+        *carry,
         F.col("pos").cast("int").alias("pos"),
         F.col("col.raw_ts").alias("raw_ts"),
         F.col("col.uf").alias("uf"),
@@ -54,12 +58,13 @@ def extract_listing_entries(
 
 
 def parse_listing_timestamp(
-    entries: DataFrame, fmt: str = preset.LISTING_TIME_FORMAT
+    entries: DataFrame, fmt: str = preset.LISTING_TIME_FORMAT, carry: Sequence[str] = ()
 ) -> DataFrame:
     """Entries with published_at parsed; reason 'bad_time' when the time does not exist."""
     ts = fl.parse_listing_time(F.col("raw_ts"), fmt)
     return entries.select(
         "page_id",
+        *carry,
         "pos",
         "uf",
         "raw_ts",
@@ -69,7 +74,7 @@ def parse_listing_timestamp(
 
 
 def check_region_domain(
-    parsed: DataFrame, codes: Sequence[str] = preset.REGION_CODES
+    parsed: DataFrame, codes: Sequence[str] = preset.REGION_CODES, carry: Sequence[str] = ()
 ) -> DataFrame:
     """accepted is true for a parsed time and a known code; else reason says why."""
     known = F.col("uf").isin(list(codes))
@@ -79,6 +84,7 @@ def check_region_domain(
     )
     return parsed.select(
         "page_id",
+        *carry,
         "pos",
         "uf",
         reason.isNull().alias("accepted"),
@@ -88,6 +94,23 @@ def check_region_domain(
     )
 
 
+def checked_entries(
+    pages: DataFrame,
+    carry: Sequence[str] = (),
+    marker: str = preset.LISTING_MARKER,
+    pattern: str = preset.LISTING_ENTRY_PATTERN,
+    fmt: str = preset.LISTING_TIME_FORMAT,
+    codes: Sequence[str] = preset.REGION_CODES,
+) -> DataFrame:
+    """Every entry of every page, parsed and checked, keeping the page's ``carry`` columns.
+
+    Row-local from page to entries, so it also runs on a stream of pages.
+    """
+    bodies = text_after_marker(html_to_text(pages, carry), marker, carry)
+    entries = extract_listing_entries(squeeze_spaces(bodies, carry), pattern, carry)
+    return check_region_domain(parse_listing_timestamp(entries, fmt, carry), codes, carry)
+
+
 def latest_entry_per_key(checked: DataFrame) -> DataFrame:
     """Per (page_id, uf) among accepted entries, the one last in page order."""
     return (

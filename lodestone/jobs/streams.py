@@ -8,8 +8,11 @@ returns the current table built from the change log.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
 
 from lodestone import preset
+from lodestone.jobs import claims_sql
+from lodestone.jobs.listing import REGION_LOAD_STATE_SQL
 from lodestone.session import new_work_dir
 from lodestone.sources import archives as ar
 from lodestone.sources.tables import read_stream_table, read_table
@@ -25,9 +28,7 @@ def _run_changes(spark: SparkSession, updates: DataFrame, key: list[str], name:
     return chg.current(chg.read_changes(spark, changes, _with_batch(updates.schema)), key)
 
 
-def _with_batch(schema):
-    from pyspark.sql.types import LongType, StructField, StructType
-
+def _with_batch(schema: StructType) -> StructType:
     return StructType(list(schema.fields) + [StructField("batch_id", LongType())])
 
 
@@ -97,3 +98,9 @@ def stream_archive_decode(spark: SparkSession, root: str) -> DataFrame:
     chg.run_until_done(writer, f"{work}/checkpoint")
     out_schema = _with_batch(ar.tag_region(spark.createDataFrame([], schema)).schema)
     return chg.read_changes(spark, rows, out_schema).drop("batch_id")
+
+
+# Reference SQL (DuckDB): a stream's final table equals the batch result over the table.
+STREAM_LOAD_STATE_SQL = REGION_LOAD_STATE_SQL
+STREAM_CLEAN_CLAIMS_SQL = claims_sql.CLEAN_CLAIMS_SQL
+STREAM_BUILD_ENTITIES_SQL = claims_sql.BUILD_ENTITIES_SQL

@@ -95,7 +95,7 @@ def find_stale_partitions(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_file_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Per region, the latest landed file time and the number of files."""
-    return st.scan_file_inventory(read_table(spark, root, ARCHIVES))
+    return st.scan_file_inventory(read_table(spark, root, ARCHIVES, spread=False))
 
 
 def stale_regions(spark: SparkSession, root: str, url: str = DEFAULT_LISTING_URL) -> DataFrame:

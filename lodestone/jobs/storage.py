@@ -84,7 +84,7 @@ def ingest_archives(spark: SparkSession, root: str, url: str = DEFAULT_LISTING_U
     store = Store(new_work_dir(spark, "store"))
     pages = read_table(spark, root, PAGES)
     log = read_table(spark, root, LOG)
-    files = ar.normalize_files(read_table(spark, root, ARCHIVES))
+    files = ar.normalize_files(read_table(spark, root, ARCHIVES, spread=False))
     stale = rf.stale_regions(pages, log, url)
     raw_like = read_table(spark, root, CLAIMS).schema
     statuses = rf.ingest(spark, store, files, stale, url, raw_like)
@@ -94,7 +94,7 @@ def ingest_archives(spark: SparkSession, root: str, url: str = DEFAULT_LISTING_U
 def initial_load(spark: SparkSession, root: str) -> DataFrame:
     """Build and publish the tables from scratch from every region's newest usable archive."""
     store = Store(new_work_dir(spark, "store"))
-    files = ar.normalize_files(read_table(spark, root, ARCHIVES))
+    files = ar.normalize_files(read_table(spark, root, ARCHIVES, spread=False))
     return rf.initial_load(spark, store, files).select(*preset.ENTITY_COLUMNS)
 
 
@@ -106,7 +106,7 @@ def incremental_refresh(spark: SparkSession, root: str, url: str = DEFAULT_LISTI
         store,
         read_table(spark, root, PAGES),
         read_table(spark, root, LOG),
-        ar.normalize_files(read_table(spark, root, ARCHIVES)),
+        ar.normalize_files(read_table(spark, root, ARCHIVES, spread=False)),
         read_table(spark, root, CLAIMS),
         url,
     )

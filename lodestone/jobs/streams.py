@@ -87,7 +87,7 @@ def stream_build_entities(spark: SparkSession, root: str) -> DataFrame:
 def stream_archive_decode(spark: SparkSession, root: str) -> DataFrame:
     """Records of archives decoded as they land, each path once; errors to a side folder."""
     work = new_work_dir(spark, "stream-archives")
-    files = ar.normalize_files(read_table(spark, root, "region_archives"))
+    files = ar.normalize_files(read_table(spark, root, "region_archives", spread=False))
     schema = ar.decode_schema(ar.read_dbf_headers(files))
     landed = ar.normalize_files(read_stream_table(spark, root, "region_archives"))
     once = landed.dropDuplicates(["path"])

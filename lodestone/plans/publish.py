@@ -25,22 +25,38 @@ from pyspark.sql import functions as F
 COMMIT_SCHEMA = "table_name string, version string, row_count bigint, committed_at timestamp"
 
 
-def publish_tables(spark: SparkSession, dest: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Write ``tables`` (in order) as one new version and commit it; return the commit rows.
+def stage_tables(spark: SparkSession, dest: str, tables: Mapping[str, DataFrame]) -> list[tuple]:
+    """Write ``tables`` in order into a new, not yet visible version; return its commit rows.
 
     Row counts are read back from the written files' metadata, not by recounting inputs.
     """
     dest = dest.rstrip("/")
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = dt.datetime.now(dt.timezone.utc)
     version = now.strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
     rows = []
     for name, df in tables.items():
         path = f"{dest}/versions/{version}/{name}"
         df.write.mode("errorifexists").parquet(path)
         rows.append((name, version, spark.read.parquet(path).count(), now))
-    commit = spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
-    commit.write.mode("append").parquet(f"{dest}/commits")
-    return spark.createDataFrame(rows, COMMIT_SCHEMA).select("table_name", "row_count")
+    return rows
+
+
+def staged_table(spark: SparkSession, dest: str, rows: list[tuple], table: str) -> DataFrame:
+    """Read one table of a staged (or committed) version."""
+    version = next(r[1] for r in rows if r[0] == table)
+    return spark.read.parquet(f"{dest.rstrip('/')}/versions/{version}/{table}")
+
+
+def commit(spark: SparkSession, dest: str, rows: list[tuple]) -> DataFrame:
+    """Make a staged version visible with one appended commit file; return table row counts."""
+    log = spark.createDataFrame(rows, COMMIT_SCHEMA)
+    log.coalesce(1).write.mode("append").parquet(f"{dest.rstrip('/')}/commits")
+    return log.select("table_name", "row_count")
+
+
+def publish_tables(spark: SparkSession, dest: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Write ``tables`` (in order) as one new version and commit it; return row counts."""
+    return commit(spark, dest, stage_tables(spark, dest, tables))
 
 
 def committed_versions(spark: SparkSession, dest: str) -> DataFrame:

@@ -88,12 +88,8 @@ def ingest(
     published = dict(stale)
     chosen = newest_archives(files, regions)
     picked = files.join(chosen.select("path"), "path", "left_semi")
-    insp = {
-        r["name"]: r
-        for r in ar.inspect_archives(picked, count_records=True)
-        .select("name", "path", "error", "table_error", "live_records")
-        .collect()
-    }
+    collected = ar.inspect_archives(picked, count_records=True).collect()
+    insp = {r["name"]: r for r in collected}
     statuses = []
     for uf in regions:
         r = insp.get(uf)
@@ -109,7 +105,9 @@ def ingest(
         good_files = picked.join(
             spark.createDataFrame([(s["path"],) for s in good], "path string"), "path", "left_semi"
         )
-        schema = ar.decode_schema(ar.read_dbf_headers(good_files))
+        schema = ar.schema_from_descriptors(
+            ar.descriptors_of([insp[s["uf"]] for s in good])
+        )
         rows = ar.tag_region(ar.scan_dbf(good_files, schema, charset))
         if raw_like is not None:
             rows = conform(rows, raw_like)
@@ -200,19 +198,25 @@ def check_and_publish(
 ) -> DataFrame:
     """Build processos and fases, count constraint violations, publish both as one version.
 
-    In strict mode any violation raises before anything is published. Returns the report.
+    Both tables are first written into a version no reader sees; the checks run on those
+    written files (so the roll-up is computed once), and the version is committed only
+    if the report allows it: in strict mode any violation raises and nothing becomes
+    visible. Returns the report (already computed, as a small local table).
     """
-    processos, fases = en.build_entities(clean), en.project_detail(clean)
-    report = cs.validate_published_tables(processos, fases)
-    if strict:
-        bad = report.where(F.col("violations") > 0).collect()
-        if bad:
-            raise ConstraintViolation(
-                "; ".join(f"{r['table_name']}.{r['column_name']} {r['check_name']}: "
-                          f"{r['violations']}" for r in bad)
-            )
-    pb.publish_tables(spark, store.published, {"processos": processos, "fases": fases})
-    return report
+    tables = {"processos": en.build_entities(clean), "fases": en.project_detail(clean)}
+    staged = pb.stage_tables(spark, store.published, tables)
+    processos = pb.staged_table(spark, store.published, staged, "processos")
+    fases = pb.staged_table(spark, store.published, staged, "fases")
+    counts = cs.validate_published_tables(processos, fases).collect()
+    bad = [r for r in counts if r["violations"] > 0]
+    if strict and bad:
+        raise ConstraintViolation(
+            "; ".join(f"{r['table_name']}.{r['column_name']} {r['check_name']}: "
+                      f"{r['violations']}" for r in bad)
+        )
+    pb.commit(spark, store.published, staged)
+    return spark.createDataFrame(counts, "table_name string, check_name string, "
+                                 "column_name string, violations bigint")
 
 
 def incremental_refresh(
@@ -269,7 +273,11 @@ def initial_load(
     together, and each loaded region recorded (as seeded from its file) after publishing.
     Returns the published processos.
     """
-    members = ar.extract_zip_member(files)
+    inspected = ar.inspect_archives(files, count_records=True).collect()
+    members = spark.createDataFrame(
+        [(r["path"], r["member"], r["member_size"], r["error"]) for r in inspected],
+        "path string, member string, member_size bigint, error string",
+    )
     picked = ar.pick_region_archives(members, files).where(F.col("name").isin(list(codes)))
     chosen = [
         (r["name"], r["path"], dt.datetime.fromtimestamp(r["us"] / 1e6, dt.timezone.utc))
@@ -279,13 +287,18 @@ def initial_load(
     ]
     if not chosen:
         raise FileNotFoundError("no usable archive for any region")
+    by_path = {r["path"]: r for r in inspected}
     good_files = files.join(
         spark.createDataFrame([(p,) for _, p, _ in chosen], "path string"), "path", "left_semi"
     )
-    schema = ar.decode_schema(ar.read_dbf_headers(good_files))
+    schema = ar.schema_from_descriptors(ar.descriptors_of([by_path[p] for _, p, _ in chosen]))
     rows = ar.tag_region(ar.scan_dbf(good_files, schema, charset))
     regions = [n for n, _, _ in chosen]
-    ds.write_partitioned(rows, store.raw, "UF", regions=regions)
+    present = [
+        n for n, p, _ in chosen
+        if not by_path[p]["table_error"] and (by_path[p]["live_records"] or 0) > 0
+    ]
+    ds.write_partitioned(rows, store.raw, "UF", regions=regions, present=present)
     raw = spark.read.parquet(store.raw)
     clean_regions(spark, store, raw, regions)
     check_and_publish(spark, store, spark.read.parquet(store.clean).select(*preset.CLEAN_COLUMNS), strict)

@@ -161,8 +161,7 @@ def decode_schema(
     """The decode schema: every field named in any header, typed from its descriptors.
 
     Only distinct (name, type, width, decimals) descriptors reach the driver, a set bounded
-    by the fields in use, not by the data. Known fields keep ``preferred_order``; others
-    follow in order of first header position, then name.
+    by the fields in use, not by the data.
     """
     desc = (
         headers.groupBy("field_name", "field_type")
@@ -173,15 +172,29 @@ def decode_schema(
         )
         .collect()
     )
+    return schema_from_descriptors(
+        [(r["field_name"], r["field_type"], r["width"], r["decimals"], r["position"]) for r in desc],
+        preferred_order,
+    )
+
+
+def schema_from_descriptors(
+    descriptors: Sequence[tuple[str, str, int, int, int]],
+    preferred_order: Sequence[str] = preset.DBF_FIELDS,
+) -> StructType:
+    """Decode schema from (name, type, width, decimals, position) descriptors.
+
+    Known fields keep ``preferred_order``; others follow in order of first header
+    position, then name. A field numeric with decimals anywhere is double; a field whose
+    type differs between files is text.
+    """
     info: dict[str, dict] = {}
-    for r in desc:
-        d = info.setdefault(
-            r["field_name"], {"types": set(), "decimals": 0, "width": 0, "position": r["position"]}
-        )
-        d["types"].add(r["field_type"])
-        d["decimals"] = max(d["decimals"], r["decimals"] or 0)
-        d["width"] = max(d["width"], r["width"] or 0)
-        d["position"] = min(d["position"], r["position"])
+    for name, ftype, width, decimals, position in descriptors:
+        d = info.setdefault(name, {"types": set(), "decimals": 0, "width": 0, "position": position})
+        d["types"].add("N" if ftype == "F" else ftype)
+        d["decimals"] = max(d["decimals"], decimals or 0)
+        d["width"] = max(d["width"], width or 0)
+        d["position"] = min(d["position"], position)
     known = [n for n in preferred_order if n in info]
     extra = sorted((n for n in info if n not in preferred_order), key=lambda n: (info[n]["position"], n))
     fields = [StructField("path", StringType()), StructField("src_row", LongType())]
@@ -191,6 +204,15 @@ def decode_schema(
     return StructType(fields)
 
 
+def descriptors_of(inspected_rows) -> list[tuple[str, str, int, int, int]]:
+    """Field descriptors of collected ``inspect_archives`` rows, for ``schema_from_descriptors``."""
+    out = []
+    for r in inspected_rows:
+        for pos, f in enumerate(r["fields"] or []):
+            out.append((f["name"], f["type"], f["width"], f["decimals"], pos))
+    return out
+
+
 def _arrow_type(t):
     return {
         StringType(): pa.string(),

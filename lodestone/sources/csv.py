@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from lodestone.sources.datasets import union_partitions
+from lodestone.sources.datasets import balanced, union_partitions
 
 _EMPTY_MARK = "\u0001"
 
@@ -57,7 +57,8 @@ def write_csv_partitions(
         df = df.where(F.col(column).isin(regions))
     present = sorted(r[0] for r in df.select(column).distinct().collect())
     (
-        df.write.mode("overwrite")
+        balanced(df, column)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**WRITE_OPTIONS)
         .partitionBy(column)

@@ -39,7 +39,8 @@ def write_partitioned(
     present = sorted(set(present))
     targets = regions if regions is not None else present
     (
-        df.write.mode("overwrite")
+        balanced(df, column)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .format(fmt)
@@ -57,6 +58,13 @@ def write_partitioned(
     return list(targets)
 
 
+def balanced(df: DataFrame, column: str) -> DataFrame:
+    """Group rows by partition value before a partitioned write, leaving adaptive execution
+    to split a large region over several tasks and merge small ones (the REBALANCE hint),
+    so each region gets a few well-sized files and no task holds a whole hot region."""
+    return df.hint("rebalance", column)
+
+
 def read_partitions(
     spark: SparkSession,
     path: str,

@@ -84,10 +84,13 @@ def ingest(
     successes are appended to the load log only after all their rows are written.
     Returns one status dict per stale region.
     """
+    files = ar.normalize_files(files)
     regions = [uf for uf, _ in stale]
     published = dict(stale)
-    chosen = newest_archives(files, regions)
-    picked = files.join(chosen.select("path"), "path", "left_semi")
+    chosen = [r["path"] for r in newest_archives(files, regions).collect()]
+    # A literal path list (one per stale region) reaches the scan, so only those
+    # archives' content is read.
+    picked = files.where(F.col("path").isin(chosen)) if chosen else files.limit(0)
     collected = ar.inspect_archives(picked, count_records=True).collect()
     insp = {r["name"]: r for r in collected}
     statuses = []
@@ -102,9 +105,7 @@ def ingest(
                              live_records=None if error else r["live_records"], error=error))
     good = [s for s in statuses if s["error"] is None]
     if good:
-        good_files = picked.join(
-            spark.createDataFrame([(s["path"],) for s in good], "path string"), "path", "left_semi"
-        )
+        good_files = files.where(F.col("path").isin([s["path"] for s in good]))
         schema = ar.schema_from_descriptors(
             ar.descriptors_of([insp[s["uf"]] for s in good])
         )
@@ -273,6 +274,7 @@ def initial_load(
     together, and each loaded region recorded (as seeded from its file) after publishing.
     Returns the published processos.
     """
+    files = ar.normalize_files(files)
     inspected = ar.inspect_archives(files, count_records=True).collect()
     members = spark.createDataFrame(
         [(r["path"], r["member"], r["member_size"], r["error"]) for r in inspected],
@@ -288,9 +290,7 @@ def initial_load(
     if not chosen:
         raise FileNotFoundError("no usable archive for any region")
     by_path = {r["path"]: r for r in inspected}
-    good_files = files.join(
-        spark.createDataFrame([(p,) for _, p, _ in chosen], "path string"), "path", "left_semi"
-    )
+    good_files = files.where(F.col("path").isin([p for _, p, _ in chosen]))
     schema = ar.schema_from_descriptors(ar.descriptors_of([by_path[p] for _, p, _ in chosen]))
     rows = ar.tag_region(ar.scan_dbf(good_files, schema, charset))
     regions = [n for n, _, _ in chosen]

@@ -1,6 +1,6 @@
 """Structured Streaming versions of the stateful steps.
 
-Every query here is an update-mode aggregation (or a stateful map) whose changed rows go to
+Every query here is an update-mode aggregation whose changed rows go to
 a change log (``streaming.changelog``); results never depend on arrival order, because
 each state keeps the value that wins by an explicit order, not the value that came last.
 Streaming aggregations combine rows map-side before the state shuffle, so a hot key's
@@ -9,13 +9,8 @@ rows in a micro-batch reach its state task pre-aggregated.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from lodestone import preset
@@ -50,59 +45,54 @@ def clean_claim_updates(raw: DataFrame) -> DataFrame:
     return cl.dedup_keep_first(cl.valid_claims(raw))
 
 
-ENTITY_STATE_SCHEMA = "rows string"
-
-
-def _entity_of(rows: dict) -> dict:
-    ordered = sorted(rows.values(), key=lambda r: (r["uf"], r["src_row"]))
-    out = {}
-    for c in preset.ENTITY_FIRST_COLUMNS:
-        out[c] = next((r[c] for r in ordered if r[c] is not None), None)
-    areas = [r["area_ha"] for r in ordered if r["area_ha"] is not None]
-    out["area_ha"] = float(sum(areas)) if areas else 0.0
-    return out
-
-
-def _plain(v):
-    """A pandas cell as a JSON-ready Python value (numpy scalars unwrapped, NaN as None)."""
-    if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NA:
-        return None
-    return v.item() if hasattr(v, "item") else v
-
-
-def _merge_entity(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    rows = json.loads(state.get[0]) if state.exists else {}
-    for pdf in batches:
-        for rec in pdf.to_dict("records"):
-            rec = {k: _plain(v) for k, v in rec.items()}
-            k = f"{rec['fase']}\u0000{rec['uf']}"
-            if k not in rows or rec["src_row"] < rows[k]["src_row"]:
-                rows[k] = rec
-    state.update((json.dumps(rows),))
-    ent = _entity_of(rows)
-    yield pd.DataFrame(
-        [{"numero": key[0], "ano": key[1], **{c: ent[c] for c in preset.ENTITY_COLUMNS[2:]}}]
+def _first_non_null(rows, c: str):
+    """Value of ``c`` in the row with the least (uf, src_row) among rows where it is set."""
+    present = F.filter(rows, lambda x: x.getField(c).isNotNull())
+    keyed = F.transform(
+        present, lambda x: F.struct(x.getField("uf"), x.getField("src_row"), x.getField(c).alias("v"))
     )
+    return F.array_min(keyed).getField("v")
 
 
 def entity_updates(clean_changes: DataFrame) -> DataFrame:
     """Per claim, the entity row, kept current from a stream of changed clean rows.
 
-    The state of a claim holds its current clean rows (one per phase and region, so
-    bounded by phases times regions, not by raw rows). Each change replaces a row only if
-    it comes earlier in src_row, then the claim's first non-null values and area are
-    recomputed. Input rows are already reduced to one per clean key per batch upstream.
+    A streaming aggregation per claim collects the clean-row changes it has seen. A change
+    is emitted upstream only when a (phase, region) key gets an earlier row, so the list
+    is bounded by the claim's phases times regions (times its rare replacements), not by
+    raw rows. The entity is computed from the list with JVM higher-order functions: keep
+    the earliest row per (fase, uf), then each field's first non-null value by (uf,
+    src_row), and the sum of the areas.
     """
-    out_schema = StructType.fromDDL(
-        "numero string, ano string, nome string, area_ha double, subs string, uso string, "
-        "cod_ult string, desc_ult string"
+    fields = ["fase", "uf", "src_row", "area_ha", *preset.ENTITY_FIRST_COLUMNS]
+    grouped = clean_changes.groupBy("numero", "ano").agg(
+        F.collect_list(F.struct(*fields)).alias("changes")
+    )
+    ordered = F.array_sort("changes")
+    current = F.filter(
+        ordered,
+        lambda x, i: F.when(i == 0, F.lit(True)).otherwise(
+            ~(
+                (F.element_at(ordered, i).getField("fase") == x.getField("fase"))
+                & (F.element_at(ordered, i).getField("uf") == x.getField("uf"))
+            )
+        ),
+    )
+    rows = grouped.select("numero", "ano", current.alias("rows"))
+    firsts = {c: _first_non_null(F.col("rows"), c) for c in preset.ENTITY_FIRST_COLUMNS}
+    area = F.aggregate(
+        "rows",
+        F.lit(None).cast("double"),
+        lambda acc, x: F.when(
+            x.getField("area_ha").isNull(), acc
+        ).otherwise(F.coalesce(acc, F.lit(0.0)) + x.getField("area_ha")),
     )
-    return clean_changes.select(*preset.CLEAN_COLUMNS).groupBy("numero", "ano").applyInPandasWithState(
-        _merge_entity,
-        outputStructType=out_schema,
-        stateStructType=ENTITY_STATE_SCHEMA,
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    return rows.select(
+        "numero",
+        "ano",
+        firsts["nome"].alias("nome"),
+        F.coalesce(area, F.lit(0.0)).alias("area_ha"),
+        *[firsts[c].alias(c) for c in ("subs", "uso", "cod_ult", "desc_ult")],
     )
 
 

@@ -19,7 +19,7 @@ import datetime as dt
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 COMMIT_SCHEMA = "table_name string, version string, row_count bigint, committed_at timestamp"
@@ -28,7 +28,7 @@ COMMIT_SCHEMA = "table_name string, version string, row_count bigint, committed_
 def stage_tables(spark: SparkSession, dest: str, tables: Mapping[str, DataFrame]) -> list[tuple]:
     """Write ``tables`` in order into a new, not yet visible version; return its commit rows.
 
-    Row counts are read back from the written files' metadata, not by recounting inputs.
+    Row counts are observed while the rows are written, not by a second pass.
     """
     dest = dest.rstrip("/")
     now = dt.datetime.now(dt.timezone.utc)
@@ -36,8 +36,13 @@ def stage_tables(spark: SparkSession, dest: str, tables: Mapping[str, DataFrame]
     rows = []
     for name, df in tables.items():
         path = f"{dest}/versions/{version}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        rows.append((name, version, spark.read.parquet(path).count(), now))
+        written = Observation()
+        df.observe(written, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(path)
+        try:
+            n = int(written.get["n"])
+        except Exception:
+            n = spark.read.parquet(path).count()
+        rows.append((name, version, n, now))
     return rows
 
 

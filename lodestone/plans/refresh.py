@@ -112,13 +112,7 @@ def ingest(
         rows = ar.tag_region(ar.scan_dbf(good_files, schema, charset))
         if raw_like is not None:
             rows = conform(rows, raw_like)
-        ds.write_partitioned(
-            rows,
-            store.raw,
-            "UF",
-            regions=[s["uf"] for s in good],
-            present=[s["uf"] for s in good if (s["live_records"] or 0) > 0],
-        )
+        ds.write_partitioned(rows, store.raw, "UF", regions=[s["uf"] for s in good])
         if record:
             record_loads(spark, store, _load_rows(good, url))
     return statuses
@@ -294,11 +288,7 @@ def initial_load(
     schema = ar.schema_from_descriptors(ar.descriptors_of([by_path[p] for _, p, _ in chosen]))
     rows = ar.tag_region(ar.scan_dbf(good_files, schema, charset))
     regions = [n for n, _, _ in chosen]
-    present = [
-        n for n, p, _ in chosen
-        if not by_path[p]["table_error"] and (by_path[p]["live_records"] or 0) > 0
-    ]
-    ds.write_partitioned(rows, store.raw, "UF", regions=regions, present=present)
+    ds.write_partitioned(rows, store.raw, "UF", regions=regions)
     raw = spark.read.parquet(store.raw)
     clean_regions(spark, store, raw, regions)
     check_and_publish(spark, store, spark.read.parquet(store.clean).select(*preset.CLEAN_COLUMNS), strict)

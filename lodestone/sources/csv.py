@@ -15,11 +15,11 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from lodestone.sources.datasets import balanced, union_partitions
+from lodestone.sources.datasets import balanced, observed_regions, union_partitions
 
 _EMPTY_MARK = "\u0001"
 
@@ -55,15 +55,16 @@ def write_csv_partitions(
     if regions is not None:
         regions = sorted(set(regions))
         df = df.where(F.col(column).isin(regions))
-    present = sorted(r[0] for r in df.select(column).distinct().collect())
+    seen = Observation()
     (
-        balanced(df, column)
+        balanced(df.observe(seen, F.collect_set(column).alias("regions")), column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**WRITE_OPTIONS)
         .partitionBy(column)
         .csv(path)
     )
+    present = observed_regions(seen, df, column)
     targets = regions if regions is not None else present
     empty_schema = StructType([f for f in df.schema.fields if f.name != column])
     for region in sorted(set(targets) - set(present)):

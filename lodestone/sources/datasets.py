@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,30 +22,28 @@ def write_partitioned(
     path: str,
     column: str,
     regions: Iterable[str] | None = None,
-    present: Iterable[str] | None = None,
     fmt: str = "parquet",
 ) -> list[str]:
     """Replace the partitions of ``regions`` (default: every region in ``df``) under ``path``.
 
-    Rows of other regions are not written. ``present`` may name the regions known to have
-    rows (saving a pass over ``df``); a listed region without rows becomes empty. Returns
-    the regions written.
+    Rows of other regions are not written. A listed region without rows becomes empty.
+    The regions that did get rows are observed during the write itself (a metric over the
+    written rows), so ``df`` is computed once. Returns the regions written.
     """
     if regions is not None:
         regions = sorted(set(regions))
         df = df.where(F.col(column).isin(regions))
-    if present is None:
-        present = [r[0] for r in df.select(column).distinct().collect()]
-    present = sorted(set(present))
-    targets = regions if regions is not None else present
+    seen = Observation()
     (
-        balanced(df, column)
+        balanced(df.observe(seen, F.collect_set(column).alias("regions")), column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .format(fmt)
         .save(path)
     )
+    present = observed_regions(seen, df, column)
+    targets = regions if regions is not None else present
     empty_schema = StructType([f for f in df.schema.fields if f.name != column])
     spark = df.sparkSession
     for region in sorted(set(targets) - set(present)):
@@ -58,6 +56,15 @@ def write_partitioned(
     return list(targets)
 
 
+def observed_regions(seen: Observation, df: DataFrame, column: str) -> list[str]:
+    """Regions observed during a write. When the optimizer removed an empty plan, no
+    metric was produced; then the (empty or tiny) input is asked directly."""
+    try:
+        return sorted(set(seen.get["regions"] or []))
+    except Exception:
+        return sorted({r[0] for r in df.select(column).distinct().collect()})
+
+
 def balanced(df: DataFrame, column: str) -> DataFrame:
     """Group rows by partition value before a partitioned write, leaving adaptive execution
     to split a large region over several tasks and merge small ones (the REBALANCE hint),

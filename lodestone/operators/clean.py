@@ -106,14 +106,13 @@ def dedup_keep_first(
 ) -> DataFrame:
     """Keep, per key, the whole row with the smallest ``order_column``.
 
-    Planned as an aggregate of ``min_by(struct(row), order)``: partial aggregation on the
-    map side means a hot key never lands whole in one task. The order column must be
-    unique within a key for the result to be deterministic.
+    Planned as an aggregate of ``min(struct(order, row...))``: structs compare field by
+    field, so the smallest order wins (the remaining fields only break exact ties, which
+    keeps the result deterministic). Partial aggregation on the map side means a hot key
+    never lands whole in one task.
     """
-    others = [c for c in df.columns if c not in key]
-    picked = df.groupBy(*key).agg(
-        F.min_by(F.struct(*others), F.col(order_column)).alias("_kept")
-    )
+    others = [c for c in df.columns if c not in key and c != order_column]
+    picked = df.groupBy(*key).agg(F.min(F.struct(order_column, *others)).alias("_kept"))
     return picked.select(*[F.col(c) for c in key], "_kept.*").select(*df.columns)
 
 
@@ -147,10 +146,32 @@ def prepare_claims(
     )
 
 
+def required_present(
+    df: DataFrame,
+    sentinel: str = preset.MISSING_SENTINEL,
+    required: Sequence[str] = preset.REQUIRED_COLUMNS,
+) -> DataFrame:
+    """Rows whose required fields survive the null rules, tested on the raw values.
+
+    Equivalent to the null rules followed by ``drop_missing_required``, but written as
+    plain comparisons on the source columns, so Spark pushes them into the Parquet scan
+    (null counts and statistics skip data before it is decoded).
+    """
+    types = dict((f.name, f.dataType) for f in df.schema.fields)
+    cond = None
+    for c in required:
+        test = F.col(c).isNotNull()
+        if isinstance(types.get(c), StringType):
+            test = test & ~F.col(c).isin(sentinel, "")
+        cond = test if cond is None else cond & test
+    return df.where(cond)
+
+
 def valid_claims(raw: DataFrame, sentinel: str = preset.MISSING_SENTINEL) -> DataFrame:
     """Prepared rows that have every required field, event text split, not yet deduplicated."""
+    low = select_columns(lowercase_columns(raw))
     return (
-        prepare_claims(raw, sentinel)
+        prepare_claims(required_present(low, sentinel), sentinel)
         .transform(drop_missing_required)
         .transform(split_event_text)
         .select(*preset.CLEAN_COLUMNS)

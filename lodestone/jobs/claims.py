@@ -146,9 +146,14 @@ def check_widths(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_published_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Violation count per declared constraint of processos and fases."""
-    clean = clean_claims(spark, root)
-    return cs.validate_published_tables(en.build_entities(clean), en.project_detail(clean))
+    """Violation count per declared constraint of processos and fases.
+
+    The checks read each table several times (counts, keys, orphans), so the clean rows
+    and the entity table are materialized once in the checkpoint folder first.
+    """
+    clean = clean_claims(spark, root).checkpoint()
+    processos = en.build_entities(clean).checkpoint()
+    return cs.validate_published_tables(processos, en.project_detail(clean))
 
 
 def entity_and_detail(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:

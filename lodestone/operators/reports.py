@@ -43,22 +43,21 @@ def area_by_substance(processos: DataFrame) -> DataFrame:
 def holder_summary(entities_with_regions: DataFrame) -> DataFrame:
     """Per holder: claims held, their total area and the distinct regions they lie in.
 
-    Takes entities carrying their region list (``build_entities_with_regions``). Claims and
-    area are summed on the entity rows; regions are exploded to (nome, estado) and reduced
-    to distinct pairs before counting, so no holder's claims are ever gathered in one place.
+    Takes entities carrying their region list (``build_entities_with_regions``). Each claim
+    becomes one row per region, the first of which carries the claim's count and area;
+    (nome, estado) pairs are aggregated first and holders second, so the roll-up is read
+    once, nothing is joined, and no holder's claims are gathered in one place.
     """
-    ent = entities_with_regions
-    totals = ent.groupBy("nome").agg(
-        F.count(F.lit(1)).alias("claims"), F.sum("area_ha").alias("area_ha")
-    )
-    regions = (
-        ent.select("nome", F.explode("regions").alias("estado"))
-        .distinct()
-        .groupBy("nome")
-        .agg(F.count(F.lit(1)).alias("n_regions"))
+    per_region = entities_with_regions.select(
+        "nome", "area_ha", F.posexplode("regions").alias("pos", "estado")
+    ).groupBy("nome", "estado").agg(
+        F.count_if(F.col("pos") == 0).alias("claims"),
+        F.sum(F.when(F.col("pos") == 0, F.col("area_ha"))).alias("area_ha"),
     )
-    return totals.join(regions, "nome", "left").select(
-        "nome", "claims", "area_ha", F.coalesce("n_regions", F.lit(0)).alias("n_regions")
+    return per_region.groupBy("nome").agg(
+        F.sum("claims").alias("claims"),
+        F.sum("area_ha").alias("area_ha"),
+        F.count(F.lit(1)).alias("n_regions"),
     )
 
 

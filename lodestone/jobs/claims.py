@@ -156,6 +156,21 @@ def validate_published_tables(spark: SparkSession, root: str) -> DataFrame:
     return cs.validate_published_tables(processos, en.project_detail(clean))
 
 
+def claims_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Claims and total area per claim year."""
+    return rp.claims_by_year(build_entities(spark, root))
+
+
+def event_code_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Claims and distinct descriptions per last-event code."""
+    return rp.event_code_summary(build_entities(spark, root))
+
+
+def substance_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Claims per region and substance."""
+    return rp.substance_by_region(en.build_entities_with_regions(clean_claims(spark, root)))
+
+
 def entity_and_detail(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """(processos, fases) over every region of ``claim_rows``."""
     clean = clean_claims(spark, root)

@@ -269,3 +269,19 @@ VALIDATE_PUBLISHED_TABLES_SQL = (
         ]
     )
 )
+
+CLAIMS_BY_YEAR_SQL = f"""
+SELECT ano, count(*) AS claims, sum(area_ha) AS area_ha FROM ({BUILD_ENTITIES_SQL}) GROUP BY ano
+"""
+
+EVENT_CODE_SUMMARY_SQL = f"""
+SELECT cod_ult, count(*) AS claims, count(DISTINCT desc_ult) AS descriptions
+FROM ({BUILD_ENTITIES_SQL}) GROUP BY cod_ult
+"""
+
+SUBSTANCE_BY_REGION_SQL = f"""
+WITH p AS ({BUILD_ENTITIES_SQL}),
+r AS (SELECT DISTINCT numero, ano, uf FROM ({CLEAN_CLAIMS_SQL}))
+SELECT r.uf AS estado, p.subs, count(*) AS claims
+FROM p JOIN r ON p.numero = r.numero AND p.ano = r.ano GROUP BY r.uf, p.subs
+"""

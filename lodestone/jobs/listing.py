@@ -93,6 +93,11 @@ def find_stale_partitions(spark: SparkSession, root: str) -> DataFrame:
     return st.find_stale_partitions(listing_manifest(spark, root), read_table(spark, root, LOG))
 
 
+def region_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Per listed directory and region: listing time, loaded time, staleness and lag."""
+    return st.region_freshness(listing_manifest(spark, root), read_table(spark, root, LOG))
+
+
 def scan_file_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Per region, the latest landed file time and the number of files."""
     return st.scan_file_inventory(read_table(spark, root, ARCHIVES, spread=False))

@@ -151,3 +151,29 @@ def clean_load_summary(raw: DataFrame) -> DataFrame:
 def entity_tables(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(processos, fases) from clean rows."""
     return en.build_entities(clean), en.project_detail(clean)
+
+
+def claims_by_year(processos: DataFrame) -> DataFrame:
+    """Claims and total area per claim year (ano), the register's growth over time."""
+    return processos.groupBy("ano").agg(
+        F.count(F.lit(1)).alias("claims"), F.sum("area_ha").alias("area_ha")
+    )
+
+
+def event_code_summary(processos: DataFrame) -> DataFrame:
+    """Per last-event code (null when the event did not parse): claims and distinct
+    descriptions, showing which events dominate and how consistently they are worded."""
+    return processos.groupBy("cod_ult").agg(
+        F.count(F.lit(1)).alias("claims"),
+        F.count_distinct("desc_ult").alias("descriptions"),
+    )
+
+
+def substance_by_region(entities_with_regions: DataFrame) -> DataFrame:
+    """Claims per region and substance (null substance its own group), a claim counted in
+    every region it lies in. Uses the per-claim region list, so no join is needed."""
+    return (
+        entities_with_regions.select("subs", F.explode("regions").alias("estado"))
+        .groupBy("estado", "subs")
+        .agg(F.count(F.lit(1)).alias("claims"))
+    )

@@ -86,3 +86,19 @@ def scan_file_inventory(
         utc_wall_clock(F.max("modification_time")).alias("loaded_ts"),
         F.count(F.lit(1)).alias("files_seen"),
     )
+
+
+def region_freshness(manifest: DataFrame, log: DataFrame) -> DataFrame:
+    """Per listed (url, uf): published and loaded listing times, whether it is stale and by
+    how many hours the load lags the listing (null when never loaded)."""
+    state = loaded_state(log)
+    lag = (F.unix_micros(F.col("published_at").cast("timestamp")) - F.unix_micros(
+        F.col("loaded_ts").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    return manifest.join(state, ["url", "uf"], "left").select(
+        "url",
+        "uf",
+        "published_at",
+        "loaded_ts",
+        (F.col("loaded_ts").isNull() | (F.col("loaded_ts") < F.col("published_at"))).alias("stale"),
+        F.when(F.col("loaded_ts").isNotNull(), F.greatest(lag, F.lit(0.0))).alias("lag_hours"),
+    )

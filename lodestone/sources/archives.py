@@ -63,10 +63,27 @@ def normalize_files(files: DataFrame) -> DataFrame:
     return files
 
 
+# Most tasks one archive decode is spread over; beyond it tasks take several archives.
+MAX_ARCHIVE_TASKS = 20_000
+
+
 def spread(files: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Hash-distribute archives over tasks so each decodes a few files in parallel."""
-    n = partitions or files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(max(int(n), 1), "path")
+    """Hash-distribute archives so each task holds about one archive.
+
+    A task's Arrow batch holds its archives' bytes, so one archive per task bounds a
+    Python worker's memory by the largest archive, whatever the batch-size settings. The
+    archive count comes from the path column alone; content is not read for it. Input
+    that is already split at least that finely, or over every core (a file listing read
+    with the binaryFile source: one large file or a few small ones per split), is used as
+    it is, without moving archive bytes through a shuffle.
+    """
+    if partitions is None:
+        n = files.select("path").distinct().count()
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        if files.rdd.getNumPartitions() >= min(n, cores):
+            return files
+        partitions = n
+    return files.repartition(max(min(int(partitions), MAX_ARCHIVE_TASKS), 1), "path")
 
 
 def inspect_archives(

@@ -127,3 +127,17 @@ def test_landed_archives_match_reference_reader(spark, scale):
     members = {r.path: r.error for r in jobs.extract_zip_member(spark, root).collect()}
     for p, e in errors.items():
         assert members[p] == (e if e in ("unreadable_archive", "missing_member") else None)
+
+
+def test_archives_read_from_a_landing_folder(spark, tmp_path):
+    for region in ("AC", "MG"):
+        folder = tmp_path / "2024-01-01" / "b0"
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / f"{region}.zip").write_bytes(w.archive(region, ROWS))
+    files = ar.normalize_files(
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(tmp_path))
+    )
+    assert "modification_time" in files.columns
+    schema = ar.decode_schema(ar.read_dbf_headers(files))
+    rows = ar.tag_region(ar.scan_dbf(files, schema)).collect()
+    assert sorted({r.UF for r in rows}) == ["AC", "MG"] and len(rows) == 2 * len(ROWS)

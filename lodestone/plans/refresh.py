@@ -175,14 +175,18 @@ def clean_regions(
 
 def current_clean(spark: SparkSession, store: Store, base_raw: DataFrame | None) -> DataFrame:
     """Clean rows of every region: the store's clean partitions, and for regions the store
-    has not cleaned yet, rows cleaned from ``base_raw``."""
+    has not cleaned yet, rows cleaned from ``base_raw``.
+
+    Rows cleaned from ``base_raw`` are materialized once in the checkpoint folder, since
+    both published tables read them; a store that holds every region reads Parquet only.
+    """
     cleaned = partition_values(spark, store.clean, "uf")
     parts = []
     if cleaned:
         parts.append(spark.read.parquet(store.clean).select(*preset.CLEAN_COLUMNS))
     if base_raw is not None:
         rest = base_raw.where(~F.col("UF").isin(cleaned)) if cleaned else base_raw
-        parts.append(cl.clean_claims(rest))
+        parts.append(cl.clean_claims(rest).checkpoint())
     if not parts:
         raise FileNotFoundError(f"no clean data under {store.clean}")
     return ds.union_partitions(parts)

@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 UNREADABLE = "unreadable_archive"
 MISSING_MEMBER = "missing_member"
@@ -173,22 +174,110 @@ def _logical(raw: bytes):
     return True if c in _TRUE else False if c in _FALSE else None
 
 
-def decode_column(block: np.ndarray, f: Field, arrow_type: pa.DataType, charset: str) -> pa.Array:
-    """One field of a block of live records as an Arrow array of ``arrow_type``."""
+LATIN1 = frozenset({"iso-8859-1", "iso8859-1", "latin-1", "latin1", "l1", "iso_8859_1"})
+
+
+def _cells(block: np.ndarray, f: Field) -> np.ndarray:
+    return np.ascontiguousarray(block[:, f.offset : f.offset + f.width])
+
+
+def _right_trimmed(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(offsets, bytes) of each cell with trailing NULs, then trailing spaces, removed."""
+    n, w = cells.shape
+    cols = np.arange(w)
+    def last_kept(keep):
+        rev = keep[:, ::-1]
+        return np.where(rev.any(axis=1), w - rev.argmax(axis=1), 0)
+    no_nul = last_kept(cells != 0)
+    length = last_kept((cells != 0x20) & (cols[None, :] < no_nul[:, None]))
+    data = cells[cols[None, :] < length[:, None]]
+    offsets = np.zeros(n + 1, dtype=np.int64)
+    np.cumsum(length, out=offsets[1:])
+    return offsets, data
+
+
+def _latin1_strings(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
+    """ISO-8859-1 bytes to an Arrow string array: each byte is one code point, so bytes
+    from 0x80 become two UTF-8 bytes. Vectorized over the whole block."""
+    high = data >= 0x80
+    width = 1 + high.astype(np.int64)
+    ends = np.cumsum(width)
+    starts = ends - width
+    out = np.empty(int(ends[-1]) if len(ends) else 0, dtype=np.uint8)
+    out[starts[~high]] = data[~high]
+    out[starts[high]] = 0xC0 | (data[high] >> 6)
+    out[starts[high] + 1] = 0x80 | (data[high] & 0x3F)
+    cum = np.concatenate([[0], ends])
+    new_offsets = cum[offsets].astype(np.int32)
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(new_offsets), pa.py_buffer(out))
+
+
+def _text(block: np.ndarray, f: Field, charset: str) -> pa.Array:
+    if charset.lower() in LATIN1:
+        return _latin1_strings(*_right_trimmed(_cells(block, f)))
     raw = _field_bytes(block, f)
+    return pa.array([b.decode(charset, "replace").rstrip(" ") for b in raw], type=pa.string())
+
+
+def _trimmed_strings(block: np.ndarray, f: Field) -> pa.Array:
+    """A numeric, date or logical field as text with spaces trimmed on both sides;
+    blank gives null."""
+    s = pc.utf8_trim(_latin1_strings(*_right_trimmed(_cells(block, f))), " ")
+    return pc.if_else(pc.equal(pc.utf8_length(s), 0), pa.scalar(None, pa.string()), s)
+
+
+def _numbers(block: np.ndarray, f: Field, arrow_type: pa.DataType) -> pa.Array:
+    s = _trimmed_strings(block, f)
+    try:
+        return pc.cast(s, arrow_type)
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
+        integer = pa.types.is_int64(arrow_type)
+        return pa.array([_number(b, integer) for b in _field_bytes(block, f)], type=arrow_type)
+
+
+def _dates(block: np.ndarray, f: Field) -> pa.Array:
+    s = _trimmed_strings(block, f)
+    digits = pc.match_substring_regex(s, "^[0-9]{8}$")
+    s = pc.if_else(digits, s, pa.scalar(None, pa.string()))
+    ts = pc.strptime(s, format="%Y%m%d", unit="s", error_is_null=True)
+    return pc.cast(ts, pa.date32())
+
+
+_LOGICAL = np.full(256, -1, dtype=np.int8)
+for _c in b"TtYy":
+    _LOGICAL[_c] = 1
+for _c in b"FfNn":
+    _LOGICAL[_c] = 0
+
+
+def _logicals(block: np.ndarray, f: Field) -> pa.Array:
+    cells = _cells(block, f)
+    if cells.shape[1] == 0:
+        return pa.nulls(cells.shape[0], pa.bool_())
+    blank = (cells == 0x20) | (cells == 0)
+    first = np.where((~blank).any(axis=1), (~blank).argmax(axis=1), 0)
+    code = _LOGICAL[cells[np.arange(cells.shape[0]), first]]
+    code = np.where((~blank).any(axis=1), code, -1)
+    return pa.array(code == 1, mask=code < 0, type=pa.bool_())
+
+
+def decode_column(block: np.ndarray, f: Field, arrow_type: pa.DataType, charset: str) -> pa.Array:
+    """One field of a block of live records as an Arrow array of ``arrow_type``.
+
+    Text, numbers, dates and logicals are decoded for the whole block at once with numpy
+    and Arrow compute; a block holding a number Arrow cannot parse is decoded per value.
+    """
     if pa.types.is_string(arrow_type):
-        values = [b.decode(charset, "replace").rstrip(" ") for b in raw]
-    elif pa.types.is_int64(arrow_type):
-        values = [_number(b, True) for b in raw]
-    elif pa.types.is_floating(arrow_type):
-        values = [_number(b, False) for b in raw]
-    elif pa.types.is_date32(arrow_type):
-        values = [_date(b) for b in raw]
-    elif pa.types.is_boolean(arrow_type):
-        values = [_logical(b) for b in raw]
-    else:
-        values = [None] * len(raw)
-    return pa.array(values, type=arrow_type)
+        if f.type in ("C", "M"):
+            return _text(block, f, charset)
+        return _trimmed_strings(block, f)
+    if pa.types.is_int64(arrow_type) or pa.types.is_floating(arrow_type):
+        return _numbers(block, f, arrow_type)
+    if pa.types.is_date32(arrow_type):
+        return _dates(block, f)
+    if pa.types.is_boolean(arrow_type):
+        return _logicals(block, f)
+    return pa.nulls(block.shape[0], type=arrow_type)
 
 
 def decode_archive(

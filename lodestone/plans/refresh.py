@@ -91,7 +91,7 @@ def ingest(
     # A literal path list (one per stale region) reaches the scan, so only those
     # archives' content is read.
     picked = files.where(F.col("path").isin(chosen)) if chosen else files.limit(0)
-    collected = ar.inspect_archives(picked, count_records=True).collect()
+    collected = ar.inspect_archives(picked).collect()
     insp = {r["name"]: r for r in collected}
     statuses = []
     for uf in regions:
@@ -102,7 +102,7 @@ def ingest(
             continue
         error = r["error"] or r["table_error"]
         statuses.append(dict(uf=uf, published_at=published[uf], path=r["path"],
-                             live_records=None if error else r["live_records"], error=error))
+                             live_records=None, error=error))
     good = [s for s in statuses if s["error"] is None]
     if good:
         good_files = files.where(F.col("path").isin([s["path"] for s in good]))
@@ -112,7 +112,10 @@ def ingest(
         rows = ar.tag_region(ar.scan_dbf(good_files, schema, charset))
         if raw_like is not None:
             rows = conform(rows, raw_like)
-        ds.write_partitioned(rows, store.raw, "UF", regions=[s["uf"] for s in good])
+        # Live records are counted while they are written: one decompression per archive.
+        written = ds.write_partitioned(rows, store.raw, "UF", regions=[s["uf"] for s in good])
+        for s in good:
+            s["live_records"] = written[s["uf"]]
         if record:
             record_loads(spark, store, _load_rows(good, url))
     return statuses
@@ -273,7 +276,7 @@ def initial_load(
     Returns the published processos.
     """
     files = ar.normalize_files(files)
-    inspected = ar.inspect_archives(files, count_records=True).collect()
+    inspected = ar.inspect_archives(files).collect()
     members = spark.createDataFrame(
         [(r["path"], r["member"], r["member_size"], r["error"]) for r in inspected],
         "path string, member string, member_size bigint, error string",

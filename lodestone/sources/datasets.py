@@ -23,37 +23,48 @@ def write_partitioned(
     column: str,
     regions: Iterable[str] | None = None,
     fmt: str = "parquet",
-) -> list[str]:
+) -> dict[str, int | None]:
     """Replace the partitions of ``regions`` (default: every region in ``df``) under ``path``.
 
     Rows of other regions are not written. A listed region without rows becomes empty.
-    The regions that did get rows are observed during the write itself (a metric over the
-    written rows), so ``df`` is computed once. Returns the regions written.
+    What was written is observed during the write itself (metrics over the written rows),
+    so ``df`` is computed once. Returns the rows written per region: counted for listed
+    regions, None for regions found in ``df`` when none were listed.
     """
+    seen = Observation()
     if regions is not None:
         regions = sorted(set(regions))
         df = df.where(F.col(column).isin(regions))
-    seen = Observation()
+        metrics = [F.count_if(F.col(column) == F.lit(r)).alias(f"n{i}") for i, r in enumerate(regions)]
+    else:
+        metrics = [F.collect_set(column).alias("regions")]
     (
-        balanced(df.observe(seen, F.collect_set(column).alias("regions")), column)
+        balanced(df.observe(seen, *metrics), column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .format(fmt)
         .save(path)
     )
-    present = observed_regions(seen, df, column)
-    targets = regions if regions is not None else present
+    if regions is not None:
+        try:
+            got = seen.get
+            counts = {r: int(got[f"n{i}"]) for i, r in enumerate(regions)}
+        except Exception:
+            found = {r[0]: r[1] for r in df.groupBy(column).count().collect()}
+            counts = {r: int(found.get(r, 0)) for r in regions}
+    else:
+        counts = {r: None for r in observed_regions(seen, df, column)}
     empty_schema = StructType([f for f in df.schema.fields if f.name != column])
     spark = df.sparkSession
-    for region in sorted(set(targets) - set(present)):
+    for region in sorted(r for r, n in counts.items() if n == 0):
         (
             spark.createDataFrame([], empty_schema)
             .write.mode("overwrite")
             .format(fmt)
             .save(f"{path.rstrip('/')}/{column}={region}")
         )
-    return list(targets)
+    return counts
 
 
 def observed_regions(seen: Observation, df: DataFrame, column: str) -> list[str]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 
 from lodestone.jobs import listing as jobs
@@ -158,3 +159,52 @@ def test_manifest_brute_force(spark):
                 want[(url, uf)] = (t, page_id)
     got = {(r.url, r.uf): (r.published_at, r.page_id) for r in jobs.listing_manifest(spark, root).collect()}
     assert got == want
+
+
+def _reference_pages(root):
+    """Per page of a data folder: (page_id, url, fetched_at, body or None, checked entries)."""
+    pages = pd.read_parquet(f"{root}/listing_pages.parquet")
+    out = []
+    for r in pages.itertuples():
+        body = ref.body_of(ref.page_text(r.html))
+        entries = []
+        if body is not None:
+            for pos, raw, uf in ref.entries(ref.squeeze(body)):
+                t = ref.parse_time(raw)
+                reason = "bad_time" if t is None else (None if uf in ref.CODES else "unknown_region")
+                entries.append((pos, raw, uf, t, reason))
+        out.append((r.page_id, r.url, r.fetched_at.to_pydatetime(), body, entries))
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_rejects_history_and_latest_entries_brute_force(spark, scale):
+    root = data_dir(scale)
+    pages = _reference_pages(root)
+    want_rejects = set()
+    want_latest = {}
+    for page_id, url, fetched, body, entries in pages:
+        if body is None:
+            want_rejects.add((page_id, url, None, None, "no_marker"))
+        for pos, raw, uf, t, reason in entries:
+            if reason:
+                want_rejects.add((page_id, url, pos, f"{raw} {uf}", reason))
+            else:
+                want_latest[(page_id, uf)] = (pos, t)
+    got_rejects = {(r.page_id, r.url, r.pos, r.entry, r.reason) for r in jobs.listing_rejects(spark, root).collect()}
+    assert got_rejects == want_rejects
+    got_latest = {(r.page_id, r.uf): r.published_at for r in jobs.latest_entry_per_key(spark, root).collect()}
+    assert got_latest == {k: v[1] for k, v in want_latest.items()}
+    by_page = {p[0]: p for p in pages}
+    history: dict[tuple, list] = {}
+    for (page_id, uf), (_, t) in want_latest.items():
+        _, url, fetched, _, _ = by_page[page_id]
+        history.setdefault((url, uf, t), []).append((fetched, page_id))
+    want_history = {
+        k: (min(v)[0].replace(tzinfo=None), min(v)[1], len(v)) for k, v in history.items()
+    }
+    got_history = {
+        (r.url, r.uf, r.published_at): (r.first_seen_at, r.first_page_id, r.pages)
+        for r in jobs.publication_history(spark, root).collect()
+    }
+    assert got_history == want_history

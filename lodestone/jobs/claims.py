@@ -12,6 +12,9 @@ from lodestone.operators import clean as cl
 from lodestone.operators import constraints as cs
 from lodestone.operators import entities as en
 from lodestone.operators import reports as rp
+from lodestone.plans.refresh import check_and_publish, clean_regions
+from lodestone.plans.store import Store
+from lodestone.session import new_work_dir
 from lodestone.sources.tables import read_table
 
 CLAIMS = "claim_rows"
@@ -67,34 +70,43 @@ def dedup_keep_first(spark: SparkSession, root: str) -> DataFrame:
     return cl.dedup_keep_first(drop_missing_required(spark, root))
 
 
-def clean_claims(spark: SparkSession, root: str) -> DataFrame:
-    """Clean rows: one per (numero, ano, fase, uf)."""
+def _clean(spark: SparkSession, root: str) -> DataFrame:
     return cl.clean_claims(_raw(spark, root))
 
 
+def clean_claims(spark: SparkSession, root: str) -> DataFrame:
+    """Clean rows, one per (numero, ano, fase, uf), written per region (each region's
+    partition replaced) to a fresh store folder, with the dropped records quarantined
+    beside them, and read back."""
+    store = Store(new_work_dir(spark, "clean"))
+    raw = _raw(spark, root)
+    regions = [r[0] for r in raw.select("UF").distinct().collect()]
+    return clean_regions(spark, store, raw, regions)
+
+
 def group_first_non_null(spark: SparkSession, root: str) -> DataFrame:
     """Per claim, each descriptive field's first non-null value."""
-    return en.group_first_non_null(clean_claims(spark, root))
+    return en.group_first_non_null(_clean(spark, root))
 
 
 def group_sum(spark: SparkSession, root: str) -> DataFrame:
     """Per claim, total area over its clean rows and their count."""
-    return en.group_sum(clean_claims(spark, root))
+    return en.group_sum(_clean(spark, root))
 
 
 def build_entities(spark: SparkSession, root: str) -> DataFrame:
     """The entity table processos."""
-    return en.build_entities(clean_claims(spark, root))
+    return en.build_entities(_clean(spark, root))
 
 
 def project_detail(spark: SparkSession, root: str) -> DataFrame:
     """The phase table fases."""
-    return en.project_detail(clean_claims(spark, root))
+    return en.project_detail(_clean(spark, root))
 
 
 def claims_spanning_regions(spark: SparkSession, root: str) -> DataFrame:
     """Claims recorded in more than one region."""
-    return rp.claims_spanning_regions(clean_claims(spark, root))
+    return rp.claims_spanning_regions(_clean(spark, root))
 
 
 def clean_load_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -114,7 +126,7 @@ def area_by_substance(spark: SparkSession, root: str) -> DataFrame:
 
 def holder_summary(spark: SparkSession, root: str) -> DataFrame:
     """Claims, area and regions per holder."""
-    return rp.holder_summary(en.build_entities_with_regions(clean_claims(spark, root)))
+    return rp.holder_summary(en.build_entities_with_regions(_clean(spark, root)))
 
 
 def dedup_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -123,8 +135,13 @@ def dedup_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_invalid_claims(spark: SparkSession, root: str) -> DataFrame:
-    """Raw records dropped for a missing required field, with the reason."""
-    return rp.quarantine_invalid_claims(_raw(spark, root))
+    """Raw records dropped for a missing required field, with the reason, written per
+    region beside the clean rows of a fresh store folder and read back."""
+    store = Store(new_work_dir(spark, "quarantine"))
+    raw = _raw(spark, root)
+    regions = [r[0] for r in raw.select("UF").distinct().collect()]
+    clean_regions(spark, store, raw, regions)
+    return spark.read.parquet(store.quarantine).select("src_row", "uf", "reason")
 
 
 def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
@@ -135,25 +152,23 @@ def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Published rows that break a not-null rule."""
-    clean = clean_claims(spark, root)
+    clean = _clean(spark, root)
     return cs.check_not_null(en.build_entities(clean), en.project_detail(clean))
 
 
 def check_widths(spark: SparkSession, root: str) -> DataFrame:
     """Published values longer than their declared width."""
-    clean = clean_claims(spark, root)
+    clean = _clean(spark, root)
     return cs.check_widths(en.build_entities(clean), en.project_detail(clean))
 
 
 def validate_published_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Violation count per declared constraint of processos and fases.
-
-    The checks read each table several times (counts, keys, orphans), so the clean rows
-    and the entity table are materialized once in the checkpoint folder first.
+    """Violation count per declared constraint of processos and fases, computed while
+    publishing both to a fresh store folder: the tables are written first, checked from
+    the written files, and committed (strict mode would refuse to commit on violations).
     """
-    clean = clean_claims(spark, root).checkpoint()
-    processos = en.build_entities(clean).checkpoint()
-    return cs.validate_published_tables(processos, en.project_detail(clean))
+    store = Store(new_work_dir(spark, "validate"))
+    return check_and_publish(spark, store, _clean(spark, root), strict=False)
 
 
 def claims_by_year(spark: SparkSession, root: str) -> DataFrame:
@@ -168,11 +183,11 @@ def event_code_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def substance_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Claims per region and substance."""
-    return rp.substance_by_region(en.build_entities_with_regions(clean_claims(spark, root)))
+    return rp.substance_by_region(en.build_entities_with_regions(_clean(spark, root)))
 
 
 def entity_and_detail(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """(processos, fases) over every region of ``claim_rows``."""
-    clean = clean_claims(spark, root)
+    clean = _clean(spark, root)
     return en.build_entities(clean), en.project_detail(clean)
 

@@ -102,3 +102,24 @@ def region_freshness(manifest: DataFrame, log: DataFrame) -> DataFrame:
         (F.col("loaded_ts").isNull() | (F.col("loaded_ts") < F.col("published_at"))).alias("stale"),
         F.when(F.col("loaded_ts").isNotNull(), F.greatest(lag, F.lit(0.0))).alias("lag_hours"),
     )
+
+
+def seed_load_log(inventory: DataFrame, url: str) -> DataFrame:
+    """Load-log rows that seed the state from files already landed: one 'seeded' row per
+    region of ``scan_file_inventory`` output, loaded at its latest file time. Append them
+    to the load log once, when taking over a landing folder that earlier runs filled."""
+    # loaded_ts is a UTC wall-clock time; turn it back into the instant it names.
+    micros = F.timestamp_diff(
+        "MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("loaded_ts")
+    )
+    loaded = F.timestamp_add("MICROSECOND", micros, F.lit(0).cast("timestamp"))
+    return inventory.select(
+        F.xxhash64(F.lit(url), "uf").alias("load_id"),
+        F.lit(url).alias("url"),
+        "uf",
+        F.lit(None).cast("timestamp").alias("listed_at"),
+        loaded.alias("loaded_at"),
+        F.lit("seeded").alias("status"),
+        F.lit(None).cast("bigint").alias("rows_written"),
+        F.lit(None).cast("string").alias("error"),
+    )

@@ -38,12 +38,26 @@ class ConstraintViolation(RuntimeError):
     """Raised in strict mode when a published table would break a declared constraint."""
 
 
+class ListingRejected(RuntimeError):
+    """Raised in strict listing mode when the listing in use has rejected entries."""
+
+
 def stale_regions(
-    pages: DataFrame, log: DataFrame, url: str
+    pages: DataFrame, log: DataFrame, url: str, strict_listing: bool = False
 ) -> list[tuple[str, dt.datetime]]:
-    """(uf, published_at) of the regions of ``url`` that need a refresh, collected."""
+    """(uf, published_at) of the regions of ``url`` that need a refresh, collected.
+
+    With ``strict_listing``, an unknown region code or an impossible time on the listing
+    page in use stops the run instead of being left out.
+    """
     bodies, checked = ls.parse_pages(pages)
     manifest = ls.listing_manifest(pages, bodies, ls.latest_entry_per_key(checked))
+    if strict_listing:
+        in_use = manifest.select("page_id").distinct()
+        bad = ls.listing_rejects(pages, bodies, checked).join(in_use, "page_id", "left_semi")
+        found = bad.where(F.col("url") == F.lit(url)).limit(20).collect()
+        if found:
+            raise ListingRejected("; ".join(f"{r['entry']}: {r['reason']}" for r in found))
     stale = st.find_stale_partitions(manifest, log).where(F.col("url") == F.lit(url))
     return sorted((r["uf"], r["published_at"]) for r in stale.select("uf", "published_at").collect())
 
@@ -231,6 +245,7 @@ def incremental_refresh(
     url: str,
     strict: bool = False,
     charset: str = preset.DBF_CHARSET,
+    strict_listing: bool = False,
 ) -> DataFrame:
     """One refresh; returns the published processos.
 
@@ -240,7 +255,7 @@ def incremental_refresh(
     written and the current tables are returned.
     """
     log = base_log.unionByName(read_loads(spark, store))
-    stale = stale_regions(pages, log, url)
+    stale = stale_regions(pages, log, url, strict_listing)
     if not stale:
         try:
             return pb.read_published(spark, store.published, "processos")

@@ -208,3 +208,44 @@ def test_rejects_history_and_latest_entries_brute_force(spark, scale):
         for r in jobs.publication_history(spark, root).collect()
     }
     assert got_history == want_history
+
+
+def test_seed_rows_make_landed_regions_fresh(spark):
+    files = spark.createDataFrame(
+        [("l/a/AC.zip", dt.datetime(2024, 3, 5, 0, 5, tzinfo=dt.timezone.utc)),
+         ("l/b/AC.zip", dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)),
+         ("l/b/BRASIL.zip", dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc))],
+        "path string, modification_time timestamp",
+    )
+    inventory = st.scan_file_inventory(files)
+    assert [(r.uf, r.loaded_ts, r.files_seen) for r in inventory.collect()] == [
+        ("AC", dt.datetime(2024, 3, 5, 0, 5), 2)
+    ]
+    seeded = st.seed_load_log(inventory, URL)
+    pages = _pages(spark)
+    bodies, checked = ls.parse_pages(pages)
+    manifest = ls.listing_manifest(pages, bodies, ls.latest_entry_per_key(checked))
+    stale = {r.uf for r in st.find_stale_partitions(manifest, seeded).collect()}
+    assert stale == {"MG", "SP"}
+
+
+def test_strict_listing_stops_on_rejects(spark):
+    from lodestone.plans import refresh as rf
+
+    log = spark.createDataFrame([], st.LOAD_LOG_SCHEMA)
+    with pytest.raises(rf.ListingRejected, match="ZZ"):
+        rf.stale_regions(_pages(spark), log, URL, strict_listing=True)
+    assert {uf for uf, _ in rf.stale_regions(_pages(spark), log, URL)} == {"AC", "MG", "SP"}
+
+
+def test_zone_less_times_do_not_depend_on_the_session_zone(spark):
+    root = data_dir("sf0.001")
+    before = sorted(jobs.find_stale_partitions(spark, root).collect())
+    inventory = sorted(jobs.scan_file_inventory(spark, root).collect())
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        assert sorted(jobs.find_stale_partitions(spark, root).collect()) == before
+        assert sorted(jobs.scan_file_inventory(spark, root).collect()) == inventory
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

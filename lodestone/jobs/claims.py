@@ -184,10 +184,3 @@ def event_code_summary(spark: SparkSession, root: str) -> DataFrame:
 def substance_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Claims per region and substance."""
     return rp.substance_by_region(en.build_entities_with_regions(_clean(spark, root)))
-
-
-def entity_and_detail(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """(processos, fases) over every region of ``claim_rows``."""
-    clean = _clean(spark, root)
-    return en.build_entities(clean), en.project_detail(clean)
-

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from lodestone import preset
 from lodestone.operators import clean as cl
-from lodestone.operators import entities as en
 
 
 def claims_spanning_regions(clean: DataFrame) -> DataFrame:
@@ -148,11 +147,6 @@ def clean_load_summary(raw: DataFrame) -> DataFrame:
     )
 
 
-def entity_tables(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(processos, fases) from clean rows."""
-    return en.build_entities(clean), en.project_detail(clean)
-
-
 def claims_by_year(processos: DataFrame) -> DataFrame:
     """Claims and total area per claim year (ano), the register's growth over time."""
     return processos.groupBy("ano").agg(

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DateType,
     DoubleType,
@@ -240,6 +241,39 @@ def _arrow_type(t):
     }[t]
 
 
+CHUNK_SCHEMA = StructType(
+    [
+        StructField("path", StringType()),
+        StructField("chunk", LongType()),
+        StructField("first_record", LongType()),
+        StructField("header", BinaryType()),
+        StructField("data", BinaryType()),
+    ]
+)
+
+
+def member_chunks(files: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Each readable archive's member, inflated into chunks of whole records.
+
+    One task inflates one archive (a deflate stream cannot be split) and only copies bytes;
+    every chunk is emitted as its own Arrow batch, so memory stays at one chunk.
+    """
+    arrow_schema = pa.schema(
+        [("path", pa.string()), ("chunk", pa.int64()), ("first_record", pa.int64()),
+         ("header", pa.binary()), ("data", pa.binary())]
+    )
+
+    def run(batches):
+        for batch in batches:
+            paths = batch.column("path").to_pylist()
+            contents = batch.column("content")
+            for i, p in enumerate(paths):
+                for chunk in dbf.member_chunks(p, contents[i].as_py()):
+                    yield pa.RecordBatch.from_pylist([chunk], schema=arrow_schema)
+
+    return spread(files.select("path", "content"), partitions).mapInArrow(run, CHUNK_SCHEMA)
+
+
 def scan_dbf(
     files: DataFrame,
     schema: StructType,
@@ -250,18 +284,23 @@ def scan_dbf(
 
     ``schema`` is (path, src_row, fields...), for example from ``decode_schema``. Text is
     right-trimmed, blank numbers and dates are null, logicals map T/t/Y/y and F/f/N/n.
+
+    Two steps, so that an archive holding a large share of all records is not decoded by
+    one task: archives are inflated into chunks of records, the chunks are rebalanced
+    (adaptive execution sizes the partitions), and each chunk is decoded on its own.
     """
     arrow_schema = pa.schema([(f.name, _arrow_type(f.dataType)) for f in schema.fields])
 
     def run(batches):
         for batch in batches:
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content")
-            for i, p in enumerate(paths):
-                yield from dbf.decode_archive(p, contents[i].as_py(), arrow_schema, charset)
-
-    src = spread(files.select("path", "content"), partitions)
-    return src.mapInArrow(run, schema)
+            cols = batch.to_pydict()
+            for p, first, header, data in zip(
+                cols["path"], cols["first_record"], cols["header"], cols["data"]
+            ):
+                yield from dbf.decode_chunk(p, first, header, data, arrow_schema, charset)
+
+    chunks = member_chunks(files, partitions).hint("rebalance")
+    return chunks.mapInArrow(run, schema)
 
 
 def tag_region(decoded: DataFrame, column: str = "UF") -> DataFrame:

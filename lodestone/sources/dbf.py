@@ -280,6 +280,34 @@ def decode_column(block: np.ndarray, f: Field, arrow_type: pa.DataType, charset:
     return pa.nulls(block.shape[0], type=arrow_type)
 
 
+def decode_block(
+    path: str, first: int, recs: np.ndarray, table: Table, schema: pa.Schema, charset: str
+) -> pa.RecordBatch | None:
+    """Live records of one block as a record batch of ``schema`` (path, src_row, fields...).
+
+    src_row is a record's 0-based position among all records of its table, deleted ones
+    included; ``first`` is the position of the block's first record.
+    """
+    live = recs[:, 0] != DELETED
+    positions = np.nonzero(live)[0]
+    if positions.size == 0:
+        return None
+    rows = recs[live]
+    by_name = {f.name: f for f in table.fields}
+    cols = [
+        pa.array([path] * rows.shape[0], type=pa.string()),
+        pa.array(positions.astype(np.int64) + first, type=pa.int64()),
+    ]
+    for i in range(2, len(schema)):
+        fld = schema.field(i)
+        src = by_name.get(fld.name)
+        if src is None:
+            cols.append(pa.nulls(rows.shape[0], type=fld.type))
+        else:
+            cols.append(decode_column(rows, src, fld.type, charset))
+    return pa.RecordBatch.from_arrays(cols, schema=schema)
+
+
 def decode_archive(
     path: str,
     content: bytes,
@@ -287,10 +315,10 @@ def decode_archive(
     charset: str,
     block: int = RECORDS_PER_BLOCK,
 ):
-    """Yield record batches of ``schema`` (path, src_row, fields...) for one archive.
+    """Yield record batches of ``schema`` for one archive, in one task.
 
     Archives that cannot give their member, or whose header and size disagree, give no
-    rows. src_row is a record's 0-based position among all records, deleted ones included.
+    rows.
     """
     _, member = member_name(path)
     zf, info, error = open_member(content, member)
@@ -299,25 +327,66 @@ def decode_archive(
     table = read_header(zf, info)
     if table.error:
         return
-    by_name = {f.name: f for f in table.fields}
-    wanted = [schema.field(i) for i in range(2, len(schema))]
     for first, recs in iter_record_blocks(zf, info, table, block):
-        live = recs[:, 0] != DELETED
-        positions = np.nonzero(live)[0]
-        if positions.size == 0:
-            continue
-        rows = recs[live]
-        cols = [
-            pa.array([path] * rows.shape[0], type=pa.string()),
-            pa.array(positions.astype(np.int64) + first, type=pa.int64()),
-        ]
-        for fld in wanted:
-            src = by_name.get(fld.name)
-            if src is None:
-                cols.append(pa.nulls(rows.shape[0], type=fld.type))
-            else:
-                cols.append(decode_column(rows, src, fld.type, charset))
-        yield pa.RecordBatch.from_arrays(cols, schema=schema)
+        out = decode_block(path, first, recs, table, schema, charset)
+        if out is not None:
+            yield out
+
+
+# Uncompressed bytes per chunk handed from inflating to decoding.
+CHUNK_BYTES = 32 << 20
+
+
+def member_chunks(path: str, content: bytes, chunk_bytes: int | None = None):
+    """Inflate one archive's member and yield it as chunks of whole records.
+
+    Each chunk is a dict: path, chunk (0-based), first_record, header (the member's header
+    bytes, so any task can decode the chunk alone) and data. Nothing is decoded here:
+    inflating is the part of an archive that cannot be split, so it is kept to a stream
+    copy, and the decoding of the chunks is spread over many tasks.
+    """
+    _, member = member_name(path)
+    zf, info, error = open_member(content, member)
+    if error:
+        return
+    with zf.open(info) as f:
+        head = f.read(32)
+        if len(head) == 32:
+            head += f.read(max(struct.unpack_from("<H", head, 8)[0] - 32, 0))
+        table = parse_header(head, info.file_size)
+        if table.error:
+            return
+        per_chunk = max((chunk_bytes or CHUNK_BYTES) // table.record_length, 1)
+        first = 0
+        chunk = 0
+        while first < table.record_count:
+            n = min(per_chunk, table.record_count - first)
+            buf = f.read(n * table.record_length)
+            n = len(buf) // table.record_length
+            if n == 0:
+                return
+            yield {
+                "path": path,
+                "chunk": chunk,
+                "first_record": first,
+                "header": head,
+                "data": buf[: n * table.record_length],
+            }
+            first += n
+            chunk += 1
+
+
+def decode_chunk(
+    path: str, first: int, header: bytes, data: bytes, schema: pa.Schema, charset: str,
+    block: int = RECORDS_PER_BLOCK,
+):
+    """Yield record batches of ``schema`` for one chunk made by ``member_chunks``."""
+    table = parse_header(header)
+    recs = np.frombuffer(data, dtype=np.uint8).reshape(-1, table.record_length)
+    for start in range(0, recs.shape[0], block):
+        out = decode_block(path, first + start, recs[start : start + block], table, schema, charset)
+        if out is not None:
+            yield out
 
 
 def inspect_archive(path: str, content: bytes, count_records: bool):

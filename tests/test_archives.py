@@ -141,3 +141,16 @@ def test_archives_read_from_a_landing_folder(spark, tmp_path):
     schema = ar.decode_schema(ar.read_dbf_headers(files))
     rows = ar.tag_region(ar.scan_dbf(files, schema)).collect()
     assert sorted({r.UF for r in rows}) == ["AC", "MG"] and len(rows) == 2 * len(ROWS)
+
+
+def test_one_large_archive_is_decoded_in_many_chunks(spark, monkeypatch):
+    from lodestone.sources import dbf
+
+    rows = [dict(r, NUMERO=i, ID=i) for i in range(40) for r in ROWS[:1]]
+    files = _files(spark, [("l/MG.zip", w.archive("MG", rows, deleted={3, 17}))])
+    monkeypatch.setattr(dbf, "CHUNK_BYTES", 5 * (1 + sum(f[2] for f in w.FIELDS)))
+    chunks = ar.member_chunks(files).collect()
+    assert len(chunks) == 8 and [c.first_record for c in sorted(chunks, key=lambda c: c.chunk)] == list(range(0, 40, 5))
+    schema = ar.decode_schema(ar.read_dbf_headers(files))
+    got = sorted((r.src_row, r.NUMERO) for r in ar.scan_dbf(files, schema).collect())
+    assert got == [(i, i) for i in range(40) if i not in (3, 17)]

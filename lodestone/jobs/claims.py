@@ -76,12 +76,11 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_claims(spark: SparkSession, root: str) -> DataFrame:
     """Clean rows, one per (numero, ano, fase, uf), written per region (each region's
-    partition replaced) to a fresh store folder, with the dropped records quarantined
-    beside them, and read back."""
+    partition replaced) to a fresh store folder and read back."""
     store = Store(new_work_dir(spark, "clean"))
     raw = _raw(spark, root)
     regions = [r[0] for r in raw.select("UF").distinct().collect()]
-    return clean_regions(spark, store, raw, regions)
+    return clean_regions(spark, store, raw, regions, quarantine=False)
 
 
 def group_first_non_null(spark: SparkSession, root: str) -> DataFrame:

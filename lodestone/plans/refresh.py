@@ -179,14 +179,22 @@ def current_raw(spark: SparkSession, store: Store, base_raw: DataFrame | None) -
 
 
 def clean_regions(
-    spark: SparkSession, store: Store, raw: DataFrame, regions: Sequence[str]
+    spark: SparkSession,
+    store: Store,
+    raw: DataFrame,
+    regions: Sequence[str],
+    quarantine: bool = True,
 ) -> DataFrame:
-    """Clean the raw rows of ``regions`` and replace those regions' clean and quarantine
-    partitions (a region without rows is left empty). Returns the written clean rows."""
+    """Clean the raw rows of ``regions`` and replace those regions' clean partitions, and
+    with ``quarantine`` their quarantine partitions (a region without rows is left empty).
+    Returns the written clean rows."""
     regions = sorted(set(regions))
     part = raw.where(F.col("UF").isin(regions))
     ds.write_partitioned(cl.clean_claims(part), store.clean, "uf", regions=regions)
-    ds.write_partitioned(rp.quarantine_invalid_claims(part), store.quarantine, "uf", regions=regions)
+    if quarantine:
+        ds.write_partitioned(
+            rp.quarantine_invalid_claims(part), store.quarantine, "uf", regions=regions
+        )
     return ds.read_partitions(spark, store.clean, "uf", regions).select(*preset.CLEAN_COLUMNS)
 
 

@@ -127,8 +127,12 @@ def parse_pages(
     fmt: str = preset.LISTING_TIME_FORMAT,
     codes: Sequence[str] = preset.REGION_CODES,
 ) -> tuple[DataFrame, DataFrame]:
-    """(bodies, checked entries) of fetched pages: the two products every listing report uses."""
-    bodies = text_after_marker(html_to_text(pages), marker)
+    """(bodies, checked entries) of fetched pages: the two products every listing report uses.
+
+    Reports join both products back to the pages, so the page texts (the only Python step)
+    are materialized once in the checkpoint folder instead of being extracted per branch.
+    """
+    bodies = text_after_marker(html_to_text(pages).checkpoint(), marker)
     checked = check_region_domain(
         parse_listing_timestamp(extract_listing_entries(squeeze_spaces(bodies), pattern), fmt),
         codes,

@@ -10,6 +10,7 @@ rewrites the same files, and a run that stops part way is redone by the next run
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ from lodestone.plans import publish as pb
 from lodestone.plans.store import Store, partition_values, read_loads, record_loads
 from lodestone.sources import archives as ar
 from lodestone.sources import datasets as ds
+from lodestone.sources.fetch import fetch_urls
 
 STATUS_SCHEMA = (
     "uf string, published_at timestamp_ntz, path string, live_records bigint, error string"
@@ -62,6 +64,31 @@ def stale_regions(
     return sorted((r["uf"], r["published_at"]) for r in stale.select("uf", "published_at").collect())
 
 
+def fetch_stale_archives(
+    spark: SparkSession,
+    stale: Sequence[tuple[str, dt.datetime]],
+    url: str,
+    landing: str,
+    concurrency: int = 27,
+) -> tuple[DataFrame, list[dict]]:
+    """Download each stale region's archive (``<url><REGION>.zip``) into ``landing``.
+
+    Returns the landed files as a DataFrame ready for ``ingest`` (path, modification_time,
+    length, content; read with the binaryFile source) and one status dict per region.
+    A failed download leaves the region out of the files, so it stays stale.
+    """
+    base = url if url.endswith("/") else url + "/"
+    run = f"{landing.rstrip('/')}/{dt.datetime.now(dt.timezone.utc):%Y-%m-%d}/{uuid.uuid4().hex[:8]}"
+    urls = spark.createDataFrame([(uf, f"{base}{uf}.zip") for uf, _ in stale], "key string, url string")
+    statuses = [r.asDict() for r in fetch_urls(urls, run, concurrency).collect()]
+    landed = [s["path"] for s in statuses if s["path"]]
+    if not landed:
+        empty = "path string, modification_time timestamp, length bigint, content binary"
+        return spark.createDataFrame([], empty), statuses
+    files = ar.normalize_files(spark.read.format("binaryFile").load(landed))
+    return files, statuses
+
+
 def newest_archives(files: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per name in ``names``, the landed archive with the latest modification time (ties to
     the greater path), whether or not it is readable. Metadata only: content is pruned."""

@@ -202,3 +202,17 @@ def test_constraint_checks_find_injected_faults(spark):
     assert report[("fases", "foreign_key", "(numero, ano)")] == 1
     fk = cs.check_foreign_key(fases, processos, ["numero", "ano"]).collect()
     assert [(r.numero, r.ano) for r in fk] == [("9", "2020")]
+
+
+def test_foreign_key_check_without_broadcast(spark):
+    from lodestone.operators import joins
+
+    child = spark.createDataFrame(
+        [("1", "2020", 1), ("9", "2020", 2), ("9", "2020", 3), (None, "2020", 4)],
+        "numero string, ano string, src_row bigint",
+    )
+    parent = spark.createDataFrame([("1", "2020")], "numero string, ano string")
+    orphans = child.select("numero", "ano").dropna().distinct().join(parent, ["numero", "ano"], "left_anti")
+    shuffled = joins.semi_join_keys(child.dropna(), orphans, ["numero", "ano"], max_broadcast_keys=0)
+    assert sorted(r.src_row for r in shuffled.collect()) == [2, 3]
+    assert sorted(r.src_row for r in cs.check_foreign_key(child, parent, ["numero", "ano"]).collect()) == [2, 3]

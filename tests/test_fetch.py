@@ -26,3 +26,27 @@ def test_fetch_lands_files_and_reports_failures(spark):
         assert f.read() == b"a" * 3000
     leftovers = [f for _, _, files in os.walk(landing) for f in files if ".part-" in f]
     assert leftovers == []
+
+
+def test_stale_regions_are_downloaded_then_ingested(spark):
+    import datetime as dt
+
+    from lodestone.plans import refresh as rf
+    from lodestone.plans.store import Store
+    from tests import dbf_writer as w
+
+    # Made-up remote directory served from local files.
+    remote = tempfile.mkdtemp(prefix="lodestone-remote-")
+    rows = [dict(NUMERO=1, ANO=2020, AREA_HA=1.5, ID=1, PROCESSO="p", FASE="F",
+                 ULT_EVENTO="1 - A EM 01/02/2020", NOME="N", SUBS="S", USO="U", UF="",
+                 DTREG=None, ATIVO="T")]
+    with open(os.path.join(remote, "AC.zip"), "wb") as f:
+        f.write(w.archive("AC", rows))
+    landing = tempfile.mkdtemp(prefix="lodestone-landing-")
+    stale = [("AC", dt.datetime(2024, 1, 1)), ("MG", dt.datetime(2024, 1, 1))]
+    files, statuses = rf.fetch_stale_archives(spark, stale, f"file://{remote}", landing)
+    assert {s["key"]: s["error"] is None for s in statuses} == {"AC": True, "MG": False}
+    store = Store(tempfile.mkdtemp(prefix="lodestone-store-"))
+    result = {s["uf"]: (s["live_records"], s["error"]) for s in rf.ingest(spark, store, files, stale, "u")}
+    assert result == {"AC": (1, None), "MG": (None, "no_archive")}
+    assert [r.UF for r in spark.read.parquet(store.raw).collect()] == ["AC"]

@@ -122,3 +122,20 @@ def test_publish_versions_are_atomic_per_pair(spark):
 def test_clean_schema_is_declared_once():
     names = [f.name for f in StructType.fromDDL(preset.CLEAN_SCHEMA_DDL).fields]
     assert tuple(names) == preset.CLEAN_COLUMNS
+
+
+def test_stale_region_jobs_keep_only_stale_regions(spark):
+    from lodestone.jobs import listing, storage
+    from lodestone.operators import clean as cl
+    from tests.conftest import data_dir
+
+    root = data_dir("sf0.01")
+    url = listing.DEFAULT_LISTING_URL
+    stale = sorted(r.uf for r in listing.find_stale_partitions(spark, root).where(F.col("url") == url).collect())
+    assert stale
+    raw = spark.read.parquet(f"{root}/claim_rows.parquet")
+    want_raw = raw.where(F.col("UF").isin(stale))
+    assert rows_of(storage.scan_changed_partitions(spark, root).toPandas()) == rows_of(want_raw.toPandas())
+    want_clean = cl.clean_claims(raw).where(F.col("uf").isin(stale))
+    got_clean = storage.clean_stale_regions(spark, root)
+    assert rows_of(got_clean.select(*want_clean.columns).toPandas()) == rows_of(want_clean.toPandas())

@@ -61,12 +61,13 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     p, fs = _fs(spark, path)
     if not fs.exists(p):
         return []
-    prefix = column + "="
+    utils = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    prefix = utils.escapePathName(column) + "="
     out = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(prefix):
-            out.append(name[len(prefix):])
+            out.append(utils.unescapePathName(name[len(prefix):]))
     return sorted(out)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from lodestone.sources.datasets import balanced, observed_regions, union_partitions
+from lodestone.sources.datasets import balanced, observed_regions, partition_path, union_partitions
 
 _EMPTY_MARK = "\u0001"
 
@@ -72,7 +72,7 @@ def write_csv_partitions(
             df.sparkSession.createDataFrame([], empty_schema)
             .write.mode("overwrite")
             .options(**WRITE_OPTIONS)
-            .csv(f"{path.rstrip('/')}/{column}={region}")
+            .csv(partition_path(df.sparkSession, path, column, region))
         )
     return list(targets)
 

@@ -62,11 +62,17 @@ def write_partitioned(
             spark.createDataFrame([], empty_schema)
             .write.mode("overwrite")
             .format(fmt)
-            .save(f"{path.rstrip('/')}/{column}={region}")
+            .save(partition_path(spark, path, column, region))
         )
     return counts
 
 
+def partition_path(spark: SparkSession, path: str, column: str, value: str) -> str:
+    """Folder of one partition value, escaped the way Spark names partition folders."""
+    utils = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return f"{path.rstrip('/')}/{utils.escapePathName(column)}={utils.escapePathName(value)}"
+
+
 def observed_regions(seen: Observation, df: DataFrame, column: str) -> list[str]:
     """Regions observed during a write. When the optimizer removed an empty plan, no
     metric was produced; then the (empty or tiny) input is asked directly."""

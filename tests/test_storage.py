@@ -139,3 +139,14 @@ def test_stale_region_jobs_keep_only_stale_regions(spark):
     want_clean = cl.clean_claims(raw).where(F.col("uf").isin(stale))
     got_clean = storage.clean_stale_regions(spark, root)
     assert rows_of(got_clean.select(*want_clean.columns).toPandas()) == rows_of(want_clean.toPandas())
+
+
+def test_region_values_needing_escapes(spark):
+    from lodestone.plans.store import partition_values
+
+    root = os.path.join(_folder(), "raw")
+    df = spark.createDataFrame([(1, "x", 1.0, "A B/C"), (2, "y", 2.0, "MG")], DDL)
+    ds.write_partitioned(df, root, "UF")
+    ds.write_partitioned(df.where("UF = 'MG'"), root, "UF", regions=["MG", "A B/C"])
+    assert partition_values(spark, root, "UF") == ["A B/C", "MG"]
+    assert sorted(r.UF for r in spark.read.parquet(root).collect()) == ["MG"]

@@ -14,9 +14,11 @@ from lodestone.llm.encoder import tokenizer_path
 from lodestone.llm.exact_dedup import exact_duplicates, folded
 from lodestone.llm.language import detect_language, learn_profiles
 from lodestone.llm.licenses import license_notices
+from lodestone.llm.line_dedup import drop_repeated_lines
 from lodestone.llm.packing import pack_documents
 from lodestone.llm.quality import grade_documents, learn_grades
 from lodestone.llm.simhash import near_duplicates
+from lodestone.llm.substrings import remove_repeated
 from lodestone.llm.token_files import read_token_files, write_token_files
 from lodestone.session import new_work_dir
 
@@ -82,3 +84,14 @@ def graded_documents(spark: SparkSession, root: str) -> DataFrame:
 def license_scan(spark: SparkSession, root: str) -> DataFrame:
     """License notices found in the documents."""
     return license_notices(table(spark, root, "documents"))
+
+
+def repeated_text_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What every document loses to strings of 50 bytes that an earlier document holds."""
+    found = remove_repeated(table(spark, root, "documents"), length=50)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_lines_removed(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the lines that nearly repeat an earlier line."""
+    return drop_repeated_lines(table(spark, root, "documents"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestone.llm.decontaminate import benchmark_passages
 from lodestone.llm.encoder import tokenizer_path
 from lodestone.llm.exact_dedup import exact_duplicates, folded
 from lodestone.llm.language import detect_language, learn_profiles
@@ -94,4 +95,9 @@ def repeated_text_removed(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_lines_removed(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the lines that nearly repeat an earlier line."""
-    return drop_repeated_lines(table(spark, root, "documents"))
+    return drop_repeated_lines(table(spark, root, "documents")).select("doc_id", "text", "n_lines", "n_removed")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, with the items they hold."""
+    return benchmark_passages(table(spark, root, "documents"), table(spark, root, "benchmark"))

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from lodestone.llm.components import connected_components
 from lodestone.llm.exchange import PACKED_SCHEMA, deal, gather, mixed, partitions, same_key_pairs, scatter
@@ -172,7 +173,10 @@ def drop_repeated_lines(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """(id, text, n_lines, n_removed) per row: texts without lines that an earlier line matches.
+    """``docs`` with its texts freed of lines that an earlier line matches.
+
+    All columns stay; n_lines and n_removed, counted on the text as given, are added and
+    replace columns of that name.
 
     Lines are compared over all documents, in order of document id and place. A line goes
     when the word sets of it and of any earlier line have a Jaccard similarity of
@@ -183,8 +187,12 @@ def drop_repeated_lines(
     and text are one document; rows that share an id alone are ordered by a checksum.
     """
     parts = partitions(docs.sparkSession)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    usable = texts.where("id is not null and text is not null")
+    texts = docs.select(
+        F.col(id_col).cast("long").alias("id"),
+        F.col(text_col).cast("binary").alias("text"),
+        F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in docs.columns]).dropFields(text_col).alias("rest"),
+    )
+    usable = texts.where("id is not null and text is not null").select("id", "text")
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -211,6 +219,10 @@ def drop_repeated_lines(
         .agg(F.collect_list(F.struct("place", "line", F.col("component").alias("family"))).alias("lines"))
     )
     by_id = texts.repartition(parts, "id")
+    out = StructType([
+        StructField("text", BinaryType()), StructField("n_lines", LongType()), StructField("n_removed", LongType()),
+        texts.schema["rest"],
+    ])
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -279,13 +291,18 @@ def drop_repeated_lines(
                 texts.append(text)
                 totals.append(len(own))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(texts, pa.binary()), pa.array(totals, pa.int64()), pa.array(counts, pa.int64())],
-                names=["id", "text", "n_lines", "n_removed"],
+                [pa.array(texts, pa.binary()), pa.array(totals, pa.int64()), pa.array(counts, pa.int64()), batch.column(3)],
+                names=["text", "n_lines", "n_removed", "rest"],
             )
 
+    added = ("n_lines", "n_removed")
     return (
         by_id.join(removed, "id", "left")
-        .select("id", "text", "gone")
-        .mapInArrow(cut, "id long, text binary, n_lines long, n_removed long")
-        .select(F.col("id").alias(id_col), F.col("text").cast("string").alias(text_col), "n_lines", "n_removed")
+        .select("id", "text", "gone", "rest")
+        .mapInArrow(cut, out)
+        .select(
+            *[F.col("text").cast("string").alias(c) if c == text_col else F.col("rest")[c].alias(c)
+              for c in docs.columns if c not in added],
+            *added,
+        )
     )

@@ -1,15 +1,17 @@
 """Lines that nearly repeat an earlier line: an exact set-similarity join on their words.
 
 A line is its set of words. Two lines are alike when their sets' Jaccard similarity reaches
-a threshold. Sorted by rarity over the whole collection, alike lines share a word near their
-start, so lines meet by the first words of that order only. There, length, position and a
-parity bitmap rule out most pairs without losing one that is alike; the rest are compared
-word by word.
+a threshold. Sorted by rarity over the whole collection, alike lines share two neighbouring
+words near their start, so lines meet by the first such pairs only; a pair is seldom shared
+by chance, where a single word of a long line often is. Length and position rule out more
+without losing lines that are alike; the rest are compared word by word.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +27,7 @@ from lodestone.llm.words import WordHasher
 
 RARITY_BITS = 20
 CHUNKS = 64
-PREFIX = np.dtype([("word", "<u8"), ("line", "<u8"), ("bits", "<u8"), ("n", "<u4"), ("at", "<u4")])
+PREFIX = np.dtype([("pair", "<u8"), ("line", "<u8"), ("n", "<u4"), ("at", "<u4")])
 
 
 class Lines:
@@ -95,7 +97,12 @@ def least_overlap(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray
 
 
 def candidate_links(texts: DataFrame, similarity: float, least_words: int) -> DataFrame:
-    """Links (a, b) between names of lines; lines that are alike are connected by them."""
+    """Links (a, b) between names of lines; lines that are alike are connected by them.
+
+    A word that only one of two lines has breaks at most two of its own neighbour pairs and
+    one of the other's. Of a line's n - 1 pairs, a line that is alike therefore lacks at most
+    2 (1 - similarity) n, and has one among that many and one more.
+    """
     parts = partitions(texts.sparkSession)
     rarity = texts.sparkSession.sparkContext.broadcast(word_rarity(texts).astype(np.uint32))
 
@@ -111,35 +118,33 @@ def candidate_links(texts: DataFrame, similarity: float, least_words: int) -> Da
                     times = common[x.words >> np.uint64(64 - RARITY_BITS)]
                     order = np.lexsort((x.words, times, x.of))
                     at = np.arange(len(order)) - x.heads[x.of]
-                    reach = x.n - np.ceil(similarity * x.n - 1e-9).astype(np.int64) + 1
+                    reach = np.minimum(x.n - 1, np.floor(2 * (1 - similarity) * x.n + 1e-9) + 1)
                     # A word that occurs once can't be shared.
-                    chosen = (at < reach[x.of]) & (times[order] > 1)
+                    often = times[order] > 1
+                    chosen = (at < reach[x.of]) & often & np.append(often[1:], False)
+                    own = x.words[order]
                     out = np.empty(int(chosen.sum()), PREFIX)
                     of = x.of[chosen]
-                    out["word"], out["at"] = x.words[order][chosen], at[chosen]
+                    after = np.append(own[1:], np.uint64(0))[chosen]
+                    out["pair"], out["at"] = mixed(own[chosen] + np.uint64(3) * mixed(after)), at[chosen]
                     out["line"], out["n"] = x.name[of], x.n[of]
-                    bits = np.bitwise_xor.reduceat(np.uint64(1) << (x.words & np.uint64(63)), x.heads)
-                    out["bits"] = bits[of]
                     found.append(out)
                 records = np.concatenate([np.empty(0, PREFIX), *found])
                 if len(records):
-                    yield scatter(records, "word", parts)
+                    yield scatter(records, "pair", parts)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         x = gather(batches, PREFIX)
-        x = x[np.lexsort((x["line"], x["word"]))]
-        x = x[np.append(True, (x["word"][1:] != x["word"][:-1]) | (x["line"][1:] != x["line"][:-1]))[: len(x)]]
+        x = x[np.lexsort((x["line"], x["pair"]))]
+        x = x[np.append(True, (x["pair"][1:] != x["pair"][:-1]) | (x["line"][1:] != x["line"][:-1]))[: len(x)]]
         names, node = np.unique(x["line"], return_inverse=True)
         roots, found = np.arange(len(names)), []
-        words, n, at, bits = (np.ascontiguousarray(x[f]) for f in ("word", "n", "at", "bits"))
-        n, at = n.astype(np.int64), at.astype(np.int64)
-        for i, j in same_key_pairs(words):
+        pairs_of, n, at = np.ascontiguousarray(x["pair"]), x["n"].astype(np.int64), x["at"].astype(np.int64)
+        for i, j in same_key_pairs(pairs_of):
             need = least_overlap(n[i], n[j], similarity)
-            # Shorter than the overlap they need: too unlike in length. Likewise for what
-            # follows the word they meet by, and for words that only one of them has.
-            alike = np.minimum(n[i] - at[i], n[j] - at[j]) >= need
-            i, j, need = i[alike], j[alike], need[alike]
-            alike = np.bitwise_count(bits[i] ^ bits[j]) <= n[i] + n[j] - 2 * need
+            # Too unlike in length; or too few pairs left from where they first meet.
+            alike = np.minimum(n[i], n[j]) >= need
+            alike &= np.minimum(n[i] - at[i], n[j] - at[j]) >= 3 * need - n[i] - n[j]
             found += join_trees(roots, node[i[alike]], node[j[alike]])
         pairs = names[np.array(found, np.int64).reshape(-1, 2)].view(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
@@ -148,21 +153,35 @@ def candidate_links(texts: DataFrame, similarity: float, least_words: int) -> Da
 
 
 def alike_earlier(sets: list[frozenset], similarity: float) -> list[bool]:
-    """Per set, in order, whether one before it is alike."""
-    found, before = [], []
-    for own in sets:
-        hit = None
-        for k, other in enumerate(before):
-            small, large = sorted((len(own), len(other)))
-            if small >= similarity * large - 1e-9:
-                both = len(own & other)
-                if both >= similarity * (small + large - both) - 1e-9:
-                    hit = k
-                    break
-        if hit:  # what matched once tends to match again
-            before.insert(0, before.pop(hit))
-        before.append(own)
-        found.append(hit is not None)
+    """Per set, in order, whether one before it is alike.
+
+    Sets meet by their rarest words among ``sets``, of which alike ones share one.
+    """
+    often = Counter(word for own in sets for word in own)
+    by_word: dict[int, list[int]] = defaultdict(list)
+
+    def alike(a: frozenset, b: frozenset) -> bool:
+        if min(len(a), len(b)) < similarity * max(len(a), len(b)) - 1e-9:
+            return False
+        both = len(a & b)
+        return both >= similarity * (len(a) + len(b) - both) - 1e-9
+
+    found = []
+    for k, own in enumerate(sets):
+        first = sorted(own, key=lambda w: (often[w], w))[: len(own) - math.ceil(similarity * len(own) - 1e-9) + 1]
+        tried: set[int] = set()
+        hit = False
+        for word in first:
+            for j in by_word[word]:
+                if j not in tried:
+                    tried.add(j)
+                    if hit := alike(own, sets[j]):
+                        break
+            if hit:
+                break
+        found.append(hit)
+        for word in first:
+            by_word[word].append(k)
     return found
 
 
@@ -186,6 +205,8 @@ def drop_repeated_lines(
     A null text stays null, with no lines; rows with a null id stay whole. Rows equal in id
     and text are one document; rows that share an id alone are ordered by a checksum.
     """
+    if least_words - 1 - 2 * (1 - similarity) * least_words < 1:
+        raise ValueError("lines this short need a higher similarity to be found by word pairs")
     parts = partitions(docs.sparkSession)
     texts = docs.select(
         F.col(id_col).cast("long").alias("id"),
@@ -226,7 +247,7 @@ def drop_repeated_lines(
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for batch in batches:
+        for batch in (b.slice(at, 1_000) for b in batches for at in range(0, b.num_rows, 1_000)):
             rows = []
             for doc, text, chosen in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 data = text.as_py()
@@ -263,9 +284,11 @@ def drop_repeated_lines(
             [pa.array([g[k] for g in gone], pa.int64()) for k in (0, 1)], names=["id", "place"]
         )
 
+    # The other columns come along unused: with them this join and the last one read the same
+    # exchange of the texts.
     similar = (
         by_id.join(wanted, "id")
-        .select("id", "text", "lines")
+        .select("id", "text", "lines", "rest")
         .mapInArrow(sets, "family long, id long, place long, line long, words binary")
         .repartition(parts, "family")
         .sortWithinPartitions("family", "id", "place")
@@ -276,7 +299,7 @@ def drop_repeated_lines(
     removed = repeated.union(similar).groupBy("id").agg(F.collect_set("place").alias("gone"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, 1_000) for b in batches for at in range(0, b.num_rows, 1_000)):
             texts, totals, counts = [], [], []
             for text, gone in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 own = text.split(b"\n") if text is not None else []

@@ -167,7 +167,8 @@ def validate_published_tables(spark: SparkSession, root: str) -> DataFrame:
     the written files, and committed (strict mode would refuse to commit on violations).
     """
     store = Store(new_work_dir(spark, "validate"))
-    return check_and_publish(spark, store, _clean(spark, root), strict=False)
+    _clean(spark, root).write.parquet(store.clean)  # both tables are built from one copy
+    return check_and_publish(spark, store, spark.read.parquet(store.clean), strict=False)
 
 
 def claims_by_year(spark: SparkSession, root: str) -> DataFrame:

@@ -63,7 +63,10 @@ def write_csv_partitions(spark: SparkSession, root: str) -> DataFrame:
 def publish_full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Publish processos and fases from every region as one version; one row per table."""
     dest = new_work_dir(spark, "published")
-    clean = cl.clean_claims(read_table(spark, root, CLAIMS))
+    # Both tables are built from one written copy of the clean rows.
+    rows = new_work_dir(spark, "clean")
+    cl.clean_claims(read_table(spark, root, CLAIMS)).write.parquet(rows)
+    clean = spark.read.parquet(rows)
     return pb.publish_tables(
         spark, dest, {"processos": en.build_entities(clean), "fases": en.project_detail(clean)}
     )
@@ -84,7 +87,7 @@ def ingest_archives(spark: SparkSession, root: str, url: str = DEFAULT_LISTING_U
     store = Store(new_work_dir(spark, "store"))
     pages = read_table(spark, root, PAGES)
     log = read_table(spark, root, LOG)
-    files = ar.normalize_files(read_table(spark, root, ARCHIVES, spread=False))
+    files = ar.normalize_files(read_table(spark, root, ARCHIVES))
     stale = rf.stale_regions(pages, log, url)
     raw_like = read_table(spark, root, CLAIMS).schema
     statuses = rf.ingest(spark, store, files, stale, url, raw_like)
@@ -94,8 +97,8 @@ def ingest_archives(spark: SparkSession, root: str, url: str = DEFAULT_LISTING_U
 def initial_load(spark: SparkSession, root: str) -> DataFrame:
     """Build and publish the tables from scratch from every region's newest usable archive."""
     store = Store(new_work_dir(spark, "store"))
-    files = ar.normalize_files(read_table(spark, root, ARCHIVES, spread=False))
-    return rf.initial_load(spark, store, files).select(*preset.ENTITY_COLUMNS)
+    files = ar.normalize_files(read_table(spark, root, ARCHIVES))
+    return rf.initial_load(spark, store, files, DEFAULT_LISTING_URL).select(*preset.ENTITY_COLUMNS)
 
 
 def incremental_refresh(spark: SparkSession, root: str, url: str = DEFAULT_LISTING_URL) -> DataFrame:
@@ -106,7 +109,7 @@ def incremental_refresh(spark: SparkSession, root: str, url: str = DEFAULT_LISTI
         store,
         read_table(spark, root, PAGES),
         read_table(spark, root, LOG),
-        ar.normalize_files(read_table(spark, root, ARCHIVES, spread=False)),
+        ar.normalize_files(read_table(spark, root, ARCHIVES)),
         read_table(spark, root, CLAIMS),
         url,
     )

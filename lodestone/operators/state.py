@@ -69,7 +69,7 @@ def find_stale_partitions(manifest: DataFrame, log: DataFrame) -> DataFrame:
 
 def archive_name(path_col: str = "path"):
     """File name of an archive path without the '.zip' suffix, case kept."""
-    return F.regexp_extract(F.col(path_col), r"([^/]*)\.zip$", 1)
+    return F.regexp_extract(F.col(path_col), r"(?i)([^/]*)\.zip$", 1)
 
 
 def scan_file_inventory(
@@ -92,8 +92,8 @@ def region_freshness(manifest: DataFrame, log: DataFrame) -> DataFrame:
     """Per listed (url, uf): published and loaded listing times, whether it is stale and by
     how many hours the load lags the listing (null when never loaded)."""
     state = loaded_state(log)
-    lag = (F.unix_micros(F.col("published_at").cast("timestamp")) - F.unix_micros(
-        F.col("loaded_ts").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    # Both are zone-less, so their difference doesn't depend on the session's time zone.
+    lag = F.timestamp_diff("MICROSECOND", F.col("loaded_ts"), F.col("published_at")) / F.lit(3_600_000_000.0)
     return manifest.join(state, ["url", "uf"], "left").select(
         "url",
         "uf",

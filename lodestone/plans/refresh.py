@@ -57,9 +57,10 @@ def stale_regions(
     if strict_listing:
         in_use = manifest.select("page_id").distinct()
         bad = ls.listing_rejects(pages, bodies, checked).join(in_use, "page_id", "left_semi")
-        found = bad.where(F.col("url") == F.lit(url)).limit(20).collect()
-        if found:
-            raise ListingRejected("; ".join(f"{r['entry']}: {r['reason']}" for r in found))
+        own = bad.where(F.col("url") == F.lit(url))
+        if total := own.count():
+            shown = "; ".join(f"{r['entry']}: {r['reason']}" for r in own.limit(20).collect())
+            raise ListingRejected(f"{total} rejected, such as {shown}")
     stale = st.find_stale_partitions(manifest, log).where(F.col("url") == F.lit(url))
     return sorted((r["uf"], r["published_at"]) for r in stale.select("uf", "published_at").collect())
 
@@ -96,7 +97,26 @@ def newest_archives(files: DataFrame, names: Sequence[str]) -> DataFrame:
         "path", "modification_time", st.archive_name().alias("name")
     ).where(F.col("name").isin(list(names)))
     order = F.struct("modification_time", "path")
-    return named.groupBy("name").agg(F.max_by("path", order).alias("path"))
+    return named.groupBy("name").agg(
+        F.max_by("path", order).alias("path"), F.max("modification_time").alias("modification_time")
+    )
+
+
+def declared(rows: DataFrame) -> DataFrame:
+    """Decoded rows as the store keeps them, whatever fields and types their files had.
+
+    Known fields get their declared type, or null where the files lack them; others are text.
+    """
+    fields = {f.name: f.dataType for f in StructType.fromDDL(preset.RAW_SCHEMA_DDL).fields}
+    known = [
+        (F.col(n) if n in rows.columns else F.lit(None)).cast(t).alias(n) for n, t in fields.items()
+    ]
+    return rows.select(*known, *[F.col(c).cast("string") for c in rows.columns if c not in fields])
+
+
+def stored_raw(spark: SparkSession, store: Store) -> DataFrame:
+    """The store's raw rows; a field that only some regions' files had is null elsewhere."""
+    return spark.read.option("mergeSchema", "true").parquet(store.raw)
 
 
 def conform(df: DataFrame, like: StructType) -> DataFrame:
@@ -132,7 +152,8 @@ def ingest(
     # A literal path list (one per stale region) reaches the scan, so only those
     # archives' content is read.
     picked = files.where(F.col("path").isin(chosen)) if chosen else files.limit(0)
-    collected = ar.inspect_archives(picked).collect()
+    # Members are read to their end here, so that a damaged one fails its own region only.
+    collected = ar.inspect_archives(picked, count_records=True).collect()
     insp = {r["name"]: r for r in collected}
     statuses = []
     for uf in regions:
@@ -150,7 +171,7 @@ def ingest(
         schema = ar.schema_from_descriptors(
             ar.descriptors_of([insp[s["uf"]] for s in good])
         )
-        rows = ar.tag_region(ar.scan_dbf(good_files, schema, charset))
+        rows = declared(ar.tag_region(ar.scan_dbf(good_files, schema, charset)))
         if raw_like is not None:
             rows = conform(rows, raw_like)
         # Live records are counted while they are written: one decompression per archive.
@@ -194,7 +215,7 @@ def current_raw(spark: SparkSession, store: Store, base_raw: DataFrame | None) -
     if base_raw is not None:
         parts.append(base_raw.where(~F.col("UF").isin(replaced)) if replaced else base_raw)
     if replaced:
-        stored = spark.read.parquet(store.raw)
+        stored = stored_raw(spark, store)
         if base_raw is not None:
             stored = conform(stored, base_raw.schema).select(
                 *[c for c in base_raw.columns if c in stored.columns]
@@ -321,41 +342,46 @@ def initial_load(
 ) -> DataFrame:
     """Build everything from scratch from the newest usable archive of every region.
 
-    Raw rows are written per region, cleaned per region, processos and fases published
-    together, and each loaded region recorded (as seeded from its file) after publishing.
-    Returns the published processos.
+    The newest archive of each region is chosen by its time and path; only chosen archives
+    are opened, and where one can't be read to its end, the next older one is tried. Regions
+    without a usable archive are left empty, also in a store that held them. Raw rows are
+    written per region, cleaned per region, processos and fases published together, and each
+    loaded region recorded for ``url`` (as seeded from its file) after publishing. Returns the
+    published processos.
     """
     files = ar.normalize_files(files)
-    inspected = ar.inspect_archives(files).collect()
-    members = spark.createDataFrame(
-        [(r["path"], r["member"], r["member_size"], r["error"]) for r in inspected],
-        "path string, member string, member_size bigint, error string",
-    )
-    picked = ar.pick_region_archives(members, files).where(F.col("name").isin(list(codes)))
-    chosen = [
-        (r["name"], r["path"], dt.datetime.fromtimestamp(r["us"] / 1e6, dt.timezone.utc))
-        for r in picked.select(
-            "name", "path", F.unix_micros("modification_time").alias("us")
-        ).collect()
-    ]
+    chosen: dict[str, tuple] = {}
+    failed: list[str] = []
+    while missing := [c for c in codes if c not in chosen]:
+        rest = files.where(~F.col("path").isin(failed)) if failed else files
+        newest = newest_archives(rest, missing).withColumn("us", F.unix_micros("modification_time")).collect()
+        if not newest:
+            break
+        opened = files.where(F.col("path").isin([r["path"] for r in newest]))
+        found = {r["path"]: r for r in ar.inspect_archives(opened, count_records=True).collect()}
+        for r in newest:
+            if found[r["path"]]["error"]:
+                failed.append(r["path"])
+            else:
+                loaded = dt.datetime.fromtimestamp(r["us"] / 1e6, dt.timezone.utc)
+                chosen[r["name"]] = (r["path"], loaded, found[r["path"]])
+        if all(r["name"] in chosen for r in newest):
+            break  # the other regions have no file left
     if not chosen:
         raise FileNotFoundError("no usable archive for any region")
-    by_path = {r["path"]: r for r in inspected}
-    good_files = files.where(F.col("path").isin([p for _, p, _ in chosen]))
-    schema = ar.schema_from_descriptors(ar.descriptors_of([by_path[p] for _, p, _ in chosen]))
-    rows = ar.tag_region(ar.scan_dbf(good_files, schema, charset))
-    regions = [n for n, _, _ in chosen]
-    ds.write_partitioned(rows, store.raw, "UF", regions=regions)
-    raw = spark.read.parquet(store.raw)
-    clean_regions(spark, store, raw, regions)
+    good_files = files.where(F.col("path").isin([path for path, _, _ in chosen.values()]))
+    schema = ar.schema_from_descriptors(ar.descriptors_of([r for _, _, r in chosen.values()]))
+    rows = declared(ar.tag_region(ar.scan_dbf(good_files, schema, charset)))
+    ds.write_partitioned(rows, store.raw, "UF", regions=codes)
+    clean_regions(spark, store, stored_raw(spark, store), codes)
     check_and_publish(spark, store, spark.read.parquet(store.clean).select(*preset.CLEAN_COLUMNS), strict)
     record_loads(
         spark,
         store,
         [
-            dict(url=url or "", uf=n, listed_at=None, loaded_at=t, status="seeded",
+            dict(url=url or "", uf=name, listed_at=None, loaded_at=loaded, status="seeded",
                  rows_written=None, error=None)
-            for n, _, t in chosen
+            for name, (_, loaded, _) in chosen.items()
         ],
     )
     return pb.read_published(spark, store.published, "processos")

@@ -84,4 +84,10 @@ DBF_FIELDS: tuple[str, ...] = (
     "NUMERO", "ANO", "AREA_HA", "ID", "PROCESSO", "FASE", "ULT_EVENTO", "NOME", "SUBS",
     "USO", "UF", "DTREG", "ATIVO",
 )
+# Raw rows as the store keeps them.
+RAW_SCHEMA_DDL = (
+    "path string, src_row bigint, NUMERO bigint, ANO bigint, AREA_HA double, ID bigint,"
+    " PROCESSO string, FASE string, ULT_EVENTO string, NOME string, SUBS string, USO string,"
+    " UF string, DTREG date, ATIVO boolean"
+)
 DBF_CHARSET = "ISO-8859-1"

@@ -165,7 +165,7 @@ def _spark_type(types: set[str], decimals: int, width: int):
         return StringType()
     t = next(iter(types))
     if t in ("N", "F"):
-        return DoubleType() if decimals > 0 or width > 18 else LongType()
+        return DoubleType() if decimals > 0 else LongType()
     if t == "D":
         return DateType()
     if t == "L":
@@ -305,7 +305,7 @@ def scan_dbf(
 
 def tag_region(decoded: DataFrame, column: str = "UF") -> DataFrame:
     """Set the region column to the archive's name (file name without '.zip')."""
-    return decoded.withColumn(column, F.regexp_extract(F.col("path"), r"([^/]*)\.zip$", 1))
+    return decoded.withColumn(column, F.regexp_extract(F.col("path"), r"(?i)([^/]*)\.zip$", 1))
 
 
 def archive_health(
@@ -339,7 +339,7 @@ def pick_region_archives(members: DataFrame, times: DataFrame) -> DataFrame:
     modification_time. Rows are one per file, so this is metadata-sized work.
     """
     m = members.join(times.select("path", "modification_time"), "path").withColumn(
-        "name", F.regexp_extract(F.col("path"), r"([^/]*)\.zip$", 1)
+        "name", F.regexp_extract(F.col("path"), r"(?i)([^/]*)\.zip$", 1)
     )
     best = (
         m.where(F.col("error").isNull())

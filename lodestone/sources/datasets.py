@@ -39,7 +39,8 @@ def write_partitioned(
     else:
         metrics = [F.collect_set(column).alias("regions")]
     (
-        balanced(df.observe(seen, *metrics), column)
+        # Observed after the shuffle: map tasks repeated for a lost executor don't count twice.
+        balanced(df, column).observe(seen, *metrics)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)

@@ -49,6 +49,21 @@ class Table:
     error: str | None = None
 
 
+# What reading a damaged, encrypted or oddly compressed member raises.
+READ_ERRORS = (zipfile.BadZipFile, zlib.error, OSError, EOFError, NotImplementedError, RuntimeError)
+
+
+def reads_to_end(zf, info) -> bool:
+    """Whether a member inflates to its end and matches its checksum."""
+    try:
+        with zf.open(info) as f:
+            while f.read(1 << 20):
+                pass
+    except READ_ERRORS:
+        return False
+    return True
+
+
 def member_name(path: str) -> tuple[str, str]:
     """(name, member) of an archive path: the file name without '.zip', and name + '.dbf'."""
     base = path.rsplit("/", 1)[-1]
@@ -140,16 +155,18 @@ def _field_bytes(block: np.ndarray, f: Field) -> list[bytes]:
 
 
 def _number(raw: bytes, integer: bool):
+    """The number in a field; null where it is blank, no number or beyond 64 bits."""
     s = raw.strip()
     if not s:
         return None
     try:
-        return int(s) if integer else float(s)
+        value = int(s) if integer else float(s)
     except ValueError:
         try:
-            return int(float(s)) if integer else None
-        except ValueError:
+            value = int(float(s)) if integer else None
+        except (ValueError, OverflowError):
             return None
+    return None if integer and not -(2**63) <= value < 2**63 else value
 
 
 def _date(raw: bytes):
@@ -347,7 +364,8 @@ def member_chunks(path: str, content: bytes, chunk_bytes: int | None = None):
     """
     _, member = member_name(path)
     zf, info, error = open_member(content, member)
-    if error:
+    # Checked first: rows already handed on could not be taken back at a damaged block.
+    if error or not reads_to_end(zf, info):
         return
     with zf.open(info) as f:
         head = f.read(32)
@@ -411,7 +429,7 @@ def inspect_archive(path: str, content: bytes, count_records: bool):
     out["member_size"] = info.file_size
     try:
         table = read_header(zf, info)
-    except (zipfile.BadZipFile, zlib.error, OSError, EOFError, NotImplementedError):
+    except READ_ERRORS:
         out["error"] = UNREADABLE
         out["member_size"] = None
         return out
@@ -421,9 +439,8 @@ def inspect_archive(path: str, content: bytes, count_records: bool):
         {"name": f.name, "type": f.type, "width": f.width, "decimals": f.decimals}
         for f in table.fields
     ]
-    if count_records and table.record_length > 0:
-        try:
-            out["live_records"], out["deleted_records"] = count_flags(zf, info, table)
-        except (zipfile.BadZipFile, zlib.error, OSError, EOFError):
-            out["table_error"] = BAD_TABLE
+    if count_records and not reads_to_end(zf, info):
+        out["error"] = UNREADABLE
+    elif count_records and table.record_length > 0:
+        out["live_records"], out["deleted_records"] = count_flags(zf, info, table)
     return out

@@ -5,20 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
-    """Read table ``name`` stored as ``<root>/<name>.parquet``.
-
-    A large table arrives in many splits and is used as read. A table stored in fewer
-    splits than the cluster has cores (one small file) is spread over all cores with a
-    round-robin exchange, so the CPU-heavy text parsing downstream runs in parallel;
-    filters and column pruning still reach the scan below the exchange.
-    """
-    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read table ``name`` stored as ``<root>/<name>.parquet``, in the splits Spark makes."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def read_stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None):

@@ -58,15 +58,14 @@ def entity_updates(clean_changes: DataFrame) -> DataFrame:
     """Per claim, the entity row, kept current from a stream of changed clean rows.
 
     A streaming aggregation per claim collects the clean-row changes it has seen. A change
-    is emitted upstream only when a (phase, region) key gets an earlier row, so the list
-    is bounded by the claim's phases times regions (times its rare replacements), not by
-    raw rows. The entity is computed from the list with JVM higher-order functions: keep
+    can arrive again with later micro-batches; kept as a set, the state is bounded by the
+    claim's phases times regions (times its rare replacements). The entity is computed from the list with JVM higher-order functions: keep
     the earliest row per (fase, uf), then each field's first non-null value by (uf,
     src_row), and the sum of the areas.
     """
     fields = ["fase", "uf", "src_row", "area_ha", *preset.ENTITY_FIRST_COLUMNS]
     grouped = clean_changes.groupBy("numero", "ano").agg(
-        F.collect_list(F.struct(*fields)).alias("changes")
+        F.collect_set(F.struct(*fields)).alias("changes")
     )
     ordered = F.array_sort("changes")
     current = F.filter(

@@ -34,7 +34,10 @@ def partitions(spark: SparkSession) -> int:
 
 
 def scatter(records: np.ndarray, key: str, parts: int) -> pa.RecordBatch:
-    """Pack ``records`` by the partition of their field ``key`` (unsigned 64-bit)."""
+    """Pack and compress ``records`` by the partition of their field ``key`` (unsigned 64-bit)."""
+    import zstandard
+
+    pack = zstandard.ZstdCompressor(level=1)
     part = (mixed(records[key]) % np.uint64(parts)).astype(np.int32)
     order = np.argsort(part, kind="stable")
     part, records = part[order], records[order]
@@ -43,7 +46,7 @@ def scatter(records: np.ndarray, key: str, parts: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [
             pa.array(part[cuts], pa.int32()),
-            pa.array([records[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary()),
+            pa.array([pack.compress(records[a:b].tobytes()) for a, b in zip(cuts, ends)], pa.binary()),
         ],
         names=["part", "records"],
     )
@@ -56,7 +59,10 @@ def deal(packed: DataFrame, parts: int) -> DataFrame:
 
 def gather(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> np.ndarray:
     """All records that reached this task."""
-    found = [np.frombuffer(x.as_buffer(), dtype) for b in batches for x in b.column(0)]
+    import zstandard
+
+    unpack = zstandard.ZstdDecompressor()
+    found = [np.frombuffer(unpack.decompress(x.as_buffer()), dtype) for b in batches for x in b.column(0)]
     return np.concatenate(found) if found else np.zeros(0, dtype)
 
 

@@ -250,6 +250,8 @@ def drop_repeated_lines(
         for batch in (b.slice(at, 1_000) for b in batches for at in range(0, b.num_rows, 1_000)):
             rows = []
             for doc, text, chosen in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+                if chosen is None:
+                    continue
                 data = text.as_py()
                 x = Lines(hasher, data, least_words)
                 at = {p: k for k, p in enumerate(places(data, x.number).tolist())}
@@ -275,6 +277,8 @@ def drop_repeated_lines(
                 if own != current:
                     gone += lost(family)
                     current, family = own, []
+                if family and family[-1][:2] == (doc, place):
+                    continue  # a whole row given twice is one document
                 family.append((doc, place, frozenset(np.frombuffer(words, np.uint64).tolist())))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([g[k] for g in gone], pa.int64()) for k in (0, 1)], names=["id", "place"]
@@ -284,10 +288,10 @@ def drop_repeated_lines(
             [pa.array([g[k] for g in gone], pa.int64()) for k in (0, 1)], names=["id", "place"]
         )
 
-    # The other columns come along unused: with them this join and the last one read the same
-    # exchange of the texts.
+    # An outer join with all columns, as the last one is, so that both read one exchange of
+    # the texts.
     similar = (
-        by_id.join(wanted, "id")
+        by_id.join(wanted, "id", "left")
         .select("id", "text", "lines", "rest")
         .mapInArrow(sets, "family long, id long, place long, line long, words binary")
         .repartition(parts, "family")

@@ -136,6 +136,8 @@ def repeated_spans(
             for low in range(0, batch.num_rows, 500):
                 some, found = batch.slice(low, 500), []
                 for doc, text, lists in zip(some.column(0).to_pylist(), some.column(1), some.column(2).to_pylist()):
+                    if lists is None:
+                        continue
                     data = text.as_py()
                     own = string_keys(data, length)
                     starts, ends = runs(own, most)
@@ -148,7 +150,7 @@ def repeated_spans(
                     out["bytes"] = padded[starts[:, None] + np.arange(length + most - 1)]
                     out["bytes"][np.arange(length + most - 1) >= (out["n"] + length - 1)[:, None]] = 0
                     found.append(out)
-                records = np.concatenate(found)
+                records = np.concatenate([np.zeros(0, record), *found])
                 if len(records):
                     yield scatter(records, "key", parts)
 
@@ -179,7 +181,9 @@ def repeated_spans(
 
     found = deal(texts.where("id is not null").mapInArrow(keys, PACKED_SCHEMA), parts)
     wanted = found.mapInArrow(shared, "id long, keys binary").groupBy("id").agg(F.collect_list("keys").alias("keys"))
-    runs_of = by_id.join(wanted, "id").select("id", "text", "keys").mapInArrow(contents, PACKED_SCHEMA)
+    # An outer join, as the last one is: an inner join would filter the texts before their
+    # exchange, which the two could then not share.
+    runs_of = by_id.join(wanted, "id", "left").select("id", "text", "keys").mapInArrow(contents, PACKED_SCHEMA)
     spans = deal(runs_of, parts).mapInArrow(compare, "id long, spans binary")
     return by_id.join(spans.groupBy("id").agg(F.collect_list("spans").alias("spans")), "id", "left")
 

@@ -24,31 +24,59 @@ from lodestone.llm.components import connected_components
 from lodestone.llm.exchange import PACKED_SCHEMA, deal, gather, mixed, partitions, same_key_pairs, scatter
 from lodestone.llm.simhash import join_trees
 from lodestone.llm.words import WordHasher
+from lodestone.session import new_work_dir
 
 RARITY_BITS = 20
 CHUNKS = 64
+BUNCH_BYTES = 1 << 18
 PREFIX = np.dtype([("pair", "<u8"), ("line", "<u8"), ("n", "<u4"), ("at", "<u4")])
 
 
+def bunches(column: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
+    """Neighbouring texts of a column, about ``BUNCH_BYTES`` at a time, after the first's index."""
+    first, texts, size = 0, [], 0
+    for k, text in enumerate(column):
+        texts.append(text.as_py())
+        size += len(texts[-1])
+        if size >= BUNCH_BYTES:
+            yield first, texts
+            first, texts, size = k + 1, [], 0
+    if texts:
+        yield first, texts
+
+
 class Lines:
-    """The distinct words of each line of a text that has enough of them, line by line.
+    """The distinct words of each line of some texts that has enough of them, line by line.
 
-    Per line: ``number`` in the text, ``n`` words, ``name`` (a hash of the set). Per word, in
-    order of lines: ``words`` and ``of``, the index of its line.
+    Per line: ``text``, the index of its text, ``number`` in that text, ``n`` words, ``name`` (a
+    hash of the set). Per word, in order of lines: ``words`` and ``of``, the index of its line.
     """
 
-    def __init__(self, hasher: WordHasher, text: bytes, least_words: int):
-        words, lines = hasher(text)
-        order = np.lexsort((words, lines))
+    def __init__(self, hasher: WordHasher, texts: list[bytes], least_words: int):
+        words, lines = hasher(b"\n".join(texts))
+        # One sort by line, then by as much of the word's hash as fits beside it.
+        bits = line_bits(lines)
+        order = np.argsort((lines.astype(np.uint64) << (64 - bits)) | (words >> bits))
         words, lines = words[order], lines[order]
-        fresh = np.append(True, (words[1:] != words[:-1]) | (lines[1:] != lines[:-1]))[: len(words)]
-        words, lines = words[fresh], lines[fresh]
-        self.number, of, n = np.unique(lines, return_inverse=True, return_counts=True)
+        new_line = np.append(True, lines[1:] != lines[:-1])[: len(words)]
+        fresh = new_line | np.append(True, words[1:] != words[:-1])[: len(words)]
+        words, lines, new_line = words[fresh], lines[fresh], new_line[fresh]
+        heads = np.flatnonzero(new_line)
+        n = np.diff(heads, append=len(words))
         long = n >= least_words
-        self.number, self.n = self.number[long], n[long]
-        self.words, self.of = words[long[of]], (np.cumsum(long) - 1)[of[long[of]]]
+        own = np.repeat(long, n)
+        at, self.n, self.words = lines[heads[long]], n[long], words[own]
+        self.of = np.repeat(np.arange(len(self.n)), self.n)
         self.heads = np.cumsum(self.n) - self.n
-        self.name = mixed(np.add.reduceat(mixed(self.words), self.heads)) if len(self.n) else self.words[:0]
+        self.name = mixed(np.add.reduceat(mixed(self.words), self.heads)) if len(self.n) else self.words
+        starts = np.cumsum([0] + [t.count(b"\n") + 1 for t in texts])
+        self.text = np.searchsorted(starts, at, "right") - 1
+        self.number = at - starts[self.text]
+
+
+def line_bits(lines: np.ndarray) -> np.uint64:
+    """Bits that hold the largest, and last, of these ascending indexes."""
+    return np.uint64(max(1, int(lines[-1]).bit_length()) if len(lines) else 1)
 
 
 def places(text: bytes, numbers: np.ndarray) -> np.ndarray:
@@ -56,24 +84,40 @@ def places(text: bytes, numbers: np.ndarray) -> np.ndarray:
     return (np.int64(zlib.crc32(text)) << np.int64(31)) | numbers.astype(np.int64)
 
 
-def word_rarity(texts: DataFrame) -> np.ndarray:
-    """How often words occur in the whole collection, by the top bits of their hash.
+def survey(texts: DataFrame, least_words: int) -> DataFrame:
+    """(line, id, place) of every line, by name; and (place, counts): how many lines hold a word.
 
-    The table has 2^``RARITY_BITS`` entries whatever the input. Words that share one only
-    make the order less sharp; any fixed order gives the same result.
+    Both come from one pass over the texts. Words are counted by the top ``RARITY_BITS`` of
+    their hash, so the counts have one size whatever the input; ``place`` numbers their parts.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, counts = WordHasher(), np.zeros(1 << RARITY_BITS, np.int64)
+        names = ["line", "id", "place", "counts"]
         for batch in batches:
-            for low in range(0, batch.num_rows, 500):
-                found = [hasher(x.as_py())[0] for x in batch.column(1).slice(low, 500)]
-                counts += np.bincount(np.concatenate(found) >> np.uint64(64 - RARITY_BITS), minlength=len(counts))
-        parts = counts.reshape(CHUNKS, -1)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(range(CHUNKS), pa.int32()), pa.array([zlib.compress(p.tobytes(), 1) for p in parts], pa.binary())],
-            names=["part", "counts"],
-        )
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            for first, some in bunches(batch.column(1)):
+                x = Lines(hasher, some, least_words)
+                np.add.at(counts, x.words >> np.uint64(64 - RARITY_BITS), 1)
+                sums = np.array([zlib.crc32(t) for t in some], np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x.name.view(np.int64)), pa.array(ids[first + x.text]),
+                     pa.array((sums[x.text] << np.int64(31)) | x.number), pa.nulls(len(x.n), pa.binary())],
+                    names=names,
+                )
+        packed = [zlib.compress(p.tobytes(), 1) for p in counts.reshape(CHUNKS, -1)]
+        none = pa.nulls(CHUNKS, pa.int64())
+        yield pa.RecordBatch.from_arrays([none, none, pa.array(range(CHUNKS), pa.int64()), pa.array(packed)], names=names)
+
+    return texts.mapInArrow(run, "line long, id long, place long, counts binary")
+
+
+def rarity_ranks(surveyed: DataFrame) -> np.ndarray:
+    """Places of words, by the top bits of their hash, in the order from rare to frequent.
+
+    Words that only one line holds get 0. Words that share an entry only make the order less
+    sharp; any fixed order gives the same result.
+    """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -82,13 +126,17 @@ def word_rarity(texts: DataFrame) -> np.ndarray:
                 counts = np.frombuffer(zlib.decompress(packed.as_py()), np.int64)
                 sums[part] = sums[part] + counts if part in sums else counts
         yield pa.RecordBatch.from_arrays(
-            [pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())],
-            names=["part", "counts"],
+            [pa.array(list(sums), pa.int64()), pa.array([x.tobytes() for x in sums.values()], pa.binary())],
+            names=["place", "counts"],
         )
 
-    schema = "part int, counts binary"
-    rows = texts.mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).collect()
-    return np.concatenate([np.frombuffer(r["counts"], np.int64) for r in sorted(rows)])
+    counted = surveyed.where("counts is not null").select("place", "counts")
+    rows = counted.repartition("place").mapInArrow(add, "place long, counts binary").collect()
+    counts = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(r["counts"], np.int64) for r in sorted(rows))])
+    ranks = np.empty(len(counts), np.uint32)
+    ranks[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    ranks[counts <= 1] = 0
+    return ranks
 
 
 def least_overlap(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
@@ -96,7 +144,7 @@ def least_overlap(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray
     return np.ceil(similarity / (1 + similarity) * (a.astype(np.int64) + b) - 1e-9).astype(np.int64)
 
 
-def candidate_links(texts: DataFrame, similarity: float, least_words: int) -> DataFrame:
+def candidate_links(texts: DataFrame, ranks: np.ndarray, similarity: float, least_words: int) -> DataFrame:
     """Links (a, b) between names of lines; lines that are alike are connected by them.
 
     A word that only one of two lines has breaks at most two of its own neighbour pairs and
@@ -104,28 +152,32 @@ def candidate_links(texts: DataFrame, similarity: float, least_words: int) -> Da
     2 (1 - similarity) n, and has one among that many and one more.
     """
     parts = partitions(texts.sparkSession)
-    rarity = texts.sparkSession.sparkContext.broadcast(word_rarity(texts).astype(np.uint32))
+    shared = texts.sparkSession.sparkContext.broadcast(ranks)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, common = WordHasher(), rarity.value
+        hasher, ranks = WordHasher(), shared.value
+        top, rest = np.uint64(64 - RARITY_BITS), np.uint64(RARITY_BITS)
         for batch in batches:
             for low in range(0, batch.num_rows, 1_000):
                 found = []
-                for text in batch.column(1).slice(low, 1_000):
-                    x = Lines(hasher, text.as_py(), least_words)
-                    if not len(x.n):
-                        continue
-                    times = common[x.words >> np.uint64(64 - RARITY_BITS)]
-                    order = np.lexsort((x.words, times, x.of))
+                for _, some in bunches(batch.column(1).slice(low, 1_000)):
+                    x = Lines(hasher, some, least_words)
+                    rank = ranks[x.words >> top].astype(np.uint64)
+                    # By line, then rank, then as much of the word's hash as fits beside them.
+                    bits = line_bits(x.of)
+                    order = np.argsort(
+                        (x.of.astype(np.uint64) << (np.uint64(64) - bits))
+                        | (rank << (top - bits)) | ((x.words << rest) >> (rest + bits))
+                    )
                     at = np.arange(len(order)) - x.heads[x.of]
                     reach = np.minimum(x.n - 1, np.floor(2 * (1 - similarity) * x.n + 1e-9) + 1)
-                    # A word that occurs once can't be shared.
-                    often = times[order] > 1
-                    chosen = (at < reach[x.of]) & often & np.append(often[1:], False)
+                    # A word that one line alone holds can't be shared.
+                    often = rank[order] > 0
+                    chosen = (at < reach[x.of]) & often & np.append(often[1:], False)[: len(often)]
                     own = x.words[order]
                     out = np.empty(int(chosen.sum()), PREFIX)
                     of = x.of[chosen]
-                    after = np.append(own[1:], np.uint64(0))[chosen]
+                    after = np.append(own[1:], np.uint64(0))[: len(own)][chosen]
                     out["pair"], out["at"] = mixed(own[chosen] + np.uint64(3) * mixed(after)), at[chosen]
                     out["line"], out["n"] = x.name[of], x.n[of]
                     found.append(out)
@@ -215,25 +267,13 @@ def drop_repeated_lines(
     )
     usable = texts.where("id is not null and text is not null").select("id", "text")
 
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
-        for batch in batches:
-            for low in range(0, batch.num_rows, 1_000):
-                ids, names, where = [], [], []
-                some = batch.slice(low, 1_000)
-                for doc, text in zip(some.column(0).to_pylist(), some.column(1)):
-                    data = text.as_py()
-                    x = Lines(hasher, data, least_words)
-                    ids.append(np.full(len(x.n), doc, np.int64))
-                    names.append(x.name.view(np.int64))
-                    where.append(places(data, x.number))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(c)) for c in (names, ids, where)], names=["line", "id", "place"]
-                )
-
-    lines = usable.mapInArrow(name, "line long, id long, place long").checkpoint()
+    # Written, as it is read four times; the texts are hashed twice in all.
+    path = new_work_dir(docs.sparkSession, "lines")
+    survey(usable, least_words).write.parquet(path)
+    surveyed = docs.sparkSession.read.parquet(path)
+    lines = surveyed.where("line is not null").select("line", "id", "place")
     firsts = lines.groupBy("line").agg(F.min(F.struct("id", "place")).alias("first")).select("line", "first.*")
-    groups = connected_components(candidate_links(usable, similarity, least_words))
+    groups = connected_components(candidate_links(usable, rarity_ranks(surveyed), similarity, least_words))
     wanted = (
         groups.join(firsts, groups["node"] == firsts["line"])
         .groupBy("id")
@@ -248,17 +288,22 @@ def drop_repeated_lines(
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in (b.slice(at, 1_000) for b in batches for at in range(0, b.num_rows, 1_000)):
-            rows = []
+            found, texts = [], []
             for doc, text, chosen in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 if chosen is None:
                     continue
                 data = text.as_py()
-                x = Lines(hasher, data, least_words)
-                at = {p: k for k, p in enumerate(places(data, x.number).tolist())}
+                own = data.split(b"\n")
+                at = dict(zip(places(data, np.arange(len(own))).tolist(), own))
                 for c in chosen:
-                    if (k := at.get(c["place"])) is not None:
-                        words = x.words[x.heads[k] : x.heads[k] + x.n[k]]
-                        rows.append((c["family"], doc, c["place"], c["line"], words.tobytes()))
+                    if c["place"] in at:
+                        found.append((c["family"], doc, c["place"], c["line"]))
+                        texts.append(at[c["place"]])
+            rows = []
+            for first, some in bunches(pa.array(texts, pa.binary())):
+                x = Lines(hasher, some, least_words)
+                for k, head, n in zip(x.text.tolist(), x.heads.tolist(), x.n.tolist()):
+                    rows.append((*found[first + k], x.words[head : head + n].tobytes()))
             columns = list(zip(*rows)) or [()] * 5
             types = [pa.int64()] * 4 + [pa.binary()]
             yield pa.RecordBatch.from_arrays(

@@ -10,9 +10,16 @@ import types
 
 import numpy as np
 
-# A word with the spaces and line breaks before it. The supported tokenizers never join
-# characters across the start of such a piece, so a text's ids are its pieces' ids.
-PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+# Letters that neither composition nor lower-casing joins to a character after them.
+LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ώЀ-ҁ"
+# Words, numbers and punctuation, each with a space before it. The supported tokenizers never
+# join characters across the start of such a piece, so a text's ids are its pieces' ids. An
+# apostrophe can belong to either side, and other characters can combine with the one before
+# them: with one of those next, a piece reaches to the next white space.
+PIECE = re.compile(
+    rf" ?(?:[{LETTERS}]++|[0-9]++|[!-&(-/:-@\[-`{{-~]++)(?![^ \n!-&(-~{LETTERS}])"
+    r"| ?[^ \n]+|[ \n]+(?![^ \n])|[ \n]"
+)
 # Other white space can merge with a neighbouring space; such texts are encoded whole.
 OTHER_SPACE = re.compile(r"[^\S \n]|[\x1c-\x1f\x85]")
 
@@ -36,12 +43,12 @@ class Encoder:
         if len(self.known) > self.cache_words:
             self.known.clear()
         known = self.known
-        new = list({p for ps in pieces for p in ps if p not in known})
+        new = list(set().union(*pieces).difference(known))
         for at in range(0, len(new), 10_000):
             part = new[at : at + 10_000]
             for p, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 known[p] = np.array(e.ids, "<u4").tobytes()
-        out = [b"".join([known[p] for p in ps]) for ps in pieces]
+        out = [b"".join(map(known.__getitem__, ps)) for ps in pieces]
         for p in new:
             if len(p) > 100:  # whole texts and the like won't come again
                 del known[p]

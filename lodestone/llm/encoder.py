@@ -21,7 +21,9 @@ PIECE = re.compile(
     r"| ?[^ \n]+|[ \n]+(?![^ \n])|[ \n]"
 )
 # Other white space can merge with a neighbouring space; such texts are encoded whole.
-OTHER_SPACE = re.compile(r"[^\S \n]|[\x1c-\x1f\x85]")
+OTHER_SPACE = re.compile(
+    r"[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+)
 
 
 class Encoder:

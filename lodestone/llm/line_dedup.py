@@ -4,7 +4,8 @@ A line is its set of words. Two lines are alike when their sets' Jaccard similar
 a threshold. Sorted by rarity over the whole collection, alike lines share two neighbouring
 words near their start, so lines meet by the first such pairs only; a pair is seldom shared
 by chance, where a single word of a long line often is. Length and position rule out more
-without losing lines that are alike; the rest are compared word by word.
+without losing lines that are alike; the rest are compared word by word. Equal sets meet by
+a hash of the set, so the shortest lines, which are alike only when equal, need no pairs.
 """
 
 from __future__ import annotations
@@ -46,13 +47,13 @@ def bunches(column: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
 
 
 class Lines:
-    """The distinct words of each line of some texts that has enough of them, line by line.
+    """The distinct words of each line of some texts that has any, line by line.
 
     Per line: ``text``, the index of its text, ``number`` in that text, ``n`` words, ``name`` (a
     hash of the set). Per word, in order of lines: ``words`` and ``of``, the index of its line.
     """
 
-    def __init__(self, hasher: WordHasher, texts: list[bytes], least_words: int):
+    def __init__(self, hasher: WordHasher, texts: list[bytes]):
         words, lines = hasher(b"\n".join(texts))
         # One sort by line, then by as much of the word's hash as fits beside it.
         bits = line_bits(lines)
@@ -60,14 +61,11 @@ class Lines:
         words, lines = words[order], lines[order]
         new_line = np.append(True, lines[1:] != lines[:-1])[: len(words)]
         fresh = new_line | np.append(True, words[1:] != words[:-1])[: len(words)]
-        words, lines, new_line = words[fresh], lines[fresh], new_line[fresh]
-        heads = np.flatnonzero(new_line)
-        n = np.diff(heads, append=len(words))
-        long = n >= least_words
-        own = np.repeat(long, n)
-        at, self.n, self.words = lines[heads[long]], n[long], words[own]
+        self.words, lines, new_line = words[fresh], lines[fresh], new_line[fresh]
+        self.heads = np.flatnonzero(new_line)
+        self.n = np.diff(self.heads, append=len(self.words))
         self.of = np.repeat(np.arange(len(self.n)), self.n)
-        self.heads = np.cumsum(self.n) - self.n
+        at = lines[self.heads]
         self.name = mixed(np.add.reduceat(mixed(self.words), self.heads)) if len(self.n) else self.words
         starts = np.cumsum([0] + [t.count(b"\n") + 1 for t in texts])
         self.text = np.searchsorted(starts, at, "right") - 1
@@ -84,7 +82,7 @@ def places(text: bytes, numbers: np.ndarray) -> np.ndarray:
     return (np.int64(zlib.crc32(text)) << np.int64(31)) | numbers.astype(np.int64)
 
 
-def survey(texts: DataFrame, least_words: int) -> DataFrame:
+def survey(texts: DataFrame) -> DataFrame:
     """(line, id, place) of every line, by name; and (place, counts): how many lines hold a word.
 
     Both come from one pass over the texts. Words are counted by the top ``RARITY_BITS`` of
@@ -97,7 +95,7 @@ def survey(texts: DataFrame, least_words: int) -> DataFrame:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for first, some in bunches(batch.column(1)):
-                x = Lines(hasher, some, least_words)
+                x = Lines(hasher, some)
                 np.add.at(counts, x.words >> np.uint64(64 - RARITY_BITS), 1)
                 sums = np.array([zlib.crc32(t) for t in some], np.int64)
                 yield pa.RecordBatch.from_arrays(
@@ -144,14 +142,17 @@ def least_overlap(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray
     return np.ceil(similarity / (1 + similarity) * (a.astype(np.int64) + b) - 1e-9).astype(np.int64)
 
 
-def candidate_links(texts: DataFrame, ranks: np.ndarray, similarity: float, least_words: int) -> DataFrame:
+def candidate_links(texts: DataFrame, ranks: np.ndarray, similarity: float) -> DataFrame:
     """Links (a, b) between names of lines; lines that are alike are connected by them.
 
     A word that only one of two lines has breaks at most two of its own neighbour pairs and
     one of the other's. Of a line's n - 1 pairs, a line that is alike therefore lacks at most
-    2 (1 - similarity) n, and has one among that many and one more.
+    2 (1 - similarity) n, and has one among that many and one more. Above a similarity of 2/3
+    every line that can be alike to another set has that many pairs.
     """
     parts = partitions(texts.sparkSession)
+    # Shorter lines are alike to equal sets only.
+    least_words = similarity / (1 - similarity) - 1e-9 if similarity < 1 else math.inf
     shared = texts.sparkSession.sparkContext.broadcast(ranks)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +162,7 @@ def candidate_links(texts: DataFrame, ranks: np.ndarray, similarity: float, leas
             for low in range(0, batch.num_rows, 1_000):
                 found = []
                 for _, some in bunches(batch.column(1).slice(low, 1_000)):
-                    x = Lines(hasher, some, least_words)
+                    x = Lines(hasher, some)
                     rank = ranks[x.words >> top].astype(np.uint64)
                     # By line, then rank, then as much of the word's hash as fits beside them.
                     bits = line_bits(x.of)
@@ -173,7 +174,7 @@ def candidate_links(texts: DataFrame, ranks: np.ndarray, similarity: float, leas
                     reach = np.minimum(x.n - 1, np.floor(2 * (1 - similarity) * x.n + 1e-9) + 1)
                     # A word that one line alone holds can't be shared.
                     often = rank[order] > 0
-                    chosen = (at < reach[x.of]) & often & np.append(often[1:], False)[: len(often)]
+                    chosen = (at < reach[x.of]) & (x.n >= least_words)[x.of] & often & np.append(often[1:], False)[: len(often)]
                     own = x.words[order]
                     out = np.empty(int(chosen.sum()), PREFIX)
                     of = x.of[chosen]
@@ -194,8 +195,9 @@ def candidate_links(texts: DataFrame, ranks: np.ndarray, similarity: float, leas
         pairs_of, n, at = np.ascontiguousarray(x["pair"]), x["n"].astype(np.int64), x["at"].astype(np.int64)
         for i, j in same_key_pairs(pairs_of):
             need = least_overlap(n[i], n[j], similarity)
-            # Too unlike in length; or too few pairs left from where they first meet.
-            alike = np.minimum(n[i], n[j]) >= need
+            # Too unlike in length (unequal sets of one size lack a word each); or too few
+            # pairs left from where they first meet.
+            alike = np.minimum(n[i], n[j]) - (n[i] == n[j]) >= need
             alike &= np.minimum(n[i] - at[i], n[j] - at[j]) >= 3 * need - n[i] - n[j]
             found += join_trees(roots, node[i[alike]], node[j[alike]])
         pairs = names[np.array(found, np.int64).reshape(-1, 2)].view(np.int64)
@@ -240,7 +242,6 @@ def alike_earlier(sets: list[frozenset], similarity: float) -> list[bool]:
 def drop_repeated_lines(
     docs: DataFrame,
     similarity: float = 0.8,
-    least_words: int = 5,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -251,14 +252,14 @@ def drop_repeated_lines(
 
     Lines are compared over all documents, in order of document id and place. A line goes
     when the word sets of it and of any earlier line have a Jaccard similarity of
-    ``similarity`` or more; earlier lines count whether they stay or not. Lines with fewer
-    than ``least_words`` distinct words stay.
+    ``similarity`` or more; earlier lines count whether they stay or not. Lines without words
+    stay.
 
     A null text stays null, with no lines; rows with a null id stay whole. Rows equal in id
     and text are one document; rows that share an id alone are ordered by a checksum.
     """
-    if least_words - 1 - 2 * (1 - similarity) * least_words < 1:
-        raise ValueError("lines this short need a higher similarity to be found by word pairs")
+    if not 2 / 3 < similarity <= 1:
+        raise ValueError("word pairs find all alike lines only at a similarity above 2/3, up to 1")
     parts = partitions(docs.sparkSession)
     texts = docs.select(
         F.col(id_col).cast("long").alias("id"),
@@ -269,11 +270,11 @@ def drop_repeated_lines(
 
     # Written, as it is read four times; the texts are hashed twice in all.
     path = new_work_dir(docs.sparkSession, "lines")
-    survey(usable, least_words).write.parquet(path)
+    survey(usable).write.parquet(path)
     surveyed = docs.sparkSession.read.parquet(path)
     lines = surveyed.where("line is not null").select("line", "id", "place")
     firsts = lines.groupBy("line").agg(F.min(F.struct("id", "place")).alias("first")).select("line", "first.*")
-    groups = connected_components(candidate_links(usable, rarity_ranks(surveyed), similarity, least_words))
+    groups = connected_components(candidate_links(usable, rarity_ranks(surveyed), similarity))
     wanted = (
         groups.join(firsts, groups["node"] == firsts["line"])
         .groupBy("id")
@@ -301,7 +302,7 @@ def drop_repeated_lines(
                         texts.append(at[c["place"]])
             rows = []
             for first, some in bunches(pa.array(texts, pa.binary())):
-                x = Lines(hasher, some, least_words)
+                x = Lines(hasher, some)
                 for k, head, n in zip(x.text.tolist(), x.heads.tolist(), x.n.tolist()):
                     rows.append((*found[first + k], x.words[head : head + n].tobytes()))
             columns = list(zip(*rows)) or [()] * 5

@@ -105,9 +105,9 @@ def test_repeated_lines_go(spark):
         for line in (rows[doc_id].text or "").split("\n"):
             words = set(folded(line).encode().split())
             alike = any(len(words & e) >= 0.8 * len(words | e) for e in earlier)
-            if len(words) < 5 or not alike:
+            if not words or not alike:
                 kept.append(line)
-            if len(words) >= 5:
+            if words:
                 earlier.append(words)
         want[doc_id] = "\n".join(kept) if rows[doc_id].text is not None else None
     found = drop_repeated_lines(docs)
@@ -119,6 +119,13 @@ def test_repeated_lines_go(spark):
         assert (r.id, r.lang, r["keys"]) == (rows[r.doc_id].id, rows[r.doc_id].lang, "k")
 
 
+def test_short_lines_go_too(spark):
+    texts = ["Les.\nall rights are reserved\n\none two", "les.\n\nnow all rights are reserved\ntwo one\none three",
+             "all rights\nmay all rights are reserved here\nnot all your rights reserved"]
+    found = drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {0: texts[0], 1: "\none three", 2: texts[2]}
+
+
 def test_repeated_strings_go(spark):
     docs = odd_documents(spark, seed=3)
     rows = {r.doc_id: (r.text or "").encode() for r in docs.collect()}

@@ -8,6 +8,7 @@ longest common subsequence with the item and by the item's answer.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestone.llm.exchange import mixed
-from lodestone.llm.words import WordHasher
+from lodestone.llm.words import SPACES, WordHasher
 
 TERM_BITS = 13
 PASSAGE_WORDS = 32
@@ -30,6 +31,23 @@ def terms(words: np.ndarray) -> np.ndarray:
     return (words >> np.uint64(64 - TERM_BITS)).astype(np.int64)
 
 
+def bare(text: str) -> bytes:
+    """``text`` without the punctuation around its words; words of nothing else stay."""
+    return " ".join(re.sub(r"^\W+|\W+$", "", w) or w for w in text.split()).encode("utf-8")
+
+
+def last_sentence(text: str) -> str:
+    """The last sentence of three words or more; without one, the last sentence."""
+    sentences = re.split(r"(?<=[.!?])\s+", text.strip())
+    return next((s for s in reversed(sentences) if len(s.split()) >= 3), sentences[-1])
+
+
+def word_starts(text: bytes) -> np.ndarray:
+    """Where each word of a text starts, and the text's end."""
+    space = SPACES[np.frombuffer(text, np.uint8)]
+    return np.append(np.flatnonzero(~space & np.append(True, space[:-1])), len(text))
+
+
 def latent_terms(texts: DataFrame, rank: int = 96, spare: int = 16) -> np.ndarray:
     """A latent vector for every term, weighted, from all passages of the collection.
 
@@ -86,7 +104,7 @@ def latent_terms(texts: DataFrame, rank: int = 96, spare: int = 16) -> np.ndarra
 
 @dataclass
 class Item:
-    """A benchmark item: its words as bit masks for the subsequence test, and its answer."""
+    """A benchmark item: its words as bit masks for the subsequence test, and its bare answer."""
 
     key: int
     words: np.ndarray
@@ -136,7 +154,8 @@ def _search(texts: DataFrame, items: list[Item], latent: np.ndarray, cosine: flo
         for batch in batches:
             best: dict[tuple, tuple] = {}
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words = hasher(text.as_py())[0]
+                data, starts = text.as_py(), None
+                words = hasher(data)[0]
                 for low in range(0, len(words), STRETCH_WORDS):  # bounds what a long text takes
                     stretch = words[low : low + STRETCH_WORDS + longest]
                     single = np.zeros((len(stretch) + 2 * longest, latent.shape[1]), np.float32)
@@ -155,13 +174,17 @@ def _search(texts: DataFrame, items: list[Item], latent: np.ndarray, cosine: flo
                             at, k = divmod(found, near.shape[1])
                             item = sizes[size][k]
                             a = at * step
-                            region = stretch[max(0, a - step) : a + size + step]
+                            begin, end = max(0, a - step), min(a + size + step, len(stretch))
+                            region = stretch[begin:end]
                             if item.holds[terms(region)].sum() < paraphrase * len(item.words):
                                 continue
                             part = item.common(region.tolist())
                             if part < paraphrase:
                                 continue
-                            answer = item.answered(region)
+                            if starts is None:
+                                starts = word_starts(data)
+                            own = data[starts[low + begin] : starts[low + end]].decode("utf-8", "replace")
+                            answer = item.answered(hasher(bare(own))[0])
                             if part >= common or answer:
                                 row = (part, float(near[at, k] / reach[at]), answer, low + a)
                                 key = (doc, item.key)
@@ -193,8 +216,9 @@ def benchmark_passages(
 
     An item is found where a window of the text has a latent cosine of ``cosine`` or more
     with it and either ``common`` of its words, in order, or ``paraphrase`` of them together
-    with its answer, word for word. The answer is ``answer_col`` or else the item's last
-    sentence. Every window of every text is compared with every item, ``items_at_once`` in one
+    with its answer, word for word but for punctuation around words. The answer is
+    ``answer_col``, however short, or else the item's last sentence of three words or more.
+    Every window of every text is compared with every item, ``items_at_once`` in one
     pass over the texts. first_word is where the best window starts.
 
     Null and empty texts and items match nothing; items under five words need all of them.
@@ -203,7 +227,7 @@ def benchmark_passages(
     texts = docs.select(
         F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text")
     )
-    answer = F.col(answer_col) if answer_col else F.regexp_extract(F.rtrim(F.col(item_text_col)), r"(?s)([^.!?]+[.!?]*)$", 1)
+    answer = F.col(answer_col).cast("string") if answer_col else F.lit(None).cast("string")
     chosen = items.where(F.col(item_text_col).isNotNull()).select(
         F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text"), answer.alias("answer")
     )
@@ -213,8 +237,8 @@ def benchmark_passages(
         if len(words):
             if len(blocks[-1]) == items_at_once:
                 blocks.append([])
-            last = hasher((row["answer"] or "").encode("utf-8"))[0]
-            blocks[-1].append(Item(row["item"], words, last if len(last) >= 3 else last[:0]))
+            own = (row["answer"] or "") if answer_col else last_sentence(row["text"])
+            blocks[-1].append(Item(row["item"], words, hasher(bare(own))[0]))
     if not blocks[0]:
         blocks = []
     latent = latent_terms(texts) if blocks else None

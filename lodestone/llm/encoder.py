@@ -33,14 +33,18 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        # Pieces would cut added tokens apart, so texts that hold one are encoded whole.
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.cache_words = cache_words
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes; null and empty texts have none."""
         pieces = [
-            [] if not t else [t] if OTHER_SPACE.search(t) else PIECE.findall(t) for t in texts
+            [] if not t
+            else [t] if OTHER_SPACE.search(t) or any(a in t for a in self.added)
+            else PIECE.findall(t)
+            for t in texts
         ]
         if len(self.known) > self.cache_words:
             self.known.clear()

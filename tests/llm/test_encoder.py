@@ -5,6 +5,8 @@ import random
 import numpy as np
 import pytest
 
+from tokenizers import Tokenizer
+
 from lodestone.llm.encoder import Encoder, load_definition, tokenizer_path
 
 # Characters that meet in unusual ways: apostrophes, combining marks, letters that change
@@ -17,7 +19,13 @@ def test_pieces_give_the_ids_of_the_whole_text(name):
     pick = random.Random(7)
     texts = ["".join(pick.choices(PARTS, k=pick.randint(1, 14))) for _ in range(20_000)]
     encoder = Encoder(load_definition(tokenizer_path(name)), cache_words=5_000)
-    whole = encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    whole = Tokenizer.from_file(tokenizer_path(name)).encode_batch_fast(texts, add_special_tokens=False)
     found = [ids for at in range(0, len(texts), 1_000) for ids in encoder.encode(texts[at : at + 1_000])]
     assert found == [np.array(x.ids, "<u4").tobytes() for x in whole]
     assert encoder.encode([None, ""]) == [b"", b""]
+
+
+@pytest.mark.parametrize("name, marker", [("word_bpe_49k.json", 49407), ("byte_bpe_50k.json", 50256)])
+def test_added_tokens_keep_their_id(name, marker):
+    ids = np.frombuffer(Encoder(load_definition(tokenizer_path(name))).encode(["see <|endoftext|> here"])[0], "<u4")
+    assert marker in ids

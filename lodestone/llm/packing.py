@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,55 +15,67 @@ from pyspark.sql import functions as F
 from lodestone.llm.encoder import load_definition, worker_encoder
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
+NAME_BITS = 36
 
 
 class OpenSequences:
-    """Sequences with room left: tokens, documents and attention cost (sum of squares)."""
+    """Sequences with room left for tokens, documents and attention cost (sum of squares).
+
+    They are kept by token room, then document room, then attention cost used, so the best
+    fit is found without looking at each; all stay open until one of their rooms is used up.
+    """
 
     def __init__(self, capacity: tuple[int, int, int], weights: tuple[float, float, float]):
-        self.capacity = np.array(capacity, float)
-        self.weights = np.array(weights) / self.capacity**2
-        self.room = np.empty((0, 3))
-        self.names = np.empty(0, np.int64)
+        self.capacity = capacity
+        self.weights = [w / c**2 for w, c in zip(weights, capacity)]
+        self.rooms: list[int] = []  # token rooms that occur, ascending
+        self.held: dict[int, dict[int, list[int]]] = {}  # cost used and name, in one number
         self.opened = 0
 
     def place(self, length: int) -> tuple[int, int]:
         """Put a piece where the weighted norm of the room left is smallest; (sequence, offset)."""
-        need = np.array([length, 1, length * length], float)
-        left = self.room - need
-        fits = np.flatnonzero((left >= 0).all(axis=1))
-        if len(fits):
-            at = fits[np.argmin((left[fits] ** 2) @ self.weights)]
+        tokens, documents, cost = self.capacity
+        by_tokens, by_documents, by_cost = self.weights
+        most = cost - length * length  # what a sequence may have used
+        best, least = None, math.inf
+        for k in range(bisect_left(self.rooms, length), len(self.rooms)):
+            room = self.rooms[k]
+            norm = by_tokens * (room - length) ** 2
+            if norm >= least:
+                break
+            for left, own in self.held[room].items():
+                at = bisect_left(own, (most + 1) << NAME_BITS) - 1
+                if at >= 0:
+                    whole = norm + by_documents * (left - 1) ** 2 + by_cost * (most - (own[at] >> NAME_BITS)) ** 2
+                    if whole < least:
+                        best, least = (room, left, at), whole
+        if best:
+            room, left, at = best
+            used, name = divmod(self.held[room][left].pop(at), 1 << NAME_BITS)
+            if not self.held[room][left]:
+                del self.held[room][left]
+            if not self.held[room]:
+                del self.held[room]
+                self.rooms.pop(bisect_left(self.rooms, room))
         else:
-            at = len(self.room)
-            self.room = np.vstack([self.room, self.capacity])
-            self.names = np.append(self.names, self.opened)
+            room, left, used, name = tokens, documents, 0, self.opened
             self.opened += 1
-        offset = int(self.capacity[0] - self.room[at, 0])
-        self.room[at] -= need
-        return int(self.names[at]), offset
+        self._keep(room - length, left - 1, used + length * length, name)
+        return name, tokens - room
 
-    def close(self, least: int) -> None:
-        """Forget sequences that can't take a piece of ``least`` tokens."""
-        stay = (self.room >= [least, 1, least * least]).all(axis=1)
-        self.room, self.names = self.room[stay], self.names[stay]
+    def _keep(self, room: int, left: int, used: int, name: int) -> None:
+        if room and left and used < self.capacity[2]:
+            if room not in self.held:
+                self.held[room] = {}
+                insort(self.rooms, room)
+            insort(self.held[room].setdefault(left, []), used << NAME_BITS | name)
 
 
-def pack_lengths(
-    lengths: np.ndarray, sequences: OpenSequences, keep_open: int = 2048
-) -> tuple[np.ndarray, np.ndarray]:
+def pack_lengths(lengths: np.ndarray, sequences: OpenSequences) -> tuple[np.ndarray, np.ndarray]:
     """Place pieces, longest first, into new and open sequences; (sequence, offset) of each."""
-    order = np.argsort(-lengths, kind="stable")
     placed = np.empty((len(lengths), 2), np.int64)
-    least = int(lengths.min()) if len(lengths) else 1
-    for k, at in enumerate(order):
+    for at in np.argsort(-lengths, kind="stable"):
         placed[at] = sequences.place(int(lengths[at]))
-        if k % 256 == 255:
-            sequences.close(least)
-    sequences.close(1)
-    if len(sequences.room) > keep_open:  # the emptiest can still take most
-        stay = np.argsort(-sequences.room[:, 0], kind="stable")[:keep_open]
-        sequences.room, sequences.names = sequences.room[stay], sequences.names[stay]
     return placed[:, 0], placed[:, 1]
 
 
@@ -98,7 +112,7 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(definition)
         sequences = OpenSequences(capacity, weights)
-        first = TaskContext.get().partitionId() << 36
+        first = TaskContext.get().partitionId() << NAME_BITS
         pieces: list[tuple] = []
 
         def placed() -> pa.RecordBatch:

@@ -113,7 +113,7 @@ def survey(texts: DataFrame) -> DataFrame:
 def rarity_ranks(surveyed: DataFrame) -> np.ndarray:
     """Places of words, by the top bits of their hash, in the order from rare to frequent.
 
-    Words that only one line holds get 0. Words that share an entry only make the order less
+    Words that only one line holds get 0, all others 1 or more. Words that share an entry only make the order less
     sharp; any fixed order gives the same result.
     """
 
@@ -132,7 +132,7 @@ def rarity_ranks(surveyed: DataFrame) -> np.ndarray:
     rows = counted.repartition("place").mapInArrow(add, "place long, counts binary").collect()
     counts = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(r["counts"], np.int64) for r in sorted(rows))])
     ranks = np.empty(len(counts), np.uint32)
-    ranks[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    ranks[np.argsort(counts, kind="stable")] = np.arange(1, len(counts) + 1)
     ranks[counts <= 1] = 0
     return ranks
 
@@ -165,10 +165,11 @@ def candidate_links(texts: DataFrame, ranks: np.ndarray, similarity: float) -> D
                     x = Lines(hasher, some)
                     rank = ranks[x.words >> top].astype(np.uint64)
                     # By line, then rank, then as much of the word's hash as fits beside them.
+                    # Ranks take one bit more than RARITY_BITS, as they start at 1.
                     bits = line_bits(x.of)
                     order = np.argsort(
                         (x.of.astype(np.uint64) << (np.uint64(64) - bits))
-                        | (rank << (top - bits)) | ((x.words << rest) >> (rest + bits))
+                        | (rank << (top - np.uint64(1) - bits)) | ((x.words << rest) >> (rest + np.uint64(1) + bits))
                     )
                     at = np.arange(len(order)) - x.heads[x.of]
                     reach = np.minimum(x.n - 1, np.floor(2 * (1 - similarity) * x.n + 1e-9) + 1)

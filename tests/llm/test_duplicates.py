@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+import zlib
 
 import numpy as np
 import pytest
 
 from lodestone.llm.components import connected_components
 from lodestone.llm.exact_dedup import exact_duplicates
-from lodestone.llm.line_dedup import drop_repeated_lines
+from lodestone.llm.line_dedup import drop_repeated_lines, rarity_ranks
 from lodestone.llm.simhash import bit_counts, fingerprint, grid_masks, near_duplicates, near_prints
 from lodestone.llm.substrings import remove_repeated
 from lodestone.llm.suffixes import BlindTrie, sort_windows
@@ -119,6 +120,14 @@ def test_repeated_lines_go(spark):
         assert (r.id, r.lang, r["keys"]) == (rows[r.doc_id].id, rows[r.doc_id].lang, "k")
 
 
+def test_only_words_of_one_line_have_no_rank(spark):
+    packed = [(k, zlib.compress(np.array(c, np.int64).tobytes())) for k, c in enumerate([[5, 2], [3, 9]])]
+    assert rarity_ranks(spark.createDataFrame(packed, "place long, counts binary")).tolist() == [3, 1, 2, 4]
+    packed[0] = (0, zlib.compress(np.array([1, 0], np.int64).tobytes()))
+    ranks = rarity_ranks(spark.createDataFrame(packed, "place long, counts binary")).tolist()
+    assert ranks[:2] == [0, 0] and 0 < ranks[2] < ranks[3]
+
+
 def test_short_lines_go_too(spark):
     texts = ["Les.\nall rights are reserved\n\none two", "les.\n\nnow all rights are reserved\ntwo one\none three",
              "all rights\nmay all rights are reserved here\nnot all your rights reserved"]

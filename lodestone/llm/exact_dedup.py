@@ -20,9 +20,9 @@ def folded(text: Column) -> Column:
 
 
 def exact_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", prefix_chars: int = 256
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", prefix_chars: int = 256, carry: tuple[str, ...] = ()
 ) -> DataFrame:
-    """One row per row of ``docs``: (id, keep_id, group_size, kept).
+    """One row per row of ``docs``: (id, keep_id, group_size, kept), and its columns ``carry``.
 
     Texts are equal when identical after lower-casing A-Z; the row with the largest id
     stays. Three steps narrow the search: texts that share their length with no other text
@@ -53,11 +53,13 @@ def exact_duplicates(
         F.col(text_col).alias("_text"),
         F.octet_length(text).alias("_bytes"),
         F.xxhash64(folded(F.substring(text, 1, prefix_chars))).alias("_prefix"),
+        F.struct(F.lit(0).alias("_"), *carry).alias("_rest"),
     ).join(shared, ["_bytes", "_prefix"], "left")
     hashed = keyed.select(
         "_id",
         "_bytes",
         "_prefix",
+        "_rest",
         F.when(F.col("_shared"), F.sha2(folded(F.col("_text")).cast("binary"), 256)).alias("_full"),
     )
     # The full hash is needed by the grouping and by the rows that look their group up.
@@ -75,4 +77,5 @@ def exact_duplicates(
         F.when(F.col("_size").isNull(), F.col("_id")).otherwise(F.col("_keep")).alias("keep_id"),
         F.coalesce("_size", F.lit(1)).cast("long").alias("group_size"),
         (F.col("_size").isNull() | same).alias("kept"),
+        *[F.col("_rest")[c].alias(c) for c in carry],
     )

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import re
 import zlib
+from hashlib import sha256
 
 import numpy as np
 import pytest
 
 from lodestone.llm.components import connected_components
 from lodestone.llm.exact_dedup import exact_duplicates
+from lodestone.llm.jobs import exact_duplicate_documents
 from lodestone.llm.line_dedup import drop_repeated_lines, rarity_ranks
 from lodestone.llm.simhash import bit_counts, fingerprint, grid_masks, near_duplicates, near_prints
 from lodestone.llm.substrings import remove_repeated
@@ -30,6 +32,14 @@ def test_exact_duplicates_keep_the_largest_id(spark):
         assert (r.keep_id, r.group_size, r.kept) == (max(own), len(own), r.doc_id == max(own))
 
 
+def test_digests_stay_with_their_rows(spark, tmp_path):
+    rows = [(1, "One"), (1, "two"), (1, "one"), (None, "three"), (None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = exact_duplicate_documents(spark, str(tmp_path)).collect()
+    want = [(i, sha256(folded(t).encode()).hexdigest()) for i, t in rows]
+    assert sorted((str(r.doc_id), r.text_sha256) for r in found) == sorted((str(i), d) for i, d in want)
+
+
 def test_fingerprint_matches_its_definition():
     from xxhash import xxh64_intdigest
 

@@ -9,6 +9,9 @@ dealt out by Spark.
   simhash         near copies by SimHash fingerprints
   line_dedup      lines whose word sets nearly equal those of an earlier line
   substrings      byte strings that an earlier document holds, by suffix sorting
+  passages        passages of many words that occur more than once, by recompression
+  periodic_runs   stretches of words that repeat what stood just before
+  conversations   the trie of conversations that begin alike
   language        language of a text by rank-order n-gram profiles
   quality         expected grade of a text by ordinal regression
   decontaminate   passages of a benchmark, by latent semantic search

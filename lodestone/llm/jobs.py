@@ -17,6 +17,7 @@ from lodestone.llm.language import detect_language, learn_profiles
 from lodestone.llm.licenses import license_notices
 from lodestone.llm.line_dedup import drop_repeated_lines
 from lodestone.llm.packing import pack_documents
+from lodestone.llm.passages import remove_repeated_passages
 from lodestone.llm.quality import grade_documents, learn_grades
 from lodestone.llm.simhash import near_duplicates
 from lodestone.llm.substrings import remove_repeated
@@ -93,6 +94,12 @@ def repeated_text_removed(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What every document loses to passages of 35 words that occur more than once."""
+    found = remove_repeated_passages(table(spark, root, "documents"), window=35)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def repeated_lines_removed(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the lines that nearly repeat an earlier line."""
     return drop_repeated_lines(table(spark, root, "documents")).select("doc_id", "text", "n_lines", "n_removed")

@@ -14,14 +14,24 @@ BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
 
+def window_hashes(values: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the ``length`` values from each start on."""
+    powers, inverses = (np.full(len(values), base, np.uint64) for base in (BASE, INVERSE))
+    powers[:1] = inverses[:1] = 1
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(mixed(values) * np.cumprod(powers, dtype=np.uint64), out=sums[1:])
+    return mixed((sums[starts + length] - sums[starts]) * np.cumprod(inverses, dtype=np.uint64)[starts])
+
+
 class WordHasher:
-    """Hashes the words of a text: runs of characters other than ASCII white space, A-Z lowered.
+    """Hashes the words of a text: runs of characters other than ASCII white space.
 
-    A word's hash is a polynomial of its bytes, taken from running sums over the text, so all
+    A-Z count as lower case unless ``fold`` is false. A word's hash is a polynomial of its bytes, taken from running sums over the text, so all
     words of a text cost a few array operations.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, fold: bool = True) -> None:
+        self.fold = fold
         self.powers = self.inverses = np.ones(1, np.uint64)
 
     def _reach(self, n: int) -> None:
@@ -32,9 +42,9 @@ class WordHasher:
                 steps[0] = 1
                 setattr(self, name, np.cumprod(steps, dtype=np.uint64))
 
-    def __call__(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """(hash of each word, number of the line that holds it)."""
-        data = np.frombuffer(text.translate(LOWER), np.uint8)
+    def starts(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """(hash of each word, position of its first byte)."""
+        data = np.frombuffer(text.translate(LOWER) if self.fold else text, np.uint8)
         if not len(data):
             return np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self._reach(len(data))
@@ -43,4 +53,9 @@ class WordHasher:
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * self.powers[: len(data)], out=sums[1:])
         hashes = mixed((sums[ends] - sums[starts]) * self.inverses[starts])
-        return hashes, np.searchsorted(np.flatnonzero(data == 10), starts)
+        return hashes, starts
+
+    def __call__(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """(hash of each word, number of the line that holds it)."""
+        hashes, starts = self.starts(text)
+        return hashes, np.searchsorted(np.flatnonzero(np.frombuffer(text, np.uint8) == 10), starts)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from lodestone import preset
 
@@ -48,3 +52,26 @@ def split_event(c: Column, pattern: str = preset.EVENT_PATTERN) -> dict[str, Col
 def trimmed_length(c: Column) -> Column:
     """Characters (code points) after removing trailing spaces."""
     return F.length(F.rtrim(c))
+
+
+def _bare(name: str | None) -> str | None:
+    if name is None:
+        return None
+    plain = "".join(c for c in unicodedata.normalize("NFD", name) if not unicodedata.category(c).startswith("M"))
+    bare = "".join(c for c in plain.upper() if unicodedata.category(c).startswith("L") or unicodedata.category(c) == "Nd")
+    # Names without letters or digits stay apart; the space keeps them from any bare name.
+    return bare or f" {name}"
+
+
+@F.pandas_udf(StringType())
+def holder_key(name: pd.Series) -> pd.Series:
+    """Equal for spellings that differ in case, accents, white space and punctuation only.
+
+    Apply it to distinct names: Spark has no expression for canonical decomposition.
+    """
+    return name.map(_bare)
+
+
+def same_holder(a: Column, b: Column) -> Column:
+    """Whether two names are spellings of one holder."""
+    return holder_key(a) == holder_key(b)

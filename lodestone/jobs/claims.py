@@ -184,3 +184,14 @@ def event_code_summary(spark: SparkSession, root: str) -> DataFrame:
 def substance_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Claims per region and substance."""
     return rp.substance_by_region(en.build_entities_with_regions(_clean(spark, root)))
+
+
+def unify_holder_names(spark: SparkSession, root: str) -> DataFrame:
+    """Every spelling of a holder's name with the holder's usual spelling."""
+    return rp.unify_holder_names(build_entities(spark, root))
+
+
+def dashboard_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Claims, area and holders per region, phase, substance and use, with all subtotals."""
+    clean = cl.clean_claims(_raw(spark, root)).checkpoint()  # read by both tables
+    return rp.dashboard_totals(en.build_entities(clean), en.project_detail(clean))

@@ -88,15 +88,15 @@ def stream_archive_decode(spark: SparkSession, root: str) -> DataFrame:
     """Records of archives decoded as they land, each path once; errors to a side folder."""
     work = new_work_dir(spark, "stream-archives")
     files = ar.normalize_files(read_table(spark, root, "region_archives"))
-    schema = ar.decode_schema(ar.read_dbf_headers(files))
+    layouts = ar.table_layouts(ar.inspect_archives(files))
     landed = ar.normalize_files(read_stream_table(spark, root, "region_archives"))
     once = landed.dropDuplicates(["path"])
     rows, errors = f"{work}/rows", f"{work}/errors"
     writer = once.writeStream.outputMode("append").foreachBatch(
-        sq.decode_batch_writer(rows, errors, schema, preset.DBF_CHARSET)
+        sq.decode_batch_writer(rows, errors, layouts, preset.DBF_CHARSET)
     )
     chg.run_until_done(writer, f"{work}/checkpoint")
-    out_schema = _with_batch(ar.tag_region(spark.createDataFrame([], schema)).schema)
+    out_schema = _with_batch(ar.tag_region(ar.scan_dbf(files, layouts)).schema)
     return chg.read_changes(spark, rows, out_schema).drop("batch_id")
 
 

@@ -51,11 +51,11 @@ def build_entities(
     order: Sequence[str] = ("uf", preset.ROW_ORDER),
 ) -> DataFrame:
     """The entity table processos: one row per (numero, ano) with holder, total area,
-    substance, use and last event."""
+    substance, use and last event. Other columns of ``key``, such as a time, come first."""
     agg = clean.groupBy(*key).agg(
         *[_first_non_null(c, order) for c in preset.ENTITY_FIRST_COLUMNS], _area_sum()
     )
-    return agg.select(*preset.ENTITY_COLUMNS)
+    return agg.select(*[c for c in key if c not in preset.ENTITY_COLUMNS], *preset.ENTITY_COLUMNS)
 
 
 def build_entities_with_regions(clean: DataFrame) -> DataFrame:

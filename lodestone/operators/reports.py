@@ -7,10 +7,13 @@ finer grouping runs first so the coarser one only sees pre-aggregated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import product
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestone import preset
+from lodestone.functions.text import holder_key
 from lodestone.operators import clean as cl
 
 
@@ -171,3 +174,59 @@ def substance_by_region(entities_with_regions: DataFrame) -> DataFrame:
         .groupBy("estado", "subs")
         .agg(F.count(F.lit(1)).alias("claims"))
     )
+
+
+def unify_holder_names(processos: DataFrame) -> DataFrame:
+    """Per spelling of a holder's name: its claims, the holder's usual spelling and its claims.
+
+    Spellings that differ in case, accents, white space or punctuation name one holder
+    (``functions.text.holder_key``); the one with the most claims stands for all, ties going to
+    the smallest. Claims are counted first, so names are compared once each.
+    """
+    names = processos.groupBy("nome").agg(F.count(F.lit(1)).alias("claims")).withColumn("key", holder_key("nome"))
+    same = Window.partitionBy("key")
+    return names.select(
+        "nome",
+        "claims",
+        F.first("nome").over(same.orderBy(F.desc("claims"), "nome")).alias("holder"),
+        F.sum("claims").over(same).alias("holder_claims"),
+    )
+
+
+def dashboard_totals(processos: DataFrame, fases: DataFrame) -> DataFrame:
+    """Claims, area and holders for every combination of region, phase, substance and use.
+
+    ``level`` names the dimensions a row is about, joined by ','; the others are null, and ''
+    is the grand total. A claim counts once per row, however many phases or regions it has, so
+    rows of a level can add up to more than the grand total.
+
+    A claim's regions and phases are listed first. It then gives one row for each distinct value
+    a level asks for, and totals are formed per holder before they are formed per row.
+    """
+    key = list(preset.CLAIM_KEY)
+    places = fases.groupBy(*key).agg(F.collect_set(F.struct("estado", "fase")).alias("places"))
+    claims = processos.join(places, key)
+    nothing = F.lit(None).cast("string")
+    rows = []
+    for estado, fase, subs, uso in product((False, True), repeat=4):
+        shown = {"estado": estado, "fase": fase, "subs": subs, "uso": uso}
+        place = F.array_distinct(F.transform("places", lambda p: F.struct(
+            (p.estado if estado else nothing).alias("estado"), (p.fase if fase else nothing).alias("fase"))))
+        own = F.transform(place, lambda p: F.struct(
+            F.lit(",".join(n for n, on in shown.items() if on)).alias("level"),
+            p.estado.alias("estado"),
+            p.fase.alias("fase"),
+            (F.col("subs") if subs else nothing).alias("subs"),
+            (F.col("uso") if uso else nothing).alias("uso"),
+        ))
+        rows.append(own)
+    group = ["level", "estado", "fase", "subs", "uso"]
+    by_holder = (
+        claims.select("nome", "area_ha", F.explode(F.concat(*rows)).alias("row"))
+        .select("nome", "area_ha", "row.*")
+        .groupBy(*group, "nome")
+        .agg(F.count(F.lit(1)).alias("claims"), F.sum("area_ha").alias("area_ha"))
+    )
+    return by_holder.groupBy(*group).agg(
+        F.sum("claims").alias("claims"), F.sum("area_ha").alias("area_ha"), F.count("nome").alias("holders")
+    )

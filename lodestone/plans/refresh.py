@@ -1,10 +1,10 @@
-"""Composed runs: ingesting stale regions, cleaning them, and publishing the tables.
+"""Composed runs: downloading and ingesting stale regions, cleaning them, and publishing.
 
-Only small, bounded facts reach the driver: the list of stale regions (at most one row per
-listed region) and one status row per region. Decoding, cleaning, aggregation and writing
-run on executors. Each run writes into folders of a ``Store``; every write replaces whole
-region partitions or adds a new version, so a task or job retried after a lost executor
-rewrites the same files, and a run that stops part way is redone by the next run.
+Only small, bounded facts reach the driver: the stale regions (at most one row per listed
+region) and one status per region. Decoding, cleaning, aggregation and writing run on
+executors. Each run writes into folders of a ``Store``; every write replaces whole region
+partitions or adds a new version, so a task or job retried after a lost executor rewrites
+the same files, and a run that stops part way is redone by the next run.
 """
 
 from __future__ import annotations
@@ -28,12 +28,13 @@ from lodestone.plans import publish as pb
 from lodestone.plans.store import Store, partition_values, read_loads, record_loads
 from lodestone.sources import archives as ar
 from lodestone.sources import datasets as ds
-from lodestone.sources.fetch import fetch_urls
+from lodestone.sources.fetch import Fetch
 
 STATUS_SCHEMA = (
     "uf string, published_at timestamp_ntz, path string, live_records bigint, error string"
 )
 NO_ARCHIVE = "no_archive"
+DOWNLOAD_FAILED = "download_failed"
 
 
 class ConstraintViolation(RuntimeError):
@@ -44,6 +45,13 @@ class ListingRejected(RuntimeError):
     """Raised in strict listing mode when the listing in use has rejected entries."""
 
 
+def stale_partitions(pages: DataFrame, log: DataFrame) -> DataFrame:
+    """(url, uf, published_at, loaded_ts) of all regions that the newest listings show as stale."""
+    bodies, checked = ls.parse_pages(pages)
+    manifest = ls.listing_manifest(pages, bodies, ls.latest_entry_per_key(checked))
+    return st.find_stale_partitions(manifest, log)
+
+
 def stale_regions(
     pages: DataFrame, log: DataFrame, url: str, strict_listing: bool = False
 ) -> list[tuple[str, dt.datetime]]:
@@ -65,29 +73,28 @@ def stale_regions(
     return sorted((r["uf"], r["published_at"]) for r in stale.select("uf", "published_at").collect())
 
 
-def fetch_stale_archives(
-    spark: SparkSession,
-    stale: Sequence[tuple[str, dt.datetime]],
-    url: str,
-    landing: str,
-    concurrency: int = 27,
-) -> tuple[DataFrame, list[dict]]:
-    """Download each stale region's archive (``<url><REGION>.zip``) into ``landing``.
+def fetched_pages(spark: SparkSession, fetch: Fetch, urls: DataFrame, landing: str) -> tuple[DataFrame, DataFrame]:
+    """(statuses, pages): listing pages of ``urls`` (a column url), landed and read back."""
+    statuses = fetch(urls.select(F.lit("listing").alias("key"), "url"), landing)
+    paths = [r.path for r in statuses.where("path is not null").select("path").collect()]
+    # The landed path holds a digest of the address, whatever form the file system gives it.
+    landed = ar.contents(ar.landed_files(spark, *paths) if paths else statuses, paths)
+    folder = F.regexp_extract("path", "([0-9a-f]{16})/[^/]*$", 1)
+    pages = landed.withColumn("folder", folder).join(
+        urls.select("url", F.substring(F.sha2("url", 256), 1, 16).alias("folder")), "folder"
+    )
+    return statuses, pages.select(
+        F.xxhash64("url").alias("page_id"),
+        "url",
+        F.current_timestamp().alias("fetched_at"),
+        F.lit(200).alias("status"),
+        F.col("content").cast("string").alias("html"),
+    )
 
-    Returns the landed files as a DataFrame ready for ``ingest`` (path, modification_time,
-    length, content; read with the binaryFile source) and one status dict per region.
-    A failed download leaves the region out of the files, so it stays stale.
-    """
-    base = url if url.endswith("/") else url + "/"
-    run = f"{landing.rstrip('/')}/{dt.datetime.now(dt.timezone.utc):%Y-%m-%d}/{uuid.uuid4().hex[:8]}"
-    urls = spark.createDataFrame([(uf, f"{base}{uf}.zip") for uf, _ in stale], "key string, url string")
-    statuses = [r.asDict() for r in fetch_urls(urls, run, concurrency).collect()]
-    landed = [s["path"] for s in statuses if s["path"]]
-    if not landed:
-        empty = "path string, modification_time timestamp, length bigint, content binary"
-        return spark.createDataFrame([], empty), statuses
-    files = ar.normalize_files(spark.read.format("binaryFile").load(landed))
-    return files, statuses
+
+def archive_requests(stale: DataFrame) -> DataFrame:
+    """(key, url) of the archive of every stale region: ``<directory><REGION>.zip``."""
+    return stale.select(F.col("uf").alias("key"), F.concat("url", "uf", F.lit(".zip")).alias("url"))
 
 
 def newest_archives(files: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -137,52 +144,45 @@ def ingest(
     raw_like: StructType | None = None,
     charset: str = preset.DBF_CHARSET,
     record: bool = True,
+    missing: str = NO_ARCHIVE,
 ) -> list[dict]:
     """Decode each stale region's newest archive and replace that region's raw rows.
 
-    A region whose archive decodes replaces its partition (emptied when the table has no
-    records); a region with an error keeps its old rows and stays stale. With ``record``,
-    successes are appended to the load log only after all their rows are written.
-    Returns one status dict per stale region.
+    ``files`` has path and modification_time, and content unless the paths can be opened
+    (``archives.landed_files``); only the chosen archives are read. A region whose archive
+    decodes replaces its partition (emptied when the table has no records); a region with an
+    error keeps its old rows and stays stale. ``missing`` is the error of a region without a
+    file. With ``record``, successes are appended to the load log only after all their rows
+    are written. Returns one status dict per stale region.
     """
     files = ar.normalize_files(files)
     regions = [uf for uf, _ in stale]
-    published = dict(stale)
     chosen = [r["path"] for r in newest_archives(files, regions).collect()]
-    # A literal path list (one per stale region) reaches the scan, so only those
-    # archives' content is read.
-    picked = files.where(F.col("path").isin(chosen)) if chosen else files.limit(0)
     # Members are read to their end here, so that a damaged one fails its own region only.
-    collected = ar.inspect_archives(picked, count_records=True).collect()
-    insp = {r["name"]: r for r in collected}
+    inspected = {r["name"]: r for r in ar.inspect_archives(ar.contents(files, chosen)).collect()}
     statuses = []
-    for uf in regions:
-        r = insp.get(uf)
-        if r is None:
-            statuses.append(dict(uf=uf, published_at=published[uf], path=None,
-                                 live_records=None, error=NO_ARCHIVE))
-            continue
-        error = r["error"] or r["table_error"]
-        statuses.append(dict(uf=uf, published_at=published[uf], path=r["path"],
-                             live_records=None, error=error))
-    good = [s for s in statuses if s["error"] is None]
-    if good:
-        good_files = files.where(F.col("path").isin([s["path"] for s in good]))
-        schema = ar.schema_from_descriptors(
-            ar.descriptors_of([insp[s["uf"]] for s in good])
-        )
-        rows = declared(ar.tag_region(ar.scan_dbf(good_files, schema, charset)))
+    for uf, published_at in stale:
+        found = inspected.get(uf)
+        error = missing if found is None else found["error"] or found["table_error"]
+        statuses.append(dict(uf=uf, published_at=published_at, path=found and found["path"],
+                             live_records=None if error else found["live_records"], error=error))
+    if good := [s for s in statuses if s["error"] is None]:
+        rows = decoded_regions(files, [inspected[s["uf"]] for s in good], charset)
         if raw_like is not None:
             rows = conform(rows, raw_like)
-        # Live records are counted while they are written: one decompression per archive.
-        written = ds.write_partitioned(rows, store.raw, "UF", regions=[s["uf"] for s in good])
-        for s in good:
-            s["live_records"] = written[s["uf"]]
+        ds.write_partitioned(rows, store.raw, "UF", regions=[s["uf"] for s in good])
         if record:
             record_loads(spark, store, _load_rows(good, url))
     return statuses
 
 
+def decoded_regions(files: DataFrame, inspected: Sequence, charset: str) -> DataFrame:
+    """Raw rows of inspected, error-free archives, each tagged with its region."""
+    layouts = sorted({tuple(tuple(f) for f in r["fields"]) for r in inspected})
+    chosen = ar.contents(files, [r["path"] for r in inspected])
+    return declared(ar.tag_region(ar.scan_dbf(chosen, layouts, charset, intact=True)))
+
+
 def _load_rows(statuses: Sequence[dict], url: str) -> list[dict]:
     return [
         dict(url=url, uf=s["uf"], listed_at=s["published_at"], status="ok",
@@ -222,7 +222,7 @@ def current_raw(spark: SparkSession, store: Store, base_raw: DataFrame | None) -
             )
         parts.append(stored)
     if not parts:
-        raise FileNotFoundError(f"no raw data under {store.raw}")
+        return spark.createDataFrame([], preset.RAW_SCHEMA_DDL)
     return ds.union_partitions(parts)
 
 
@@ -246,25 +246,6 @@ def clean_regions(
     return ds.read_partitions(spark, store.clean, "uf", regions).select(*preset.CLEAN_COLUMNS)
 
 
-def current_clean(spark: SparkSession, store: Store, base_raw: DataFrame | None) -> DataFrame:
-    """Clean rows of every region: the store's clean partitions, and for regions the store
-    has not cleaned yet, rows cleaned from ``base_raw``.
-
-    Rows cleaned from ``base_raw`` are materialized once in the checkpoint folder, since
-    both published tables read them; a store that holds every region reads Parquet only.
-    """
-    cleaned = partition_values(spark, store.clean, "uf")
-    parts = []
-    if cleaned:
-        parts.append(spark.read.parquet(store.clean).select(*preset.CLEAN_COLUMNS))
-    if base_raw is not None:
-        rest = base_raw.where(~F.col("UF").isin(cleaned)) if cleaned else base_raw
-        parts.append(cl.clean_claims(rest).checkpoint())
-    if not parts:
-        raise FileNotFoundError(f"no clean data under {store.clean}")
-    return ds.union_partitions(parts)
-
-
 def check_and_publish(
     spark: SparkSession, store: Store, clean: DataFrame, strict: bool = False
 ) -> DataFrame:
@@ -291,6 +272,49 @@ def check_and_publish(
                                  "column_name string, violations bigint")
 
 
+def published(spark: SparkSession, store: Store, base_raw: DataFrame | None, table: str = "processos") -> DataFrame:
+    """The published table, or what it would hold where nothing has been published yet."""
+    try:
+        return pb.read_published(spark, store.published, table)
+    except FileNotFoundError:
+        clean = cl.clean_claims(current_raw(spark, store, base_raw))
+        return en.build_entities(clean) if table == "processos" else en.project_detail(clean)
+
+
+def refresh(
+    spark: SparkSession,
+    store: Store,
+    files: DataFrame,
+    stale: Sequence[tuple[str, dt.datetime]],
+    url: str,
+    base_raw: DataFrame | None = None,
+    strict: bool = False,
+    charset: str = preset.DBF_CHARSET,
+    missing: str = NO_ARCHIVE,
+) -> list[dict]:
+    """Load the stale regions from ``files`` and publish; one status dict per stale region.
+
+    Only the loaded regions are cleaned. Regions that ``base_raw`` alone holds are cleaned once,
+    by the first run, and their clean rows stay in the store. Entities are built from every
+    region (claims span regions), the constraints are checked and both tables published
+    together, and only then is the load state written. Without a region to load nothing is.
+    """
+    if not stale:
+        return []
+    raw_like = base_raw.schema if base_raw is not None else None
+    statuses = ingest(spark, store, files, stale, url, raw_like, charset, record=False, missing=missing)
+    loaded = [s for s in statuses if s["error"] is None]
+    if loaded:
+        regions = {s["uf"] for s in loaded}
+        if base_raw is not None:
+            given = {r.UF for r in base_raw.select("UF").distinct().collect() if r.UF is not None}
+            regions |= given - set(partition_values(spark, store.clean, "uf"))
+        clean_regions(spark, store, current_raw(spark, store, base_raw), sorted(regions))
+        check_and_publish(spark, store, spark.read.parquet(store.clean).select(*preset.CLEAN_COLUMNS), strict)
+    record_loads(spark, store, _load_rows(loaded, url) + _failure_rows(statuses, url))
+    return statuses
+
+
 def incremental_refresh(
     spark: SparkSession,
     store: Store,
@@ -303,32 +327,68 @@ def incremental_refresh(
     charset: str = preset.DBF_CHARSET,
     strict_listing: bool = False,
 ) -> DataFrame:
-    """One refresh; returns the published processos.
-
-    Stale regions are ingested, only they are cleaned, entities are rebuilt from every
-    region (claims span regions), the constraints are checked and both tables published
-    together, and only then is the load state written. If nothing is stale, nothing is
-    written and the current tables are returned.
-    """
+    """One refresh from fetched pages and landed files; returns the published processos."""
     log = base_log.unionByName(read_loads(spark, store))
     stale = stale_regions(pages, log, url, strict_listing)
-    if not stale:
-        try:
-            return pb.read_published(spark, store.published, "processos")
-        except FileNotFoundError:
-            return en.build_entities(current_clean(spark, store, base_raw))
-    raw_like = base_raw.schema if base_raw is not None else None
-    statuses = ingest(spark, store, files, stale, url, raw_like, charset, record=False)
-    ok = [s for s in statuses if s["error"] is None]
-    if ok:
-        raw = current_raw(spark, store, base_raw)
-        clean_regions(spark, store, raw, [s["uf"] for s in ok])
-        check_and_publish(spark, store, current_clean(spark, store, base_raw), strict)
-    record_loads(spark, store, _load_rows(ok, url) + _failure_rows(statuses, url))
-    try:
-        return pb.read_published(spark, store.published, "processos")
-    except FileNotFoundError:
-        return en.build_entities(current_clean(spark, store, base_raw))
+    refresh(spark, store, files, stale, url, base_raw, strict, charset)
+    return published(spark, store, base_raw)
+
+
+def download_and_refresh(
+    spark: SparkSession,
+    store: Store,
+    fetch: Fetch,
+    landing: str,
+    url: str,
+    base_log: DataFrame | None = None,
+    base_raw: DataFrame | None = None,
+    strict: bool = False,
+    charset: str = preset.DBF_CHARSET,
+) -> list[dict]:
+    """Read the listing at ``url``, download every stale region's archive, load and publish.
+
+    Files land in a new folder below ``landing``, and only they are loaded, so a region whose
+    download fails is never filled from an older file: it keeps its rows and stays stale.
+    Returns one status dict per stale region, with loaded_ts, the listing time it had been
+    loaded from. ``published`` gives the tables.
+    """
+    landing = f"{landing.rstrip('/')}/{dt.datetime.now(dt.timezone.utc):%Y-%m-%d}/{uuid.uuid4().hex[:8]}"
+    log = read_loads(spark, store)
+    if base_log is not None:
+        log = base_log.unionByName(log)
+    _, pages = fetched_pages(spark, fetch, spark.createDataFrame([(url,)], "url string"), landing)
+    rows = sorted(stale_partitions(pages, log).collect(), key=lambda r: r.uf)
+    if not rows:
+        return []
+    stale = spark.createDataFrame(rows, "url string, uf string, published_at timestamp_ntz, loaded_ts timestamp_ntz")
+    paths = [r.path for r in fetch(archive_requests(stale), landing).where("path is not null").collect()]
+    files = ar.landed_files(spark, *paths) if paths else spark.createDataFrame([], "path string, modification_time timestamp")
+    statuses = refresh(
+        spark, store, files, [(r.uf, r.published_at) for r in rows], url, base_raw, strict, charset, DOWNLOAD_FAILED
+    )
+    return [s | {"loaded_ts": r.loaded_ts} for s, r in zip(statuses, rows)]
+
+
+def refresh_report(
+    spark: SparkSession, store: Store, statuses: Sequence[dict], base_raw: DataFrame | None = None
+) -> DataFrame:
+    """One row per stale region of a refresh: how loading went, what cleaning kept, what is published.
+
+    ``statuses`` are those of ``download_and_refresh``. The counts describe the region after the
+    run, so a region with an error shows the rows it kept; they are 0 where it has none.
+    """
+    schema = "uf string, published_at timestamp_ntz, loaded_ts timestamp_ntz, error string, live_records bigint"
+    columns = [c.split()[0] for c in schema.split(", ")]
+    told = spark.createDataFrame([tuple(s[c] for c in columns) for s in statuses], schema)
+    regions = [s["uf"] for s in statuses]
+    cleaning = rp.clean_load_summary(current_raw(spark, store, base_raw).where(F.col("UF").isin(regions)))
+    fases = published(spark, store, base_raw, "fases").where(F.col("estado").isin(regions))
+    by_claim = fases.groupBy(F.col("estado").alias("uf"), "numero", "ano").agg(F.count(F.lit(1)).alias("n"))
+    tables = by_claim.groupBy("uf").agg(F.sum("n").alias("fases_rows"), F.count(F.lit(1)).alias("processos_rows"))
+    counts = ["raw_rows", "distinct_rows", "required_rows", "clean_rows", "unparsed_events", "fases_rows", "processos_rows"]
+    return told.join(cleaning, "uf", "left").join(tables, "uf", "left").select(
+        *columns, *[F.coalesce(c, F.lit(0)).alias(c) for c in counts]
+    )
 
 
 def initial_load(
@@ -357,21 +417,21 @@ def initial_load(
         newest = newest_archives(rest, missing).withColumn("us", F.unix_micros("modification_time")).collect()
         if not newest:
             break
-        opened = files.where(F.col("path").isin([r["path"] for r in newest]))
-        found = {r["path"]: r for r in ar.inspect_archives(opened, count_records=True).collect()}
+        opened = ar.contents(files, [r["path"] for r in newest])
+        found = {r["name"]: r for r in ar.inspect_archives(opened).collect()}
         for r in newest:
-            if found[r["path"]]["error"]:
+            if found[r["name"]]["error"]:
                 failed.append(r["path"])
             else:
                 loaded = dt.datetime.fromtimestamp(r["us"] / 1e6, dt.timezone.utc)
-                chosen[r["name"]] = (r["path"], loaded, found[r["path"]])
+                chosen[r["name"]] = (loaded, found[r["name"]])
         if all(r["name"] in chosen for r in newest):
             break  # the other regions have no file left
+    # A region whose newest member is no table is left empty and stale, not recorded as loaded.
+    chosen = {name: c for name, c in chosen.items() if c[1]["table_error"] is None}
     if not chosen:
         raise FileNotFoundError("no usable archive for any region")
-    good_files = files.where(F.col("path").isin([path for path, _, _ in chosen.values()]))
-    schema = ar.schema_from_descriptors(ar.descriptors_of([r for _, _, r in chosen.values()]))
-    rows = declared(ar.tag_region(ar.scan_dbf(good_files, schema, charset)))
+    rows = decoded_regions(files, [r for _, r in chosen.values()], charset)
     ds.write_partitioned(rows, store.raw, "UF", regions=codes)
     clean_regions(spark, store, stored_raw(spark, store), codes)
     check_and_publish(spark, store, spark.read.parquet(store.clean).select(*preset.CLEAN_COLUMNS), strict)
@@ -381,7 +441,7 @@ def initial_load(
         [
             dict(url=url or "", uf=name, listed_at=None, loaded_at=loaded, status="seeded",
                  rows_written=None, error=None)
-            for name, (_, loaded, _) in chosen.items()
+            for name, (loaded, _) in chosen.items()
         ],
     )
     return pb.read_published(spark, store.published, "processos")

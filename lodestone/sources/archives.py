@@ -1,60 +1,62 @@
-"""Landed region archives as Spark jobs: inspecting, header reading and decoding.
+"""Landed region archives as Spark jobs: inspecting them and decoding their tables.
 
-Input is a DataFrame of archive files with ``path`` and ``content`` (binary), such as a
-table of landed files or ``spark.read.format("binaryFile")`` over a landing folder.
-Archives are spread over tasks by a hash of their path; each task streams its archives'
-members through ``mapInArrow`` and emits bounded Arrow batches. A ZIP member cannot be
-split, so the largest archive bounds one task's time, never its memory.
+Input is a DataFrame of archive files with ``path`` and ``content`` (binary). An archive
+``<NAME>.zip`` holds a dBASE III table ``<NAME>.dbf`` beside members that carry no records.
+Python only inflates that member, a block of records at a time; every record becomes one
+binary value, and Spark's expressions cut it into typed columns.
+
+dBASE III, little-endian: a 32-byte header (4-7 record count, 8-9 header length, 10-11
+record length), 32-byte field descriptors (0-10 name, 11 type, 16 width, 17 decimals) ended
+by 0x0D, then records of fixed width: a flag byte ('*' is deleted), then the fields.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import io
+import struct
+import zipfile
+import zlib
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BinaryType,
-    BooleanType,
-    DateType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import BooleanType, DataType, DateType, DoubleType, LongType, StringType
 
 from lodestone import preset
-from lodestone.sources import dbf
+from lodestone.operators.state import archive_name
+
+UNREADABLE = "unreadable_archive"
+MISSING_MEMBER = "missing_member"
+BAD_TABLE = "bad_table"
 
-INSPECT_SCHEMA = StructType(
+DELETED = ord("*")
+BLOCK_BYTES = 4 << 20  # of inflated records held at a time
+
+# What opening or reading a damaged, encrypted or oddly compressed archive raises.
+READ_ERRORS = (zipfile.BadZipFile, zlib.error, OSError, EOFError, ValueError, NotImplementedError, RuntimeError)
+
+FIELD = pa.struct([("name", pa.string()), ("type", pa.string()), ("width", pa.int64()), ("decimals", pa.int64())])
+INSPECTED = pa.schema(
     [
-        StructField("path", StringType()),
-        StructField("name", StringType()),
-        StructField("member", StringType()),
-        StructField("member_size", LongType()),
-        StructField("error", StringType()),
-        StructField("table_error", StringType()),
-        StructField("record_count", LongType()),
-        StructField(
-            "fields",
-            ArrayType(
-                StructType(
-                    [
-                        StructField("name", StringType()),
-                        StructField("type", StringType()),
-                        StructField("width", LongType()),
-                        StructField("decimals", LongType()),
-                    ]
-                )
-            ),
-        ),
-        StructField("live_records", LongType()),
-        StructField("deleted_records", LongType()),
+        ("path", pa.string()),
+        ("name", pa.string()),
+        ("member", pa.string()),
+        ("member_size", pa.int64()),
+        ("error", pa.string()),
+        ("table_error", pa.string()),
+        ("record_count", pa.int64()),
+        ("fields", pa.list_(FIELD)),
+        ("live_records", pa.int64()),
+        ("deleted_records", pa.int64()),
     ]
 )
+RECORDS = pa.schema([("path", pa.string()), ("layout", pa.int32()), ("src_row", pa.int64()), ("record", pa.binary())])
+
+# (name, type, width, decimals) of each field of a table, in record order.
+Layout = tuple[tuple[str, str, int, int], ...]
 
 
 def normalize_files(files: DataFrame) -> DataFrame:
@@ -64,298 +66,252 @@ def normalize_files(files: DataFrame) -> DataFrame:
     return files
 
 
-# Most tasks one archive decode is spread over; beyond it tasks take several archives.
-MAX_ARCHIVE_TASKS = 20_000
-
-
-def spread(files: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Hash-distribute archives so each task holds about one archive.
-
-    A task's Arrow batch holds its archives' bytes, so one archive per task bounds a
-    Python worker's memory by the largest archive, whatever the batch-size settings. The
-    archive count comes from the path column alone; content is not read for it. Input
-    that is already split at least that finely, or over every core (a file listing read
-    with the binaryFile source: one large file or a few small ones per split), is used as
-    it is, without moving archive bytes through a shuffle.
-    """
-    if partitions is None:
-        n = files.select("path").distinct().count()
-        cores = files.sparkSession.sparkContext.defaultParallelism
-        if files.rdd.getNumPartitions() >= min(n, cores):
-            return files
-        partitions = n
-    return files.repartition(max(min(int(partitions), MAX_ARCHIVE_TASKS), 1), "path")
-
-
-def inspect_archives(
-    files: DataFrame, count_records: bool = False, partitions: int | None = None
-) -> DataFrame:
-    """One row per archive: member, its size, zip error, table error, header, record counts.
-
-    ``count_records`` streams each member to count live and deleted records; without it
-    only the ZIP directory and the member's header are read.
-    """
-    arrow_schema = pa.schema(
-        [
-            ("path", pa.string()),
-            ("name", pa.string()),
-            ("member", pa.string()),
-            ("member_size", pa.int64()),
-            ("error", pa.string()),
-            ("table_error", pa.string()),
-            ("record_count", pa.int64()),
-            (
-                "fields",
-                pa.list_(
-                    pa.struct(
-                        [
-                            ("name", pa.string()),
-                            ("type", pa.string()),
-                            ("width", pa.int64()),
-                            ("decimals", pa.int64()),
-                        ]
-                    )
-                ),
-            ),
-            ("live_records", pa.int64()),
-            ("deleted_records", pa.int64()),
-        ]
+def landed_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """path and modification_time of files below ``paths`` (globs allowed); contents stay unread."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    return normalize_files(found).select("path", "modification_time")
+
+
+def contents(files: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """path and content of ``paths`` alone, from a table of contents or from the files themselves."""
+    if not paths:
+        return files.sparkSession.createDataFrame([], "path string, content binary")
+    if "content" in files.columns:
+        return files.where(F.col("path").isin(list(paths))).select("path", "content")
+    return files.sparkSession.read.format("binaryFile").load(list(paths)).select("path", "content")
+
+
+def _member(path: str) -> tuple[str, str]:
+    name = path.rsplit("/", 1)[-1]
+    name = name[:-4] if name.lower().endswith(".zip") else name
+    return name, f"{name}.dbf"
+
+
+def _header(stream) -> tuple[int, int, int, Layout] | None:
+    """(record count, record length, header length, layout) of a table; None if it isn't one."""
+    head = stream.read(32)
+    if len(head) < 32:
+        return None
+    count, header_length, record_length = struct.unpack_from("<IHH", head, 4)
+    rest = stream.read(max(header_length - 32, 0))
+    end = next((at for at in range(0, len(rest), 32) if rest[at] == 0x0D), None)
+    if end is None:
+        return None
+    layout = tuple(
+        (rest[at : at + 11].split(b"\0", 1)[0].decode("ascii", "replace").strip(), chr(rest[at + 11]), rest[at + 16], rest[at + 17])
+        for at in range(0, end, 32)
     )
+    return (count, record_length, header_length, layout) if 1 + sum(f[2] for f in layout) == record_length else None
+
+
+def _blocks(stream, count: int, length: int) -> Iterator[np.ndarray]:
+    """The table's records as byte matrices, some megabytes at a time."""
+    while count > 0:
+        data = stream.read(min(count, max(1, BLOCK_BYTES // length)) * length)
+        block = np.frombuffer(data, np.uint8, len(data) // length * length).reshape(-1, length)
+        if not len(block):
+            return
+        yield block
+        count -= len(block)
+
+
+def _inspect(path: str, content: bytes) -> dict:
+    """What an archive holds, from reading its table once to the end."""
+    name, member = _member(path)
+    found = {"path": path, "name": name, "member": member}
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            if member not in archive.namelist():
+                return found | {"error": MISSING_MEMBER}
+            size = archive.getinfo(member).file_size
+            with archive.open(member) as stream:
+                header, seen, deleted = _header(stream), 0, 0
+                if header:
+                    for block in _blocks(stream, *header[:2]):
+                        seen += len(block)
+                        deleted += int((block[:, 0] == DELETED).sum())
+                while stream.read(BLOCK_BYTES):  # the checksum is compared at the very end
+                    pass
+    except READ_ERRORS:
+        return found | {"error": UNREADABLE}
+    found["member_size"] = size
+    if header is None:
+        return found | {"table_error": BAD_TABLE}
+    count, length, header_length, layout = header
+    fields = [dict(zip(("name", "type", "width", "decimals"), f)) for f in layout]
+    found |= {"record_count": count, "fields": fields, "live_records": seen - deleted, "deleted_records": deleted}
+    rest = size - header_length - count * length  # one byte may mark the end
+    return found | {"table_error": None if rest in (0, 1) else BAD_TABLE}
+
+
+def inspect_archives(files: DataFrame) -> DataFrame:
+    """One row per archive: its member and size, errors, the table's fields and record counts.
+
+    ``error`` says why the member can't be had: no readable ZIP, no such member, or a member
+    that doesn't unpack intact to its end. ``table_error`` says that it isn't a dBASE III
+    table or that its size isn't what its header states.
+    """
 
-    def run(batches):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content")
-            rows = [
-                dbf.inspect_archive(p, contents[i].as_py(), count_records)
-                for i, p in enumerate(paths)
-            ]
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
+            for path, content in zip(batch.column(0), batch.column(1)):
+                yield pa.RecordBatch.from_pylist([_inspect(path.as_py(), content.as_py())], INSPECTED)
 
-    src = spread(files.select("path", "content"), partitions)
-    return src.mapInArrow(run, INSPECT_SCHEMA)
+    return files.select("path", "content").mapInArrow(run, from_arrow_schema(INSPECTED))
 
 
-def extract_zip_member(files: DataFrame) -> DataFrame:
+def extract_zip_member(inspected: DataFrame) -> DataFrame:
     """path, member (name + '.dbf'), member_size and error for every archive."""
-    return inspect_archives(files).select("path", "member", "member_size", "error")
+    return inspected.select("path", "member", "member_size", "error")
 
 
-def read_dbf_headers(files: DataFrame) -> DataFrame:
+def read_dbf_headers(inspected: DataFrame) -> DataFrame:
     """One row per field descriptor of every archive whose member could be extracted."""
-    return (
-        inspect_archives(files)
-        .where(F.col("error").isNull())
-        .select("path", "record_count", F.posexplode("fields").alias("position", "f"))
-        .select(
-            "path",
-            F.col("position").cast("int").alias("position"),
-            F.col("f.name").alias("field_name"),
-            F.col("f.type").alias("field_type"),
-            F.col("f.width").cast("int").alias("width"),
-            F.col("f.decimals").cast("int").alias("decimals"),
-            "record_count",
-        )
-    )
-
-
-def _spark_type(types: set[str], decimals: int, width: int):
-    if len(types) > 1:
-        return StringType()
-    t = next(iter(types))
-    if t in ("N", "F"):
-        return DoubleType() if decimals > 0 else LongType()
-    if t == "D":
-        return DateType()
-    if t == "L":
-        return BooleanType()
-    return StringType()
-
-
-def decode_schema(
-    headers: DataFrame, preferred_order: Sequence[str] = preset.DBF_FIELDS
-) -> StructType:
-    """The decode schema: every field named in any header, typed from its descriptors.
-
-    Only distinct (name, type, width, decimals) descriptors reach the driver, a set bounded
-    by the fields in use, not by the data.
-    """
-    desc = (
-        headers.groupBy("field_name", "field_type")
-        .agg(
-            F.max("decimals").alias("decimals"),
-            F.max("width").alias("width"),
-            F.min("position").alias("position"),
-        )
-        .collect()
-    )
-    return schema_from_descriptors(
-        [(r["field_name"], r["field_type"], r["width"], r["decimals"], r["position"]) for r in desc],
-        preferred_order,
+    return inspected.where("error is null").select(
+        "path", F.posexplode("fields").alias("position", "f"), "record_count"
+    ).select(
+        "path",
+        "position",
+        F.col("f.name").alias("field_name"),
+        F.col("f.type").alias("field_type"),
+        F.col("f.width").cast("int").alias("width"),
+        F.col("f.decimals").cast("int").alias("decimals"),
+        "record_count",
     )
 
 
-def schema_from_descriptors(
-    descriptors: Sequence[tuple[str, str, int, int, int]],
-    preferred_order: Sequence[str] = preset.DBF_FIELDS,
-) -> StructType:
-    """Decode schema from (name, type, width, decimals, position) descriptors.
-
-    Known fields keep ``preferred_order``; others follow in order of first header
-    position, then name. A field numeric with decimals anywhere is double; a field whose
-    type differs between files is text.
-    """
-    info: dict[str, dict] = {}
-    for name, ftype, width, decimals, position in descriptors:
-        d = info.setdefault(name, {"types": set(), "decimals": 0, "width": 0, "position": position})
-        d["types"].add("N" if ftype == "F" else ftype)
-        d["decimals"] = max(d["decimals"], decimals or 0)
-        d["width"] = max(d["width"], width or 0)
-        d["position"] = min(d["position"], position)
-    known = [n for n in preferred_order if n in info]
-    extra = sorted((n for n in info if n not in preferred_order), key=lambda n: (info[n]["position"], n))
-    fields = [StructField("path", StringType()), StructField("src_row", LongType())]
-    for n in known + extra:
-        d = info[n]
-        fields.append(StructField(n, _spark_type(d["types"], d["decimals"], d["width"])))
-    return StructType(fields)
-
-
-def descriptors_of(inspected_rows) -> list[tuple[str, str, int, int, int]]:
-    """Field descriptors of collected ``inspect_archives`` rows, for ``schema_from_descriptors``."""
-    out = []
-    for r in inspected_rows:
-        for pos, f in enumerate(r["fields"] or []):
-            out.append((f["name"], f["type"], f["width"], f["decimals"], pos))
-    return out
-
-
-def _arrow_type(t):
-    return {
-        StringType(): pa.string(),
-        LongType(): pa.int64(),
-        DoubleType(): pa.float64(),
-        DateType(): pa.date32(),
-        BooleanType(): pa.bool_(),
-    }[t]
-
-
-CHUNK_SCHEMA = StructType(
-    [
-        StructField("path", StringType()),
-        StructField("chunk", LongType()),
-        StructField("first_record", LongType()),
-        StructField("header", BinaryType()),
-        StructField("data", BinaryType()),
-    ]
-)
-
+def table_layouts(inspected: DataFrame) -> list[Layout]:
+    """The different field lists of readable tables, a set that grows with the format's versions."""
+    good = inspected.where("error is null and table_error is null")
+    return sorted(tuple(tuple(f) for f in r.fields) for r in good.select("fields").distinct().collect())
 
-def member_chunks(files: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Each readable archive's member, inflated into chunks of whole records.
 
-    One task inflates one archive (a deflate stream cannot be split) and only copies bytes;
-    every chunk is emitted as its own Arrow batch, so memory stays at one chunk.
-    """
-    arrow_schema = pa.schema(
-        [("path", pa.string()), ("chunk", pa.int64()), ("first_record", pa.int64()),
-         ("header", pa.binary()), ("data", pa.binary())]
-    )
+def _records(files: DataFrame, layouts: Sequence[Layout], intact: bool) -> DataFrame:
+    """Live records of readable tables as binary values, with the position of their layout."""
+    number = {layout: i for i, layout in enumerate(layouts)}
 
-    def run(batches):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content")
-            for i, p in enumerate(paths):
-                for chunk in dbf.member_chunks(p, contents[i].as_py()):
-                    yield pa.RecordBatch.from_pylist([chunk], schema=arrow_schema)
-
-    return spread(files.select("path", "content"), partitions).mapInArrow(run, CHUNK_SCHEMA)
+            for path, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+                content = content.as_py()
+                if not intact:  # rows handed on can't be taken back at a damaged block
+                    found = _inspect(path, content)
+                    if found.get("error") or found.get("table_error"):
+                        continue
+                with zipfile.ZipFile(io.BytesIO(content)) as archive, archive.open(_member(path)[1]) as stream:
+                    count, length, _, layout = _header(stream)
+                    first = 0
+                    for block in _blocks(stream, count, length):
+                        at = np.flatnonzero(block[:, 0] != DELETED)
+                        ends = pa.py_buffer(np.arange(len(at) + 1, dtype=np.int32) * length)
+                        records = pa.Array.from_buffers(pa.binary(), len(at), [None, ends, pa.py_buffer(block[at].tobytes())])
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([path] * len(at), pa.string()), pa.array([number[layout]] * len(at), pa.int32()),
+                             pa.array(at + first, pa.int64()), records],
+                            schema=RECORDS,
+                        )
+                        first += len(block)
+
+    return files.select("path", "content").mapInArrow(run, from_arrow_schema(RECORDS))
+
+
+def _type(fields: Sequence[tuple[str, str, int, int]]) -> DataType:
+    """Type of a field from its descriptors in all layouts; text where they differ."""
+    kinds = {"N" if f[1] == "F" else f[1] for f in fields}
+    if kinds == {"N"}:
+        return DoubleType() if any(f[3] for f in fields) else LongType()
+    return {"D": DateType(), "L": BooleanType()}.get(kinds.pop() if len(kinds) == 1 else "", StringType())
+
+
+def _value(at: int, field: tuple[str, str, int, int], wanted: DataType, charset: str) -> Column:
+    """One field, ``at`` bytes into the record, as a value of its type; null where it is blank."""
+    text = F.rtrim(F.rtrim(F.decode(F.substring("record", at + 1, field[2]), charset), F.lit("\0")), F.lit(" "))
+    if field[1] in "CM" and wanted == StringType():
+        return text
+    told = F.nullif(F.trim(text), F.lit(""))
+    if wanted == LongType():
+        return F.coalesce(told.try_cast("bigint"), told.try_cast("decimal(38,8)").try_cast("bigint"))
+    if wanted == DateType():
+        return F.when(told.rlike("^[0-9]{8}$"), F.try_to_timestamp(told, F.lit("yyyyMMdd")).cast("date"))
+    if wanted == BooleanType():
+        return F.when(told.rlike("^[TtYy]"), True).when(told.rlike("^[FfNn]"), False)
+    return told.try_cast(wanted)
 
 
 def scan_dbf(
-    files: DataFrame,
-    schema: StructType,
-    charset: str = preset.DBF_CHARSET,
-    partitions: int | None = None,
+    files: DataFrame, layouts: Sequence[Layout], charset: str = preset.DBF_CHARSET, intact: bool = False
 ) -> DataFrame:
-    """Decode each readable archive's table into typed rows, one per live record.
+    """One typed row per live record of every readable archive: path, src_row, then all fields.
 
-    ``schema`` is (path, src_row, fields...), for example from ``decode_schema``. Text is
-    right-trimmed, blank numbers and dates are null, logicals map T/t/Y/y and F/f/N/n.
+    ``layouts`` are those of ``table_layouts``. src_row is a record's position in its table,
+    deleted ones counted. Text loses trailing spaces; blank numbers and dates are null;
+    logicals map T t Y y and F f N n. A field that a table lacks is null. Known fields come
+    in their usual order, others after them. ``intact`` says that the files were inspected and
+    are free of errors; otherwise each is read through before its first row.
 
-    Two steps, so that an archive holding a large share of all records is not decoded by
-    one task: archives are inflated into chunks of records, the chunks are rebalanced
-    (adaptive execution sizes the partitions), and each chunk is decoded on its own.
+    One task inflates an archive, as a deflate stream can't be split; the records are then
+    dealt out evenly, so a region with a third of all records is decoded by many tasks.
     """
-    arrow_schema = pa.schema([(f.name, _arrow_type(f.dataType)) for f in schema.fields])
-
-    def run(batches):
-        for batch in batches:
-            cols = batch.to_pydict()
-            for p, first, header, data in zip(
-                cols["path"], cols["first_record"], cols["header"], cols["data"]
-            ):
-                yield from dbf.decode_chunk(p, first, header, data, arrow_schema, charset)
-
-    chunks = member_chunks(files, partitions).hint("rebalance")
-    return chunks.mapInArrow(run, schema)
+    fields: dict[str, list[tuple[int, int, tuple[str, str, int, int]]]] = {}
+    for i, layout in enumerate(layouts):
+        at = 1
+        for field in layout:
+            fields.setdefault(field[0], []).append((i, at, field))
+            at += field[2]
+    names = [n for n in preset.DBF_FIELDS if n in fields] + [n for n in fields if n not in preset.DBF_FIELDS]
+    columns = []
+    for name in names:
+        wanted = _type([field for _, _, field in fields[name]])
+        by_place: dict[tuple, list[int]] = {}
+        for i, at, field in fields[name]:
+            by_place.setdefault((at, field), []).append(i)
+        value = F.lit(None).cast(wanted)
+        for (at, field), own in by_place.items():
+            value = F.when(F.col("layout").isin(own), _value(at, field, wanted, charset)).otherwise(value)
+        columns.append(value.alias(name))
+    return _records(files, layouts, intact).hint("rebalance").select("path", "src_row", *columns)
 
 
 def tag_region(decoded: DataFrame, column: str = "UF") -> DataFrame:
     """Set the region column to the archive's name (file name without '.zip')."""
-    return decoded.withColumn(column, F.regexp_extract(F.col("path"), r"(?i)([^/]*)\.zip$", 1))
+    return decoded.withColumn(column, archive_name())
 
 
 def archive_health(
-    files: DataFrame,
+    inspected: DataFrame,
     expected: Sequence[str] = preset.DBF_FIELDS,
     codes: Sequence[str] = preset.REGION_CODES,
 ) -> DataFrame:
     """Per archive: usable or not, and what its table holds, before any row is loaded."""
-    insp = inspect_archives(files, count_records=True)
     names = F.transform("fields", lambda f: f["name"])
-    exp = F.array(*[F.lit(c) for c in expected])
-    ok = F.col("error").isNull()
-    return insp.select(
+    known = F.array(*[F.lit(c) for c in expected])
+    return inspected.select(
         "path",
         "name",
         F.col("name").isin(list(codes)).alias("known_region"),
         "error",
-        F.when(ok, F.col("live_records")).alias("live_records"),
-        F.when(ok, F.col("deleted_records")).alias("deleted_records"),
-        F.when(ok, F.array_join(F.filter(names, lambda n: ~F.array_contains(exp, n)), ","))
-        .alias("extra_fields"),
-        F.when(ok, F.array_join(F.filter(exp, lambda n: ~F.array_contains(names, n)), ","))
-        .alias("missing_fields"),
+        "live_records",
+        "deleted_records",
+        F.array_join(F.filter(names, lambda n: ~F.array_contains(known, n)), ",").alias("extra_fields"),
+        F.array_join(F.filter(known, lambda n: ~F.array_contains(names, n)), ",").alias("missing_fields"),
     )
 
 
 def pick_region_archives(members: DataFrame, times: DataFrame) -> DataFrame:
     """Per archive name, the newest error-free archive and how many newer ones failed.
 
-    ``members`` is ``extract_zip_member`` output; ``times`` gives path and
-    modification_time. Rows are one per file, so this is metadata-sized work.
+    ``members`` is ``extract_zip_member`` output; ``times`` gives path and modification_time.
     """
-    m = members.join(times.select("path", "modification_time"), "path").withColumn(
-        "name", F.regexp_extract(F.col("path"), r"(?i)([^/]*)\.zip$", 1)
-    )
-    best = (
-        m.where(F.col("error").isNull())
-        .groupBy("name")
-        .agg(F.max_by(F.struct("modification_time", "path"), F.struct("modification_time", "path")).alias("b"))
-        .select("name", F.col("b.path").alias("path"), F.col("b.modification_time").alias("modification_time"))
-    )
-    failed = m.where(F.col("error").isNotNull()).select(
-        "name", F.col("modification_time").alias("failed_time")
+    landed = members.join(times.select("path", "modification_time"), "path")
+    order = F.struct("modification_time", "path")
+    good = F.col("error").isNull()
+    by_name = landed.groupBy(archive_name().alias("name")).agg(
+        F.max(F.when(good, order)).alias("best"),
+        F.collect_list(F.when(~good, F.col("modification_time"))).alias("failed"),
     )
-    skipped = (
-        best.join(failed, "name")
-        .where(F.col("failed_time") > F.col("modification_time"))
-        .groupBy("name")
-        .agg(F.count(F.lit(1)).alias("skipped"))
-    )
-    return best.join(skipped, "name", "left").select(
-        "name", "path", "modification_time", F.coalesce("skipped", F.lit(0)).alias("skipped")
+    return by_name.where("best is not null").select(
+        "name",
+        "best.path",
+        "best.modification_time",
+        F.size(F.filter("failed", lambda t: t > F.col("best.modification_time"))).cast("long").alias("skipped"),
     )

@@ -9,9 +9,10 @@ rows in a micro-batch reach its state task pre-aggregated.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lodestone import preset
 from lodestone.operators import clean as cl
@@ -95,20 +96,22 @@ def entity_updates(clean_changes: DataFrame) -> DataFrame:
     )
 
 
-def decode_batch_writer(rows_path: str, errors_path: str, schema: StructType, charset: str):
+def decode_batch_writer(rows_path: str, errors_path: str, layouts: Sequence[ar.Layout], charset: str):
     """``foreachBatch`` function: decode a micro-batch of newly landed archives.
 
     Decoded rows (region tagged from the archive name) and per-archive errors go to their
-    own folders per batch, overwritten on replay, so each record is written once.
+    own folders per batch, overwritten on replay, so each record is written once. Every
+    archive is inspected to its end, so that a damaged one is reported and adds no row.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        members = ar.extract_zip_member(batch)
-        members.where(F.col("error").isNotNull()).write.mode("overwrite").parquet(
-            f"{errors_path.rstrip('/')}/batch_id={batch_id}"
-        )
-        rows = ar.tag_region(ar.scan_dbf(batch, schema, charset))
-        rows.write.mode("overwrite").parquet(f"{rows_path.rstrip('/')}/batch_id={batch_id}")
+        batch = batch.persist()
+        try:
+            found = ar.inspect_archives(batch).select("path", "member", F.coalesce("error", "table_error").alias("error"))
+            found.where("error is not null").write.mode("overwrite").parquet(f"{errors_path.rstrip('/')}/batch_id={batch_id}")
+            rows = ar.tag_region(ar.scan_dbf(batch, layouts, charset))
+            rows.write.mode("overwrite").parquet(f"{rows_path.rstrip('/')}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     return write
-

@@ -61,7 +61,7 @@ def landed(spark):
 
 
 def test_member_errors(spark, landed):
-    got = {r.path.rsplit("/", 1)[1]: (r.member, r.error) for r in ar.extract_zip_member(landed).collect()}
+    got = {r.path.rsplit("/", 1)[1]: (r.member, r.error) for r in ar.extract_zip_member(ar.inspect_archives(landed)).collect()}
     assert got["AC.zip"] == ("AC.dbf", None)
     assert got["SP.zip"] == ("SP.dbf", "unreadable_archive")
     assert got["PA.zip"] == ("PA.dbf", "unreadable_archive")
@@ -70,9 +70,9 @@ def test_member_errors(spark, landed):
 
 
 def test_decode_values(spark, landed):
-    schema = ar.decode_schema(ar.read_dbf_headers(landed))
-    assert [f.name for f in schema.fields][-1] == "OBS"
-    rows = {(r.path.rsplit("/", 1)[1], r.src_row): r.asDict() for r in ar.scan_dbf(landed, schema).collect()}
+    layouts = ar.table_layouts(ar.inspect_archives(landed))
+    assert ar.scan_dbf(landed, layouts).columns[-1] == "OBS"
+    rows = {(r.path.rsplit("/", 1)[1], r.src_row): r.asDict() for r in ar.scan_dbf(landed, layouts).collect()}
     ac = {k[1]: v for k, v in rows.items() if k[0] == "AC.zip"}
     assert sorted(ac) == [0, 1, 3]  # record 2 is deleted; positions count it
     assert ac[0]["NOME"] == " AÇÃO MINERAÇÃO" and ac[0]["UF"] == "ZZ"
@@ -83,19 +83,19 @@ def test_decode_values(spark, landed):
     mg = {k[1]: v for k, v in rows.items() if k[0] == "MG.zip"}
     assert mg[0]["OBS"] == "nota" and mg[0]["DTREG"] is None
     assert not any(k[0] in ("GO.zip", "RJ.zip") for k in rows)
-    tagged = {r.src_row: r.UF for r in ar.tag_region(ar.scan_dbf(landed, schema)).collect()
+    tagged = {r.src_row: r.UF for r in ar.tag_region(ar.scan_dbf(landed, layouts)).collect()
               if r.path.endswith("/AC.zip")}
     assert set(tagged.values()) == {"AC"}
 
 
 def test_health_and_pick(spark, landed):
-    health = {r.name: r for r in ar.archive_health(landed).collect()}
+    health = {r.name: r for r in ar.archive_health(ar.inspect_archives(landed)).collect()}
     assert (health["AC"].live_records, health["AC"].deleted_records) == (3, 1)
     assert health["MG"].extra_fields == "OBS" and health["MG"].missing_fields == "DTREG,ATIVO"
     assert health["AC"].extra_fields == "" and health["AC"].missing_fields == ""
     assert health["SP"].live_records is None and health["SP"].extra_fields is None
     assert health["BRASIL"].known_region is False and health["GO"].live_records == 0
-    picked = {r.name: r.skipped for r in ar.pick_region_archives(ar.extract_zip_member(landed), landed).collect()}
+    picked = {r.name: r.skipped for r in ar.pick_region_archives(ar.extract_zip_member(ar.inspect_archives(landed)), landed).collect()}
     assert "SP" not in picked and "PA" not in picked and picked["AC"] == 0
 
 
@@ -106,7 +106,7 @@ def test_newer_failed_archives_are_skipped(spark):
         ("l/2/AC.zip", b"<html>not a zip</html>"),
         ("l/3/AC.zip", w.zip_bytes({"x.dbf": b""})),
     ])
-    r = ar.pick_region_archives(ar.extract_zip_member(files), files).first()
+    r = ar.pick_region_archives(ar.extract_zip_member(ar.inspect_archives(files)), files).first()
     assert (r.path, r.skipped) == ("l/1/AC.zip", 2)
 
 
@@ -134,23 +134,18 @@ def test_archives_read_from_a_landing_folder(spark, tmp_path):
         folder = tmp_path / "2024-01-01" / "b0"
         folder.mkdir(parents=True, exist_ok=True)
         (folder / f"{region}.zip").write_bytes(w.archive(region, ROWS))
-    files = ar.normalize_files(
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(tmp_path))
-    )
-    assert "modification_time" in files.columns
-    schema = ar.decode_schema(ar.read_dbf_headers(files))
-    rows = ar.tag_region(ar.scan_dbf(files, schema)).collect()
-    assert sorted({r.UF for r in rows}) == ["AC", "MG"] and len(rows) == 2 * len(ROWS)
-
+    landed = ar.landed_files(spark, str(tmp_path))
+    assert landed.columns == ["path", "modification_time"]
+    chosen = [r.path for r in landed.collect() if r.path.endswith("MG.zip")]
+    files = ar.contents(landed, chosen)
+    rows = ar.tag_region(ar.scan_dbf(files, ar.table_layouts(ar.inspect_archives(files)))).collect()
+    assert [r.UF for r in rows] == ["MG"] * len(ROWS)
 
-def test_one_large_archive_is_decoded_in_many_chunks(spark, monkeypatch):
-    from lodestone.sources import dbf
 
+def test_a_table_larger_than_a_block_keeps_its_positions(spark, monkeypatch):
     rows = [dict(r, NUMERO=i, ID=i) for i in range(40) for r in ROWS[:1]]
     files = _files(spark, [("l/MG.zip", w.archive("MG", rows, deleted={3, 17}))])
-    monkeypatch.setattr(dbf, "CHUNK_BYTES", 5 * (1 + sum(f[2] for f in w.FIELDS)))
-    chunks = ar.member_chunks(files).collect()
-    assert len(chunks) == 8 and [c.first_record for c in sorted(chunks, key=lambda c: c.chunk)] == list(range(0, 40, 5))
-    schema = ar.decode_schema(ar.read_dbf_headers(files))
-    got = sorted((r.src_row, r.NUMERO) for r in ar.scan_dbf(files, schema).collect())
+    monkeypatch.setattr(ar, "BLOCK_BYTES", 5 * (1 + sum(f[2] for f in w.FIELDS)))
+    layouts = ar.table_layouts(ar.inspect_archives(files))
+    got = sorted((r.src_row, r.NUMERO) for r in ar.scan_dbf(files, layouts).collect())
     assert got == [(i, i) for i in range(40) if i not in (3, 17)]

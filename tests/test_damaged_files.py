@@ -48,8 +48,8 @@ def test_a_damaged_archive_fails_its_own_region_only(spark, tmp_path):
     assert statuses["AC"]["error"] is None and statuses["AC"]["live_records"] == 2
     assert statuses["MG"]["error"] is not None and statuses["MG"]["live_records"] is None
     assert [r.uf for r in read_loads(spark, store).collect()] == ["AC"]
-    schema = ar.decode_schema(ar.read_dbf_headers(files))
-    assert {r.path for r in ar.scan_dbf(files, schema).select("path").collect()} == {"a/AC.zip"}
+    layouts = ar.table_layouts(ar.inspect_archives(files))
+    assert {r.path for r in ar.scan_dbf(files, layouts).select("path").collect()} == {"a/AC.zip"}
 
 
 def test_first_load_falls_back_and_forgets_regions_without_files(spark, tmp_path):
@@ -79,7 +79,7 @@ def test_wide_whole_numbers_stay_exact(spark):
     fields = [("NUMERO", "N", 20, 0)]
     rows = [dict(NUMERO=9007199254740993), dict(NUMERO=99999999999999999999), dict(NUMERO=None)]
     files = _files(spark, ("a/AC.ZIP", WHEN, w.archive("AC", rows, fields=fields)))
-    decoded = ar.tag_region(ar.scan_dbf(files, ar.decode_schema(ar.read_dbf_headers(files))))
+    decoded = ar.tag_region(ar.scan_dbf(files, ar.table_layouts(ar.inspect_archives(files))))
     assert [(r.NUMERO, r.UF) for r in decoded.orderBy("src_row").collect()] == [
         (9007199254740993, "AC"), (None, "AC"), (None, "AC")]
 

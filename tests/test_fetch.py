@@ -1,52 +1,52 @@
-"""Downloading listed files into a landing folder (file:// URLs stand in for a server)."""
+"""Landing files from the network and from recorded answers."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
-import tempfile
-
-from lodestone.sources.fetch import fetch_urls
-
-
-def test_fetch_lands_files_and_reports_failures(spark):
-    src = tempfile.mkdtemp(prefix="lodestone-remote-")
-    landing = tempfile.mkdtemp(prefix="lodestone-landing-")
-    for name, data in (("AC.zip", b"a" * 3000), ("MG.zip", b"m" * 10)):
-        with open(os.path.join(src, name), "wb") as f:
-            f.write(data)
-    urls = spark.createDataFrame(
-        [("AC", f"file://{src}/AC.zip"), ("MG", f"file://{src}/MG.zip"), ("SP", f"file://{src}/SP.zip")],
-        "key string, url string",
-    )
-    got = {r.key: r for r in fetch_urls(urls, landing, concurrency=2).collect()}
-    assert got["AC"].n_bytes == 3000 and got["AC"].error is None
-    assert got["MG"].n_bytes == 10
-    assert got["SP"].path is None and got["SP"].error
-    with open(got["AC"].path, "rb") as f:
-        assert f.read() == b"a" * 3000
-    leftovers = [f for _, _, files in os.walk(landing) for f in files if ".part-" in f]
-    assert leftovers == []
-
-
-def test_stale_regions_are_downloaded_then_ingested(spark):
-    import datetime as dt
-
-    from lodestone.plans import refresh as rf
-    from lodestone.plans.store import Store
-    from tests import dbf_writer as w
-
-    # Made-up remote directory served from local files.
-    remote = tempfile.mkdtemp(prefix="lodestone-remote-")
-    rows = [dict(NUMERO=1, ANO=2020, AREA_HA=1.5, ID=1, PROCESSO="p", FASE="F",
-                 ULT_EVENTO="1 - A EM 01/02/2020", NOME="N", SUBS="S", USO="U", UF="",
-                 DTREG=None, ATIVO="T")]
-    with open(os.path.join(remote, "AC.zip"), "wb") as f:
-        f.write(w.archive("AC", rows))
-    landing = tempfile.mkdtemp(prefix="lodestone-landing-")
-    stale = [("AC", dt.datetime(2024, 1, 1)), ("MG", dt.datetime(2024, 1, 1))]
-    files, statuses = rf.fetch_stale_archives(spark, stale, f"file://{remote}", landing)
-    assert {s["key"]: s["error"] is None for s in statuses} == {"AC": True, "MG": False}
-    store = Store(tempfile.mkdtemp(prefix="lodestone-store-"))
-    result = {s["uf"]: (s["live_records"], s["error"]) for s in rf.ingest(spark, store, files, stale, "u")}
-    assert result == {"AC": (1, None), "MG": (None, "no_archive")}
-    assert [r.UF for r in spark.read.parquet(store.raw).collect()] == ["AC"]
+from hashlib import sha256
+
+from lodestone.sources.fetch import answers, fetch_urls, recorded_answers
+
+SITE = "file_id long, url string, served_from timestamp, status int, body binary"
+
+
+def _landed(folder) -> list[str]:
+    return sorted(name for _, _, names in os.walk(folder) for name in names if not name.startswith("."))
+
+
+def test_downloads_land_whole_and_failures_leave_nothing(spark, tmp_path):
+    # file:// addresses stand in for a server.
+    remote, landing = tmp_path / "remote", tmp_path / "landing"
+    remote.mkdir()
+    for name, data in (("AC.zip", b"a" * 3_000_000), ("MG.zip", b"")):
+        (remote / name).write_bytes(data)
+    requests = [(k, f"file://{remote}/{k}.zip") for k in ("AC", "MG", "SP")]
+    found = {r.key: r for r in fetch_urls(spark.createDataFrame(requests, "key string, url string"), f"file://{landing}", 2).collect()}
+    assert (found["AC"].n_bytes, found["AC"].sha256) == (3_000_000, sha256(b"a" * 3_000_000).hexdigest())
+    assert found["AC"].path.startswith(f"file://{landing}/") and found["AC"].error is None
+    assert found["MG"].n_bytes == 0 and found["MG"].error is None
+    assert found["SP"].path is None and found["SP"].n_bytes is None and found["SP"].error
+    assert _landed(landing) == ["AC.zip", "MG.zip"]
+
+
+def test_recorded_answers_as_of_a_time(spark, tmp_path):
+    day = [dt.datetime(2024, 1, d) for d in range(1, 5)]
+    rows = [
+        (1, "s/AC.zip", day[0], 200, b"old"),
+        (5, "s/AC.zip", day[1], 200, b"tie, smaller id"),
+        (7, "s/AC.zip", day[1], 200, b"new"),
+        (2, "s/AC.zip", day[3], 404, b"gone"),
+        (3, "t/AC.zip", day[0], 200, b"<html>another directory</html>"),
+        (4, "s/MG.zip", day[2], 503, b""),
+    ]
+    site = spark.createDataFrame(rows, SITE)
+    requests = spark.createDataFrame([("AC", "s/AC.zip"), ("AC", "t/AC.zip"), ("MG", "s/MG.zip"), ("SP", "s/SP.zip")], "key string, url string")
+    found = {r.url: r for r in recorded_answers(site, day[2])(requests, str(tmp_path)).collect()}
+    assert {u: r.error for u, r in found.items()} == {
+        "s/AC.zip": None, "t/AC.zip": None, "s/MG.zip": "503", "s/SP.zip": "no_answer"}
+    with open(found["s/AC.zip"].path, "rb") as landed:
+        assert landed.read() == b"new"
+    assert found["s/AC.zip"].path != found["t/AC.zip"].path
+    assert _landed(tmp_path) == ["AC.zip", "AC.zip"]
+    assert {r.url: r.status for r in answers(site).collect()} == {"s/AC.zip": 404, "t/AC.zip": 200, "s/MG.zip": 503}

@@ -126,16 +126,16 @@ def test_archive_stream_decodes_each_path_once(spark):
     # The same landed files arrive twice, in two separate files of the stream.
     src.coalesce(1).write.parquet(f"{folder}/part-001")
     src.coalesce(1).write.parquet(f"{folder}/part-002")
-    schema = ar.decode_schema(ar.read_dbf_headers(ar.normalize_files(src)))
+    layouts = ar.table_layouts(ar.inspect_archives(ar.normalize_files(src)))
     stream = ar.normalize_files(_stream(spark, folder, src.schema, 2)).dropDuplicates(["path"])
     work = tempfile.mkdtemp(prefix="lodestone-decode-")
     rows, errors = os.path.join(work, "rows"), os.path.join(work, "errors")
     writer = stream.writeStream.outputMode("append").foreachBatch(
-        sq.decode_batch_writer(rows, errors, schema, preset.DBF_CHARSET)
+        sq.decode_batch_writer(rows, errors, layouts, preset.DBF_CHARSET)
     )
     chg.run_until_done(writer, os.path.join(work, "checkpoint"))
     got = spark.read.parquet(rows).drop("batch_id")
-    want = ar.tag_region(ar.scan_dbf(ar.normalize_files(src), schema))
+    want = ar.tag_region(ar.scan_dbf(ar.normalize_files(src), layouts))
     assert rows_of(got.select(*want.columns).toPandas()) == rows_of(want.toPandas())
     failed = {r.path for r in spark.read.parquet(errors).collect()}
-    assert failed == {r.path for r in ar.extract_zip_member(ar.normalize_files(src)).collect() if r.error}
+    assert failed == {r.path for r in ar.inspect_archives(src).collect() if r.error or r.table_error}

@@ -23,11 +23,11 @@ from lodestone import preset
 # processing instructions, and start or end tags (quoted attribute values may hold '>').
 MARKUP_PATTERN = (
     r"(?is)<!--.*?-->"
-    r"|<script(?=[\s/>])(?:[^>\"']++|\"[^\"]*\"|'[^']*')*>.*?(?:</script[^>]*>|$)"
-    r"|<style(?=[\s/>])(?:[^>\"']++|\"[^\"]*\"|'[^']*')*>.*?(?:</style[^>]*>|$)"
+    r"|<script(?=[\s/>])(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+>.*?(?:</script[^>]*>|$)"
+    r"|<style(?=[\s/>])(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+>.*?(?:</style[^>]*>|$)"
     r"|<![^>]*>"
     r"|<\?[^>]*>"
-    r"|</?[a-z](?:[^>\"']++|\"[^\"]*\"|'[^']*')*>"
+    r"|</?[a-z](?:[^>\"']++|\"[^\"]*\"|'[^']*')*+>"
 )
 
 

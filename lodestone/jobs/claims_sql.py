@@ -4,6 +4,8 @@ statement of what each job returns. Tables are read as views named after the tab
 
 from __future__ import annotations
 
+from itertools import combinations
+
 _S = "'DADO NÃO CADASTRADO'"
 _EVENT = r"'(\d+) - (.*) EM (\d{2})/(\d{2})/\d{4}'"
 
@@ -285,3 +287,25 @@ r AS (SELECT DISTINCT numero, ano, uf FROM ({CLEAN_CLAIMS_SQL}))
 SELECT r.uf AS estado, p.subs, count(*) AS claims
 FROM p JOIN r ON p.numero = r.numero AND p.ano = r.ano GROUP BY r.uf, p.subs
 """
+
+_HOLDER = "regexp_replace(upper(strip_accents(nome)), '[^\\p{L}\\p{Nd}]', '', 'g')"
+UNIFY_HOLDER_NAMES_SQL = f"""
+WITH n AS (SELECT nome, count(*) AS claims, coalesce(nullif({_HOLDER}, ''), ' ' || nome) AS key
+           FROM ({BUILD_ENTITIES_SQL}) GROUP BY nome)
+SELECT nome, claims, first_value(nome) OVER (PARTITION BY key ORDER BY claims DESC, nome) AS holder,
+       CAST(sum(claims) OVER (PARTITION BY key) AS BIGINT) AS holder_claims
+FROM n
+"""
+
+# One row per claim and combination first, so that grouping sets count no claim twice.
+DASHBOARD_TOTALS_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{",".join(level)}' AS level, {", ".join(c if c in level else f"NULL AS {c}" for c in ("estado", "fase", "subs", "uso"))},
+       count(*) AS claims, sum(area_ha) AS area_ha, count(DISTINCT nome) AS holders
+FROM (SELECT DISTINCT p.numero, p.ano, p.nome, p.area_ha{"".join(f", {c}" for c in level)}
+      FROM ({BUILD_ENTITIES_SQL}) p JOIN ({PROJECT_DETAIL_SQL}) f ON p.numero = f.numero AND p.ano = f.ano)
+GROUP BY {", ".join(level) if level else "()"} HAVING count(*) > 0
+"""
+    for size in range(5)
+    for level in combinations(("estado", "fase", "subs", "uso"), size)
+)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from lodestone import preset
 from lodestone.functions.text import trimmed_length
-from lodestone.operators.joins import semi_join_keys
 
 
 def _row_ids(table: str) -> list[Column]:
@@ -118,8 +117,8 @@ def check_foreign_key(
     """Child rows whose key has no parent row; rows with a null key column are exempt.
 
     The orphan keys are found on distinct key sets first (both sides pre-aggregated, so no
-    hot key reaches one task whole). Only the child rows of those keys are then selected,
-    with a broadcast when the orphan set is proven small.
+    hot key reaches one task whole). Only the child rows of those keys are then selected;
+    adaptive execution broadcasts a small orphan set and splits the rows of a hot key.
     """
     parent_key = list(parent_key or key)
     key = list(key)
@@ -128,7 +127,7 @@ def check_foreign_key(
         *[F.col(p).alias(k) for p, k in zip(parent_key, key)]
     ).distinct()
     orphans = child_keys.join(parent_keys, key, "left_anti")
-    return semi_join_keys(child.dropna(how="any", subset=key), orphans, key)
+    return child.dropna(how="any", subset=key).join(orphans, key, "left_semi")
 
 
 def _stack(rows: list[tuple[str, str, str, Column]]) -> list[Column]:

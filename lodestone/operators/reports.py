@@ -96,7 +96,8 @@ def dedup_conflicts(required_rows: DataFrame) -> DataFrame:
     variants = required_rows.groupBy(*nine).agg(
         F.count(F.lit(1)).alias("n"), F.min(preset.ROW_ORDER).alias("first_row")
     )
-    area = F.nanvl(F.col("area_ha"), F.lit(None))
+    # Exact numbers: a small area must survive being added to and taken from a large one.
+    area = F.nanvl(F.col("area_ha"), F.lit(None)).try_cast("decimal(24,6)")
     per_key = variants.groupBy(*key).agg(
         F.sum("n").alias("n_rows"),
         F.count(F.lit(1)).alias("n_variants"),
@@ -110,9 +111,8 @@ def dedup_conflicts(required_rows: DataFrame) -> DataFrame:
         "n_variants",
         "kept_src_row",
         (
-            F.coalesce(F.col("_all_area"), F.lit(0.0))
-            - F.coalesce(F.col("_kept_area"), F.lit(0.0))
-        ).alias("dropped_area"),
+            F.coalesce(F.col("_all_area"), F.lit(0)) - F.coalesce(F.col("_kept_area"), F.lit(0))
+        ).cast("double").alias("dropped_area"),
     )
 
 

@@ -12,9 +12,12 @@ groups by name.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable
+import csv
+import re
+from collections.abc import Iterable, Iterator
+from io import TextIOWrapper
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -77,53 +80,27 @@ def write_csv_partitions(
     return list(targets)
 
 
-def _file_headers(spark: SparkSession, root: str) -> dict[str, str]:
-    """First line of every CSV file under ``root``: one short read per file, no data pass."""
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(conf)
-    out: dict[str, str] = {}
-    files = fs.listFiles(base, True)
-    while files.hasNext():
-        status = files.next()
-        p = status.getPath()
-        name = p.getName()
-        if name.startswith((".", "_")) or not name.endswith(".csv"):
-            continue
-        stream = fs.open(p)
-        try:
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            line = reader.readLine()
-        finally:
-            stream.close()
-        if line is not None:
-            out[p.toString()] = line
-    return out
-
-
-def _split_header(line: str) -> list[str]:
-    cols, cur, quoted, i = [], [], False, 0
-    while i < len(line):
-        ch = line[i]
-        if quoted:
-            if ch == '"' and i + 1 < len(line) and line[i + 1] == '"':
-                cur.append('"')
-                i += 1
-            elif ch == '"':
-                quoted = False
-            else:
-                cur.append(ch)
-        elif ch == '"':
-            quoted = True
-        elif ch == ",":
-            cols.append("".join(cur))
-            cur = []
-        else:
-            cur.append(ch)
-        i += 1
-    cols.append("".join(cur))
-    return cols
+def file_headers(spark: SparkSession, root: str) -> DataFrame:
+    """(path, header) of every CSV file under ``root``: its column names, from its first line alone."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs as filesystems
+
+        for batch in batches:
+            headers = []
+            for path in batch.column(0).to_pylist():
+                fs, name = filesystems.FileSystem.from_uri(_with_authority(path))
+                with TextIOWrapper(fs.open_input_stream(name), "utf-8", newline="") as lines:
+                    headers.append(next(csv.reader(lines), None))  # None: an empty file
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(headers, pa.list_(pa.string()))], names=["path", "header"])
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").load(root)
+    return files.select("path").mapInArrow(run, "path string, header array<string>").where("header is not null")
+
+
+def _with_authority(path: str) -> str:
+    """Spark writes local paths as file:/x, which other readers want as file:///x."""
+    return re.sub(r"^file:/(?!/)", "file:///", path)
 
 
 def scan_typed_csv(
@@ -135,11 +112,9 @@ def scan_typed_csv(
     names). Empty unquoted fields are null; quoted empty fields are ''.
     """
     types = {f.name: f for f in schema.fields}
-    groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for path, line in sorted(_file_headers(spark, root).items()):
-        groups[tuple(_split_header(line))].append(path)
+    groups = file_headers(spark, root).groupBy("header").agg(F.collect_list("path").alias("paths"))
     parts = []
-    for header, paths in groups.items():
+    for header, paths in groups.collect():  # one for each order of columns in use
         unknown = [c for c in header if c not in types]
         if unknown:
             raise ValueError(f"CSV header has undeclared columns: {', '.join(unknown)}")

@@ -158,17 +158,46 @@ def test_dedup_conflicts_counts_dropped_area(spark):
         (1, 1, 2020, 2.0, 1, "x", "F", "e", "N", "S", "U", "AC"),
         (2, 1, 2020, None, 1, "x", "F", "e", "N", "S", "U", "AC"),
         (3, 1, 2020, 2.0, 1, "x", "F", "e", "N", "S", "U", "AC"),
+        (6, 3, 2020, 9e15, 1, "x", "F", "e", "N", "S", "U", "AC"),
+        (7, 3, 2020, 0.07, 1, "x", "F", "e", "N", "S", "U", "AC"),
         (4, 2, 2020, 5.0, 1, "x", "F", "e", "N", "S", "U", "AC"),
         (5, 2, 2020, 5.0, 1, "x", "F", "e", "N", "S", "U", "AC"),
     ]
     req = cl.drop_missing_required(cl.prepare_claims(_raw(spark, rows)))
-    got = rp.dedup_conflicts(req).collect()
-    assert len(got) == 1
-    r = got[0]
+    r, large = sorted(rp.dedup_conflicts(req).collect())
+    assert large.dropped_area == 0.07
     assert (r.numero, r.n_rows, r.n_variants, r.kept_src_row) == ("1", 4, 3, 0)
     assert r.dropped_area == pytest.approx(4.0)
 
 
+def test_spellings_of_a_holder_share_one_name(spark):
+    # Made-up names; accents as single letters and as marks, and names of punctuation only.
+    names = ["Mineração São João Ltda", "MINERACAO SAO JOAO LTDA.", "MINERACAO SAO JOAO LTDA.", "minerac\u0327a\u0303o-são joão ltda",
+             "MINERACAO SAO JOAO", "A 1", "a1", "---", "...", "..."]
+    found = {r.nome: (r.claims, r.holder, r.holder_claims)
+             for r in rp.unify_holder_names(spark.createDataFrame([(n,) for n in names], "nome string")).collect()}
+    company = (2, "MINERACAO SAO JOAO LTDA.", 4)
+    assert found["MINERACAO SAO JOAO LTDA."] == company
+    assert found["Mineração São João Ltda"] == found["minerac\u0327a\u0303o-são joão ltda"] == (1, *company[1:])
+    assert found["MINERACAO SAO JOAO"] == (1, "MINERACAO SAO JOAO", 1)
+    assert found["a1"] == (1, "A 1", 2)  # a tie goes to the smaller
+    assert found["---"] == (1, "---", 1) and found["..."] == (2, "...", 2)
+    assert all(found[holder][1] == holder for _, holder, _ in found.values())
+
+
+def test_dashboard_counts_a_claim_once(spark):
+    processos = spark.createDataFrame([("1", "2020", "N", 2.0, "OURO", None), ("2", "2020", "N", 1.0, None, None)],
+                                      "numero string, ano string, nome string, area_ha double, subs string, uso string")
+    places = [("1", "2020", "F", "AC"), ("1", "2020", "F", "MG"), ("1", "2020", "G", "MG"), ("2", "2020", "F", "AC")]
+    fases = spark.createDataFrame(places, "numero string, ano string, fase string, estado string")
+    found = {(r.level, r.estado, r.fase, r.subs): (r.claims, r.area_ha, r.holders) for r in rp.dashboard_totals(processos, fases).collect()}
+    assert found["", None, None, None] == (2, 3.0, 1)
+    assert found["estado", "MG", None, None] == (1, 2.0, 1)
+    assert found["fase", None, "F", None] == (2, 3.0, 1)
+    assert found["subs", None, None, None] == (1, 1.0, 1)
+    assert rp.dashboard_totals(processos.limit(0), fases).collect() == []
+
+
 def test_quarantine_lists_reasons_in_order(spark):
     rows = [
         (0, None, 2020, 1.0, 1, "x", "F", "e", SENT, "S", "U", "AC"),
@@ -204,15 +233,10 @@ def test_constraint_checks_find_injected_faults(spark):
     assert [(r.numero, r.ano) for r in fk] == [("9", "2020")]
 
 
-def test_foreign_key_check_without_broadcast(spark):
-    from lodestone.operators import joins
-
+def test_foreign_key_check_exempts_null_keys(spark):
     child = spark.createDataFrame(
         [("1", "2020", 1), ("9", "2020", 2), ("9", "2020", 3), (None, "2020", 4)],
         "numero string, ano string, src_row bigint",
     )
     parent = spark.createDataFrame([("1", "2020")], "numero string, ano string")
-    orphans = child.select("numero", "ano").dropna().distinct().join(parent, ["numero", "ano"], "left_anti")
-    shuffled = joins.semi_join_keys(child.dropna(), orphans, ["numero", "ano"], max_broadcast_keys=0)
-    assert sorted(r.src_row for r in shuffled.collect()) == [2, 3]
     assert sorted(r.src_row for r in cs.check_foreign_key(child, parent, ["numero", "ano"]).collect()) == [2, 3]

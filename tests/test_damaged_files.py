@@ -15,6 +15,7 @@ from lodestone.plans import refresh as rf
 from lodestone.plans.store import Store, read_loads
 from lodestone.sources import archives as ar
 from tests import dbf_writer as w
+from tests.listing_reference import page_text
 
 URL = "https://example.test/claims/"
 FILES = "path string, modification_time timestamp, length bigint, content binary"
@@ -95,6 +96,13 @@ def test_long_markup_leaves_no_text(spark, page, text):
     assert got == text
 
 
+@pytest.mark.parametrize("tag, text", [("a", "xyz"), ("script", "xz"), ("style", "xz")])
+def test_tags_with_very_many_attributes(spark, tag, text):
+    page = f"x<{tag} " + """b="1>" c='2' d """ * 100_000 + f">y</{tag}>z"
+    got = spark.createDataFrame([(page,)], "page string").select(html_to_text(F.col("page")).alias("t")).first().t
+    assert got == text == page_text(page)
+
+
 def test_an_unclosed_long_tag_does_not_fail(spark):
     page = "a<b " + "x" * 200_000
     assert spark.createDataFrame([(page,)], "page string").select(html_to_text(F.col("page"))).first()[0].startswith("a")

@@ -35,23 +35,30 @@ def ranked(grams: np.ndarray, size: int) -> np.ndarray:
     return (order & np.uint64(0xFFFFFFFF)).astype(np.uint32)
 
 
+def least_hashes(wanted: int, rows: int) -> int:
+    """The 64-bit hash up to which about ``wanted`` of some rows lie; the greatest if there are fewer."""
+    return -(2**63) + min(2**64 - 1, wanted * 2**64 // max(rows, 1))
+
+
 def learn_profiles(
     docs: DataFrame,
     size: int = 400,
-    sample_docs: int = 20_000,
+    sample_docs: int = 5_000,
     lang_col: str = "lang",
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> dict[str, np.ndarray]:
     """The ``size`` most frequent n-grams per language, from rows with a known language.
 
-    About ``sample_docs`` rows are read for this in all, chosen by a hash of their id.
+    Up to ``sample_docs`` rows of each language are read for this, those whose id has the least
+    hash, so that rare languages are learned as well as common ones, however large the table.
     """
-    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    share = min(1.0, sample_docs / max(labelled.count(), 1))
-    chosen = labelled.where(
-        F.pmod(F.xxhash64(F.coalesce(F.col(id_col).cast("string"), F.lit(""))), F.lit(1_000_000)) < int(share * 1_000_000)
-    ) if share < 1 else labelled
+    labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).withColumn("lang_", F.col(lang_col))
+    hashed = F.xxhash64(F.coalesce(F.col(id_col).cast("string"), F.lit("")))
+    per_lang = {r["lang_"]: r["n"] for r in labelled.groupBy("lang_").agg(F.count("*").alias("n")).collect()}
+    # Hashes are even: this share of their range holds the wanted number of rows of a language.
+    reach = F.create_map(*[F.lit(x) for lang, n in per_lang.items() for x in (lang, least_hashes(sample_docs, n))])
+    chosen = labelled.where(hashed <= reach[F.col("lang_")]) if per_lang else labelled
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -3,8 +3,9 @@
 A line is its set of words. Two lines are alike when their sets' Jaccard similarity reaches
 a threshold. Sorted by rarity over the whole collection, alike lines share two neighbouring
 words near their start, so lines meet by the first such pairs only; a pair is seldom shared
-by chance, where a single word of a long line often is. Length and position rule out more
-without losing lines that are alike; the rest are compared word by word. Equal sets meet by
+by chance, where a single word of a long line often is. Length, position and a 128-bit digest
+of the words rule out nearly all others without losing lines that are alike; the rest are
+compared word by word. Equal sets meet by
 a hash of the set, so the shortest lines, which are alike only when equal, need no pairs.
 """
 
@@ -30,7 +31,7 @@ from lodestone.session import new_work_dir
 RARITY_BITS = 20
 CHUNKS = 64
 BUNCH_BYTES = 1 << 18
-PREFIX = np.dtype([("pair", "<u8"), ("line", "<u8"), ("n", "<u4"), ("at", "<u4")])
+PREFIX = np.dtype([("pair", "<u8"), ("line", "<u8"), ("odd", "<u8", (2,)), ("n", "<u4"), ("at", "<u4")])
 
 
 def bunches(column: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
@@ -137,6 +138,17 @@ def rarity_ranks(surveyed: DataFrame) -> np.ndarray:
     return ranks
 
 
+def odd_bits(words: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """Per set of words, 128 bits: which of as many classes hold an odd number of its words.
+
+    Two sets differ in at least as many words as their bits differ.
+    """
+    bit = (mixed(words) >> np.uint64(57)).astype(np.uint64)
+    one = np.uint64(1) << (bit & np.uint64(63))
+    halves = np.stack([np.where(bit < 64, one, np.uint64(0)), np.where(bit < 64, np.uint64(0), one)], axis=1)
+    return np.bitwise_xor.reduceat(halves, heads) if len(heads) else halves
+
+
 def least_overlap(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
     """Words that sets of sizes a and b share at least when they are alike."""
     return np.ceil(similarity / (1 + similarity) * (a.astype(np.int64) + b) - 1e-9).astype(np.int64)
@@ -181,7 +193,7 @@ def candidate_links(texts: DataFrame, ranks: np.ndarray, similarity: float) -> D
                     of = x.of[chosen]
                     after = np.append(own[1:], np.uint64(0))[: len(own)][chosen]
                     out["pair"], out["at"] = mixed(own[chosen] + np.uint64(3) * mixed(after)), at[chosen]
-                    out["line"], out["n"] = x.name[of], x.n[of]
+                    out["line"], out["n"], out["odd"] = x.name[of], x.n[of], odd_bits(x.words, x.heads)[of]
                     found.append(out)
                 records = np.concatenate([np.empty(0, PREFIX), *found])
                 if len(records):
@@ -194,12 +206,15 @@ def candidate_links(texts: DataFrame, ranks: np.ndarray, similarity: float) -> D
         names, node = np.unique(x["line"], return_inverse=True)
         roots, found = np.arange(len(names)), []
         pairs_of, n, at = np.ascontiguousarray(x["pair"]), x["n"].astype(np.int64), x["at"].astype(np.int64)
+        odd = np.ascontiguousarray(x["odd"])
         for i, j in same_key_pairs(pairs_of):
             need = least_overlap(n[i], n[j], similarity)
             # Too unlike in length (unequal sets of one size lack a word each); or too few
             # pairs left from where they first meet.
             alike = np.minimum(n[i], n[j]) - (n[i] == n[j]) >= need
             alike &= np.minimum(n[i] - at[i], n[j] - at[j]) >= 3 * need - n[i] - n[j]
+            i, j, most = i[alike], j[alike], (n[i] + n[j] - 2 * need)[alike]
+            alike = np.bitwise_count(odd[i] ^ odd[j]).sum(axis=1, dtype=np.int64) <= most
             found += join_trees(roots, node[i[alike]], node[j[alike]])
         pairs = names[np.array(found, np.int64).reshape(-1, 2)].view(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
@@ -265,7 +280,7 @@ def drop_repeated_lines(
     texts = docs.select(
         F.col(id_col).cast("long").alias("id"),
         F.col(text_col).cast("binary").alias("text"),
-        F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in docs.columns]).dropFields(text_col).alias("rest"),
+        F.struct(F.lit(0).alias("c"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c != text_col]).alias("rest"),
     )
     usable = texts.where("id is not null and text is not null").select("id", "text")
 
@@ -375,8 +390,8 @@ def drop_repeated_lines(
         .select("id", "text", "gone", "rest")
         .mapInArrow(cut, out)
         .select(
-            *[F.col("text").cast("string").alias(c) if c == text_col else F.col("rest")[c].alias(c)
-              for c in docs.columns if c not in added],
+            *[F.col("text").cast("string").alias(c) if c == text_col else F.col("rest")[f"c{i}"].alias(c)
+              for i, c in enumerate(docs.columns) if c not in added],
             *added,
         )
     )

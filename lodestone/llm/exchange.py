@@ -33,8 +33,21 @@ def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def scatter(records: np.ndarray, key: str, parts: int) -> pa.RecordBatch:
-    """Pack and compress ``records`` by the partition of their field ``key`` (unsigned 64-bit)."""
+def planes(records: np.ndarray) -> bytes:
+    """The records' first bytes, then their second bytes and so on: small and rising numbers compress well."""
+    return np.ascontiguousarray(records.view(np.uint8).reshape(len(records), -1).T).tobytes()
+
+
+def unplaned(data: bytes, dtype: np.dtype) -> np.ndarray:
+    """The records of ``planes``."""
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(dtype.itemsize, -1).T).view(dtype).ravel()
+
+
+def scatter(records: np.ndarray, key: str, parts: int, numbers: bool = False) -> pa.RecordBatch:
+    """Pack and compress ``records`` by the partition of their field ``key`` (64-bit).
+
+    ``numbers`` says that they hold numbers only, no text, and is to be given to ``gather`` too.
+    """
     import zstandard
 
     pack = zstandard.ZstdCompressor(level=1)
@@ -46,7 +59,7 @@ def scatter(records: np.ndarray, key: str, parts: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [
             pa.array(part[cuts], pa.int32()),
-            pa.array([pack.compress(records[a:b].tobytes()) for a, b in zip(cuts, ends)], pa.binary()),
+            pa.array([pack.compress(planes(records[a:b]) if numbers else records[a:b].tobytes()) for a, b in zip(cuts, ends)], pa.binary()),
         ],
         names=["part", "records"],
     )
@@ -57,15 +70,32 @@ def deal(packed: DataFrame, parts: int) -> DataFrame:
     return packed.repartitionById(parts, "part").select("records")
 
 
-def gather(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> np.ndarray:
+def gather(batches: Iterable[pa.RecordBatch], dtype: np.dtype, numbers: bool = False) -> np.ndarray:
     """All records that reached this task."""
     import zstandard
 
     unpack = zstandard.ZstdDecompressor()
-    found = [np.frombuffer(unpack.decompress(x.as_buffer()), dtype) for b in batches for x in b.column(0)]
+    read = unplaned if numbers else np.frombuffer
+    found = [read(unpack.decompress(x.as_buffer()), dtype) for b in batches for x in b.column(0)]
     return np.concatenate(found) if found else np.zeros(0, dtype)
 
 
+def by_document(packed: DataFrame, parts: int, dtype: np.dtype, name: str) -> DataFrame:
+    """(id, ``name``): one row per document of packed number records, whose field ``doc`` holds its id."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = gather(batches, dtype, numbers=True)
+        records = records[np.argsort(records["doc"], kind="stable")]
+        cuts = np.flatnonzero(np.append(True, records["doc"][1:] != records["doc"][:-1])) if len(records) else np.zeros(0, int)
+        ends = np.append(cuts[1:], len(records))
+        for low in range(0, len(cuts), 10_000):
+            some = slice(low, low + 10_000)
+            lists = [records[a:b].tobytes() for a, b in zip(cuts[some], ends[some])]
+            yield pa.RecordBatch.from_arrays([pa.array(records["doc"][cuts[some]]), pa.array(lists, pa.binary())], names=["id", name])
+
+    return deal(packed, parts).mapInArrow(merge, f"id long, {name} binary")
+
+
 def same_key_pairs(keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Index pairs (i, j), i < j, with equal keys in a sorted array, one distance at a time.
 

@@ -17,12 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestone.llm.exchange import PACKED_SCHEMA, deal, gather, partitions, scatter
+from lodestone.llm.exchange import PACKED_SCHEMA, by_document, deal, gather, partitions, scatter
 from lodestone.llm.suffixes import sort_windows
 
 PART = 16
 USE = np.dtype([("key", "<u8"), ("doc", "<i8")])
-SPAN = np.dtype([("start", "<i8"), ("end", "<i8"), ("row", "<u4")])
+SPAN = np.dtype([("doc", "<i8"), ("start", "<i8"), ("end", "<i8"), ("row", "<u4")])
 
 
 def string_keys(data: bytes, length: int) -> np.ndarray:
@@ -87,7 +87,7 @@ def repeated_spans(
 ) -> DataFrame:
     """(id, text, spans): the UTF-8 bytes of every text with what an earlier document holds.
 
-    ``spans`` lists packed (start, end, row) stretches, ``row`` being a checksum of the text
+    ``spans`` holds packed SPAN records: stretches from start to end, ``row`` being a checksum of the text
     they belong to, so that rows with one id and different texts stay apart.
     """
     if length < 2 * PART:
@@ -112,36 +112,29 @@ def repeated_spans(
                     found.append(uses)
                 uses = np.concatenate(found)
                 if len(uses):
-                    yield scatter(uses, "key", parts)
+                    yield scatter(uses, "key", parts, numbers=True)
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses = gather(batches, USE)
+        uses = gather(batches, USE, numbers=True)
         uses = uses[np.argsort(uses["key"], kind="stable")]
-        cuts = np.flatnonzero(np.append(True, uses["key"][1:] != uses["key"][:-1])) if len(uses) else np.zeros(0, int)
-        if len(cuts):
+        if len(uses):
+            cuts = np.flatnonzero(np.append(True, uses["key"][1:] != uses["key"][:-1]))
             several = np.minimum.reduceat(uses["doc"], cuts) < np.maximum.reduceat(uses["doc"], cuts)
             uses = uses[np.repeat(several, np.diff(np.append(cuts, len(uses))))]
-            uses = uses[np.argsort(uses["doc"], kind="stable")]
         if len(uses):
-            cuts = np.flatnonzero(np.append(True, uses["doc"][1:] != uses["doc"][:-1]))
-            lists = np.split(np.ascontiguousarray(uses["key"]), cuts[1:])
-            for at in range(0, len(cuts), 10_000):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(uses["doc"][cuts[at : at + 10_000]]), pa.array([x.tobytes() for x in lists[at : at + 10_000]], pa.binary())],
-                    names=["id", "keys"],
-                )
+            yield scatter(uses[np.argsort(uses["doc"], kind="stable")], "doc", parts, numbers=True)
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low in range(0, batch.num_rows, 500):
                 some, found = batch.slice(low, 500), []
-                for doc, text, lists in zip(some.column(0).to_pylist(), some.column(1), some.column(2).to_pylist()):
-                    if lists is None:
+                for doc, text, uses in zip(some.column(0).to_pylist(), some.column(1), some.column(2).to_pylist()):
+                    if uses is None:
                         continue
                     data = text.as_py()
                     own = string_keys(data, length)
                     starts, ends = runs(own, most)
-                    chosen = np.isin(own[starts], np.frombuffer(b"".join(lists), "<u8"))
+                    chosen = np.isin(own[starts], np.frombuffer(uses, USE)["key"])
                     starts, ends = starts[chosen], ends[chosen]
                     out = np.zeros(len(starts), record)
                     out["key"], out["doc"], out["row"] = own[starts], doc, zlib.crc32(data)
@@ -170,22 +163,17 @@ def repeated_spans(
                 heads, tails = np.flatnonzero(breaks), np.flatnonzero(np.append(breaks[1:], True))
                 spans = np.empty(len(heads), SPAN)
                 spans["start"], spans["end"] = start[heads], start[tails] + length
-                spans["row"] = some["row"][which[heads]]
-                docs_of = some["doc"][which[heads]]
-                cuts = np.flatnonzero(np.append(True, docs_of[1:] != docs_of[:-1]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(docs_of[cuts]), pa.array([x.tobytes() for x in np.split(spans, cuts[1:])], pa.binary())],
-                    names=["id", "spans"],
-                )
+                spans["row"], spans["doc"] = some["row"][which[heads]], some["doc"][which[heads]]
+                yield scatter(spans, "doc", parts, numbers=True)
             at = to
 
     found = deal(texts.where("id is not null").mapInArrow(keys, PACKED_SCHEMA), parts)
-    wanted = found.mapInArrow(shared, "id long, keys binary").groupBy("id").agg(F.collect_list("keys").alias("keys"))
+    wanted = by_document(found.mapInArrow(shared, PACKED_SCHEMA), parts, USE, "keys")
     # An outer join, as the last one is: an inner join would filter the texts before their
     # exchange, which the two could then not share.
     runs_of = by_id.join(wanted, "id", "left").select("id", "text", "keys").mapInArrow(contents, PACKED_SCHEMA)
-    spans = deal(runs_of, parts).mapInArrow(compare, "id long, spans binary")
-    return by_id.join(spans.groupBy("id").agg(F.collect_list("spans").alias("spans")), "id", "left")
+    spans = by_document(deal(runs_of, parts).mapInArrow(compare, PACKED_SCHEMA), parts, SPAN, "spans")
+    return by_id.join(spans, "id", "left")
 
 
 def remove_repeated(
@@ -203,9 +191,9 @@ def remove_repeated(
         for batch in batches:
             for low in range(0, batch.num_rows, 1_000):
                 some, rows = batch.slice(low, 1_000), []
-                for text, lists in zip(some.column(1), some.column(2).to_pylist()):
+                for text, found in zip(some.column(1), some.column(2).to_pylist()):
                     data = text.as_py()
-                    spans = np.frombuffer(b"".join(lists or []), SPAN)
+                    spans = np.frombuffer(found or b"", SPAN)
                     spans = np.sort(spans[spans["row"] == zlib.crc32(data)], order="start") if len(spans) else spans
                     if not len(spans):
                         rows.append((len(data), 0, 0, data))

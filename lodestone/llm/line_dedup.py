@@ -1,12 +1,11 @@
 """Lines that nearly repeat an earlier line: an exact set-similarity join on their words.
 
 A line is its set of words. Two lines are alike when their sets' Jaccard similarity reaches
-a threshold. Sorted by rarity over the whole collection, alike lines share two neighbouring
-words near their start, so lines meet by the first such pairs only; a pair is seldom shared
-by chance, where a single word of a long line often is. Length, position and a 128-bit digest
-of the words rule out nearly all others without losing lines that are alike; the rest are
+a threshold. Sorted by rarity over the whole collection, alike lines share one of their first
+words, so lines meet by those only. Length, position and a 64-bit digest of the words rule
+out nearly all others without losing lines that are alike; the rest are
 compared word by word. Equal sets meet by
-a hash of the set, so the shortest lines, which are alike only when equal, need no pairs.
+a hash of the set, so the shortest lines, which are alike only when equal, need no more.
 """
 
 from __future__ import annotations
@@ -31,7 +30,7 @@ from lodestone.session import new_work_dir
 RARITY_BITS = 20
 CHUNKS = 64
 BUNCH_BYTES = 1 << 18
-PREFIX = np.dtype([("pair", "<u8"), ("line", "<u8"), ("odd", "<u8", (2,)), ("n", "<u4"), ("at", "<u4")])
+PREFIX = np.dtype([("word", "<u8"), ("line", "<u8"), ("odd", "<u8"), ("n", "<u4"), ("at", "<u4")])
 
 
 def bunches(column: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
@@ -139,14 +138,12 @@ def rarity_ranks(surveyed: DataFrame) -> np.ndarray:
 
 
 def odd_bits(words: np.ndarray, heads: np.ndarray) -> np.ndarray:
-    """Per set of words, 128 bits: which of as many classes hold an odd number of its words.
+    """Per set of words, 64 bits: which of as many classes hold an odd number of its words.
 
     Two sets differ in at least as many words as their bits differ.
     """
-    bit = (mixed(words) >> np.uint64(57)).astype(np.uint64)
-    one = np.uint64(1) << (bit & np.uint64(63))
-    halves = np.stack([np.where(bit < 64, one, np.uint64(0)), np.where(bit < 64, np.uint64(0), one)], axis=1)
-    return np.bitwise_xor.reduceat(halves, heads) if len(heads) else halves
+    bits = np.uint64(1) << (mixed(words) >> np.uint64(58))
+    return np.bitwise_xor.reduceat(bits, heads) if len(heads) else bits
 
 
 def least_overlap(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
@@ -157,10 +154,8 @@ def least_overlap(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray
 def candidate_links(texts: DataFrame, ranks: np.ndarray, similarity: float) -> DataFrame:
     """Links (a, b) between names of lines; lines that are alike are connected by them.
 
-    A word that only one of two lines has breaks at most two of its own neighbour pairs and
-    one of the other's. Of a line's n - 1 pairs, a line that is alike therefore lacks at most
-    2 (1 - similarity) n, and has one among that many and one more. Above a similarity of 2/3
-    every line that can be alike to another set has that many pairs.
+    Lines that are alike lack at most n - similarity * n of each other's words, so they share
+    one among the rarest that many and one more.
     """
     parts = partitions(texts.sparkSession)
     # Shorter lines are alike to equal sets only.
@@ -184,37 +179,34 @@ def candidate_links(texts: DataFrame, ranks: np.ndarray, similarity: float) -> D
                         | (rank << (top - np.uint64(1) - bits)) | ((x.words << rest) >> (rest + np.uint64(1) + bits))
                     )
                     at = np.arange(len(order)) - x.heads[x.of]
-                    reach = np.minimum(x.n - 1, np.floor(2 * (1 - similarity) * x.n + 1e-9) + 1)
+                    reach = x.n - np.ceil(similarity * x.n - 1e-9) + 1
                     # A word that one line alone holds can't be shared.
-                    often = rank[order] > 0
-                    chosen = (at < reach[x.of]) & (x.n >= least_words)[x.of] & often & np.append(often[1:], False)[: len(often)]
-                    own = x.words[order]
+                    chosen = (at < reach[x.of]) & (x.n >= least_words)[x.of] & (rank[order] > 0)
                     out = np.empty(int(chosen.sum()), PREFIX)
                     of = x.of[chosen]
-                    after = np.append(own[1:], np.uint64(0))[: len(own)][chosen]
-                    out["pair"], out["at"] = mixed(own[chosen] + np.uint64(3) * mixed(after)), at[chosen]
+                    out["word"], out["at"] = x.words[order][chosen], at[chosen]
                     out["line"], out["n"], out["odd"] = x.name[of], x.n[of], odd_bits(x.words, x.heads)[of]
                     found.append(out)
                 records = np.concatenate([np.empty(0, PREFIX), *found])
                 if len(records):
-                    yield scatter(records, "pair", parts)
+                    yield scatter(records, "word", parts, numbers=True)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        x = gather(batches, PREFIX)
-        x = x[np.lexsort((x["line"], x["pair"]))]
-        x = x[np.append(True, (x["pair"][1:] != x["pair"][:-1]) | (x["line"][1:] != x["line"][:-1]))[: len(x)]]
+        x = gather(batches, PREFIX, numbers=True)
+        x = x[np.lexsort((x["line"], x["word"]))]
+        x = x[np.append(True, (x["word"][1:] != x["word"][:-1]) | (x["line"][1:] != x["line"][:-1]))[: len(x)]]
         names, node = np.unique(x["line"], return_inverse=True)
         roots, found = np.arange(len(names)), []
-        pairs_of, n, at = np.ascontiguousarray(x["pair"]), x["n"].astype(np.int64), x["at"].astype(np.int64)
+        words_of, n, at = np.ascontiguousarray(x["word"]), x["n"].astype(np.int64), x["at"].astype(np.int64)
         odd = np.ascontiguousarray(x["odd"])
-        for i, j in same_key_pairs(pairs_of):
+        for i, j in same_key_pairs(words_of):
             need = least_overlap(n[i], n[j], similarity)
-            # Too unlike in length (unequal sets of one size lack a word each); or too few
-            # pairs left from where they first meet.
+            # Too unlike in length (unequal sets of one size lack a word each), or too few words
+            # left from where they first meet.
             alike = np.minimum(n[i], n[j]) - (n[i] == n[j]) >= need
-            alike &= np.minimum(n[i] - at[i], n[j] - at[j]) >= 3 * need - n[i] - n[j]
+            alike &= np.minimum(n[i] - at[i], n[j] - at[j]) >= need
             i, j, most = i[alike], j[alike], (n[i] + n[j] - 2 * need)[alike]
-            alike = np.bitwise_count(odd[i] ^ odd[j]).sum(axis=1, dtype=np.int64) <= most
+            alike = np.bitwise_count(odd[i] ^ odd[j]) <= most
             found += join_trees(roots, node[i[alike]], node[j[alike]])
         pairs = names[np.array(found, np.int64).reshape(-1, 2)].view(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
@@ -274,8 +266,8 @@ def drop_repeated_lines(
     A null text stays null, with no lines; rows with a null id stay whole. Rows equal in id
     and text are one document; rows that share an id alone are ordered by a checksum.
     """
-    if not 2 / 3 < similarity <= 1:
-        raise ValueError("word pairs find all alike lines only at a similarity above 2/3, up to 1")
+    if not 0 < similarity <= 1:
+        raise ValueError("similarity must be above 0, up to 1")
     parts = partitions(docs.sparkSession)
     texts = docs.select(
         F.col(id_col).cast("long").alias("id"),

@@ -17,12 +17,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from lodestone.llm.components import connected_components
-from lodestone.llm.exchange import PACKED_SCHEMA, deal, gather, mixed, partitions, same_key_pairs, scatter
+from lodestone.llm.exchange import PACKED_SCHEMA, by_document, deal, gather, mixed, partitions, same_key_pairs, scatter
 from lodestone.llm.simhash import join_trees
 from lodestone.llm.words import WordHasher
 from lodestone.session import new_work_dir
@@ -30,6 +31,10 @@ from lodestone.session import new_work_dir
 RARITY_BITS = 20
 CHUNKS = 64
 BUNCH_BYTES = 1 << 18
+PLACE = np.dtype([("doc", "<i8"), ("place", "<i8")])
+LINE = np.dtype([("line", "<u8"), *PLACE.descr])
+MEMBER = np.dtype([("line", "<u8"), ("family", "<i8")])
+WANTED = np.dtype([*PLACE.descr, ("line", "<u8"), ("family", "<i8")])
 PREFIX = np.dtype([("word", "<u8"), ("line", "<u8"), ("odd", "<u8"), ("n", "<u4"), ("at", "<u4")])
 
 
@@ -83,31 +88,35 @@ def places(text: bytes, numbers: np.ndarray) -> np.ndarray:
 
 
 def survey(texts: DataFrame) -> DataFrame:
-    """(line, id, place) of every line, by name; and (place, counts): how many lines hold a word.
+    """(part, records) of every line, packed by name; and (place, counts): how many lines hold a word.
 
     Both come from one pass over the texts. Words are counted by the top ``RARITY_BITS`` of
     their hash, so the counts have one size whatever the input; ``place`` numbers their parts.
     """
+    parts = partitions(texts.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, counts = WordHasher(), np.zeros(1 << RARITY_BITS, np.int64)
-        names = ["line", "id", "place", "counts"]
+        names = ["part", "records", "place", "counts"]
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            ids, found = batch.column(0).to_numpy(zero_copy_only=False), []
             for first, some in bunches(batch.column(1)):
                 x = Lines(hasher, some)
                 np.add.at(counts, x.words >> np.uint64(64 - RARITY_BITS), 1)
                 sums = np.array([zlib.crc32(t) for t in some], np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x.name.view(np.int64)), pa.array(ids[first + x.text]),
-                     pa.array((sums[x.text] << np.int64(31)) | x.number), pa.nulls(len(x.n), pa.binary())],
-                    names=names,
-                )
+                lines = np.empty(len(x.n), LINE)
+                lines["line"], lines["doc"] = x.name, ids[first + x.text]
+                lines["place"] = (sums[x.text] << np.int64(31)) | x.number
+                found.append(lines)
+            packed = scatter(np.concatenate([np.empty(0, LINE), *found]), "line", parts, numbers=True)
+            none = len(packed)
+            yield pa.RecordBatch.from_arrays([*packed.columns, pa.nulls(none, pa.int64()), pa.nulls(none, pa.binary())], names=names)
         packed = [zlib.compress(p.tobytes(), 1) for p in counts.reshape(CHUNKS, -1)]
-        none = pa.nulls(CHUNKS, pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, pa.array(range(CHUNKS), pa.int64()), pa.array(packed)], names=names)
+        yield pa.RecordBatch.from_arrays(
+            [pa.nulls(CHUNKS, pa.int32()), pa.nulls(CHUNKS, pa.binary()), pa.array(range(CHUNKS), pa.int64()), pa.array(packed)], names=names
+        )
 
-    return texts.mapInArrow(run, "line long, id long, place long, counts binary")
+    return texts.mapInArrow(run, "part int, records binary, place long, counts binary")
 
 
 def rarity_ranks(surveyed: DataFrame) -> np.ndarray:
@@ -214,6 +223,55 @@ def candidate_links(texts: DataFrame, ranks: np.ndarray, similarity: float) -> D
     return deal(texts.mapInArrow(prefixes, PACKED_SCHEMA), parts).mapInArrow(meet, "a long, b long")
 
 
+def placed_lines(surveyed: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Packed by document: PLACE of lines that equal an earlier one, and WANTED first lines of families.
+
+    ``groups`` has the family (component) of each line (node) that may be alike to another.
+    """
+    parts = partitions(surveyed.sparkSession)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            members = np.empty(len(batch), MEMBER)
+            members["line"] = batch.column(0).to_numpy().view(np.uint64)
+            members["family"] = batch.column(1).to_numpy()
+            yield scatter(members, "line", parts, numbers=True)
+
+    def sorted_lines(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(lines in order, index of the first line equal to each, family members)"""
+        batches = list(batches)
+        lines, members = (
+            gather([b.filter(pc.equal(b.column(1), grouped)) for b in batches], dtype, numbers=True)
+            for grouped, dtype in ((False, LINE), (True, MEMBER))
+        )
+        lines = lines[np.lexsort((lines["place"], lines["doc"], lines["line"]))]
+        new = np.append(True, lines["line"][1:] != lines["line"][:-1])[: len(lines)]
+        return lines, np.flatnonzero(new)[np.cumsum(new) - 1] if len(lines) else np.zeros(0, int), members
+
+    def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines, first, _ = sorted_lines(batches)
+        # A whole row given twice is one document.
+        later = (lines["doc"] != lines["doc"][first]) | (lines["place"] != lines["place"][first])
+        out = np.empty(int(later.sum()), PLACE)
+        out["doc"], out["place"] = lines["doc"][later], lines["place"][later]
+        yield scatter(out, "doc", parts, numbers=True)
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines, first, members = sorted_lines(batches)
+        lines = lines[np.unique(first)]
+        at = np.searchsorted(lines["line"], members["line"])
+        out = np.empty(len(members), WANTED)
+        for name in LINE.names:
+            out[name] = lines[name][at]
+        out["family"] = members["family"]
+        yield scatter(out, "doc", parts, numbers=True)
+
+    held = surveyed.where("records is not null").select("part", "records", F.lit(False).alias("grouped"))
+    packed = groups.select("node", "component").mapInArrow(pack, PACKED_SCHEMA).withColumn("grouped", F.lit(True))
+    dealt = held.unionByName(packed).repartitionById(parts, "part").select("records", "grouped")
+    return dealt.mapInArrow(repeats, PACKED_SCHEMA), dealt.mapInArrow(firsts, PACKED_SCHEMA)
+
+
 def alike_earlier(sets: list[frozenset], similarity: float) -> list[bool]:
     """Per set, in order, whether one before it is alike.
 
@@ -276,18 +334,13 @@ def drop_repeated_lines(
     )
     usable = texts.where("id is not null and text is not null").select("id", "text")
 
-    # Written, as it is read four times; the texts are hashed twice in all.
+    # Written, as it is read twice; the texts are hashed twice in all.
     path = new_work_dir(docs.sparkSession, "lines")
     survey(usable).write.parquet(path)
     surveyed = docs.sparkSession.read.parquet(path)
-    lines = surveyed.where("line is not null").select("line", "id", "place")
-    firsts = lines.groupBy("line").agg(F.min(F.struct("id", "place")).alias("first")).select("line", "first.*")
     groups = connected_components(candidate_links(usable, rarity_ranks(surveyed), similarity))
-    wanted = (
-        groups.join(firsts, groups["node"] == firsts["line"])
-        .groupBy("id")
-        .agg(F.collect_list(F.struct("place", "line", F.col("component").alias("family"))).alias("lines"))
-    )
+    repeated, firsts = placed_lines(surveyed, groups)
+    wanted = by_document(firsts, parts, WANTED, "lines")
     by_id = texts.repartition(parts, "id")
     out = StructType([
         StructField("text", BinaryType()), StructField("n_lines", LongType()), StructField("n_removed", LongType()),
@@ -304,19 +357,19 @@ def drop_repeated_lines(
                 data = text.as_py()
                 own = data.split(b"\n")
                 at = dict(zip(places(data, np.arange(len(own))).tolist(), own))
-                for c in chosen:
-                    if c["place"] in at:
-                        found.append((c["family"], doc, c["place"], c["line"]))
-                        texts.append(at[c["place"]])
+                for _, place, _, family in np.frombuffer(chosen, WANTED).tolist():
+                    if place in at:
+                        found.append((family, doc, place))
+                        texts.append(at[place])
             rows = []
             for first, some in bunches(pa.array(texts, pa.binary())):
                 x = Lines(hasher, some)
                 for k, head, n in zip(x.text.tolist(), x.heads.tolist(), x.n.tolist()):
                     rows.append((*found[first + k], x.words[head : head + n].tobytes()))
-            columns = list(zip(*rows)) or [()] * 5
-            types = [pa.int64()] * 4 + [pa.binary()]
+            columns = list(zip(*rows)) or [()] * 4
+            types = [pa.int64()] * 3 + [pa.binary()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types)], names=["family", "id", "place", "line", "words"]
+                [pa.array(c, t) for c, t in zip(columns, types)], names=["family", "id", "place", "words"]
             )
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -324,37 +377,33 @@ def drop_repeated_lines(
             alike = alike_earlier([f[2] for f in family], similarity)
             return [f[:2] for f, gone in zip(family, alike) if gone]
 
+        def packed(gone: list[tuple]) -> pa.RecordBatch:
+            return scatter(np.array(gone, PLACE), "doc", parts, numbers=True)
+
         current, family = None, []
         for batch in batches:
             gone = []
-            for own, doc, place, words in zip(*(batch.column(k).to_pylist() for k in (0, 1, 2, 4))):
+            for own, doc, place, words in zip(*(c.to_pylist() for c in batch.columns)):
                 if own != current:
                     gone += lost(family)
                     current, family = own, []
                 if family and family[-1][:2] == (doc, place):
                     continue  # a whole row given twice is one document
                 family.append((doc, place, frozenset(np.frombuffer(words, np.uint64).tolist())))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([g[k] for g in gone], pa.int64()) for k in (0, 1)], names=["id", "place"]
-            )
-        gone = lost(family)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([g[k] for g in gone], pa.int64()) for k in (0, 1)], names=["id", "place"]
-        )
+            yield packed(gone)
+        yield packed(lost(family))
 
     # An outer join with all columns, as the last one is, so that both read one exchange of
     # the texts.
     similar = (
         by_id.join(wanted, "id", "left")
         .select("id", "text", "lines", "rest")
-        .mapInArrow(sets, "family long, id long, place long, line long, words binary")
+        .mapInArrow(sets, "family long, id long, place long, words binary")
         .repartition(parts, "family")
         .sortWithinPartitions("family", "id", "place")
-        .mapInArrow(verify, "id long, place long")
+        .mapInArrow(verify, PACKED_SCHEMA)
     )
-    first = firsts.select("line", F.col("id").alias("first_id"), F.col("place").alias("first_place"))
-    repeated = lines.join(first, "line").where("id <> first_id or place <> first_place").select("id", "place")
-    removed = repeated.union(similar).groupBy("id").agg(F.collect_set("place").alias("gone"))
+    removed = by_document(repeated.unionByName(similar), parts, PLACE, "gone")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, 1_000) for b in batches for at in range(0, b.num_rows, 1_000)):
@@ -362,7 +411,7 @@ def drop_repeated_lines(
             for text, gone in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 own = text.split(b"\n") if text is not None else []
                 if gone:
-                    lost = set(gone)
+                    lost = set(np.frombuffer(gone, PLACE)["place"].tolist())
                     where = places(text, np.arange(len(own))).tolist()
                     kept = [line for line, p in zip(own, where) if p not in lost]
                     text = b"\n".join(kept)

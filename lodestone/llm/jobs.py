@@ -62,7 +62,7 @@ def exact_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Which document stays of each group of equal texts, with a digest of every text."""
     docs = table(spark, root, "documents")
     digest = F.sha2(folded(F.col("text")).cast("binary"), 256)
-    return exact_duplicates(docs.withColumn("text_sha256", digest), carry=("text_sha256",))
+    return exact_duplicates(docs.withColumn("text_sha256", digest), digest_col="text_sha256", carry=("text_sha256",))
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -33,24 +33,35 @@ def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def planes(records: np.ndarray) -> bytes:
-    """The records' first bytes, then their second bytes and so on: small and rising numbers compress well."""
-    return np.ascontiguousarray(records.view(np.uint8).reshape(len(records), -1).T).tobytes()
+def planes(records: np.ndarray, width: int) -> bytes:
+    """The records' first bytes, then their second bytes and so on, for ``width`` bytes; then the rest.
+
+    Small, rising and repeated numbers compress well so; text does as it stands.
+    """
+    rows = records.view(np.uint8).reshape(len(records), -1)
+    return np.ascontiguousarray(rows[:, :width].T).tobytes() + rows[:, width:].tobytes()
 
 
-def unplaned(data: bytes, dtype: np.dtype) -> np.ndarray:
+def unplaned(data: bytes, dtype: np.dtype, width: int) -> np.ndarray:
     """The records of ``planes``."""
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(dtype.itemsize, -1).T).view(dtype).ravel()
+    flat = np.frombuffer(data, np.uint8)
+    n = len(flat) // dtype.itemsize
+    rows = np.empty((n, dtype.itemsize), np.uint8)
+    rows[:, :width] = flat[: n * width].reshape(width, n).T
+    rows[:, width:] = flat[n * width :].reshape(n, -1)
+    return rows.view(dtype).ravel()
 
 
-def scatter(records: np.ndarray, key: str, parts: int, numbers: bool = False) -> pa.RecordBatch:
-    """Pack and compress ``records`` by the partition of their field ``key`` (64-bit).
+def number_bytes(dtype: np.dtype) -> int:
+    """Bytes of a record before its text, a field named bytes."""
+    return dtype.fields["bytes"][1] if "bytes" in dtype.names else dtype.itemsize
 
-    ``numbers`` says that they hold numbers only, no text, and is to be given to ``gather`` too.
-    """
+
+def scatter(records: np.ndarray, key: str, parts: int) -> pa.RecordBatch:
+    """Pack and compress ``records`` by the partition of their field ``key`` (64-bit)."""
     import zstandard
 
-    pack = zstandard.ZstdCompressor(level=1)
+    pack, width = zstandard.ZstdCompressor(level=1), number_bytes(records.dtype)
     part = (mixed(records[key]) % np.uint64(parts)).astype(np.int32)
     order = np.argsort(part, kind="stable")
     part, records = part[order], records[order]
@@ -59,7 +70,7 @@ def scatter(records: np.ndarray, key: str, parts: int, numbers: bool = False) ->
     return pa.RecordBatch.from_arrays(
         [
             pa.array(part[cuts], pa.int32()),
-            pa.array([pack.compress(planes(records[a:b]) if numbers else records[a:b].tobytes()) for a, b in zip(cuts, ends)], pa.binary()),
+            pa.array([pack.compress(planes(records[a:b], width)) for a, b in zip(cuts, ends)], pa.binary()),
         ],
         names=["part", "records"],
     )
@@ -70,13 +81,13 @@ def deal(packed: DataFrame, parts: int) -> DataFrame:
     return packed.repartitionById(parts, "part").select("records")
 
 
-def gather(batches: Iterable[pa.RecordBatch], dtype: np.dtype, numbers: bool = False) -> np.ndarray:
+def gather(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> np.ndarray:
     """All records that reached this task."""
     import zstandard
 
     unpack = zstandard.ZstdDecompressor()
-    read = unplaned if numbers else np.frombuffer
-    found = [read(unpack.decompress(x.as_buffer()), dtype) for b in batches for x in b.column(0)]
+    width = number_bytes(dtype)
+    found = [unplaned(unpack.decompress(x.as_buffer()), dtype, width) for b in batches for x in b.column(0)]
     return np.concatenate(found) if found else np.zeros(0, dtype)
 
 
@@ -84,7 +95,7 @@ def by_document(packed: DataFrame, parts: int, dtype: np.dtype, name: str) -> Da
     """(id, ``name``): one row per document of packed number records, whose field ``doc`` holds its id."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = gather(batches, dtype, numbers=True)
+        records = gather(batches, dtype)
         records = records[np.argsort(records["doc"], kind="stable")]
         cuts = np.flatnonzero(np.append(True, records["doc"][1:] != records["doc"][:-1])) if len(records) else np.zeros(0, int)
         ends = np.append(cuts[1:], len(records))

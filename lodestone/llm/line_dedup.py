@@ -108,7 +108,7 @@ def survey(texts: DataFrame) -> DataFrame:
                 lines["line"], lines["doc"] = x.name, ids[first + x.text]
                 lines["place"] = (sums[x.text] << np.int64(31)) | x.number
                 found.append(lines)
-            packed = scatter(np.concatenate([np.empty(0, LINE), *found]), "line", parts, numbers=True)
+            packed = scatter(np.concatenate([np.empty(0, LINE), *found]), "line", parts)
             none = len(packed)
             yield pa.RecordBatch.from_arrays([*packed.columns, pa.nulls(none, pa.int64()), pa.nulls(none, pa.binary())], names=names)
         packed = [zlib.compress(p.tobytes(), 1) for p in counts.reshape(CHUNKS, -1)]
@@ -198,10 +198,10 @@ def candidate_links(texts: DataFrame, ranks: np.ndarray, similarity: float) -> D
                     found.append(out)
                 records = np.concatenate([np.empty(0, PREFIX), *found])
                 if len(records):
-                    yield scatter(records, "word", parts, numbers=True)
+                    yield scatter(records, "word", parts)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        x = gather(batches, PREFIX, numbers=True)
+        x = gather(batches, PREFIX)
         x = x[np.lexsort((x["line"], x["word"]))]
         x = x[np.append(True, (x["word"][1:] != x["word"][:-1]) | (x["line"][1:] != x["line"][:-1]))[: len(x)]]
         names, node = np.unique(x["line"], return_inverse=True)
@@ -235,13 +235,13 @@ def placed_lines(surveyed: DataFrame, groups: DataFrame) -> tuple[DataFrame, Dat
             members = np.empty(len(batch), MEMBER)
             members["line"] = batch.column(0).to_numpy().view(np.uint64)
             members["family"] = batch.column(1).to_numpy()
-            yield scatter(members, "line", parts, numbers=True)
+            yield scatter(members, "line", parts)
 
     def sorted_lines(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(lines in order, index of the first line equal to each, family members)"""
         batches = list(batches)
         lines, members = (
-            gather([b.filter(pc.equal(b.column(1), grouped)) for b in batches], dtype, numbers=True)
+            gather([b.filter(pc.equal(b.column(1), grouped)) for b in batches], dtype)
             for grouped, dtype in ((False, LINE), (True, MEMBER))
         )
         lines = lines[np.lexsort((lines["place"], lines["doc"], lines["line"]))]
@@ -254,7 +254,7 @@ def placed_lines(surveyed: DataFrame, groups: DataFrame) -> tuple[DataFrame, Dat
         later = (lines["doc"] != lines["doc"][first]) | (lines["place"] != lines["place"][first])
         out = np.empty(int(later.sum()), PLACE)
         out["doc"], out["place"] = lines["doc"][later], lines["place"][later]
-        yield scatter(out, "doc", parts, numbers=True)
+        yield scatter(out, "doc", parts)
 
     def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines, first, members = sorted_lines(batches)
@@ -264,7 +264,7 @@ def placed_lines(surveyed: DataFrame, groups: DataFrame) -> tuple[DataFrame, Dat
         for name in LINE.names:
             out[name] = lines[name][at]
         out["family"] = members["family"]
-        yield scatter(out, "doc", parts, numbers=True)
+        yield scatter(out, "doc", parts)
 
     held = surveyed.where("records is not null").select("part", "records", F.lit(False).alias("grouped"))
     packed = groups.select("node", "component").mapInArrow(pack, PACKED_SCHEMA).withColumn("grouped", F.lit(True))
@@ -378,7 +378,7 @@ def drop_repeated_lines(
             return [f[:2] for f, gone in zip(family, alike) if gone]
 
         def packed(gone: list[tuple]) -> pa.RecordBatch:
-            return scatter(np.array(gone, PLACE), "doc", parts, numbers=True)
+            return scatter(np.array(gone, PLACE), "doc", parts)
 
         current, family = None, []
         for batch in batches:

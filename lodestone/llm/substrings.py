@@ -39,7 +39,8 @@ def string_keys(data: bytes, length: int) -> np.ndarray:
         step = min(width, parts - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
-    return least
+    # Chance repeats only cost a comparison; 52 bits are enough to keep them rare.
+    return least >> np.uint64(12)
 
 
 def runs(keys: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -112,17 +113,17 @@ def repeated_spans(
                     found.append(uses)
                 uses = np.concatenate(found)
                 if len(uses):
-                    yield scatter(uses, "key", parts, numbers=True)
+                    yield scatter(uses, "key", parts)
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses = gather(batches, USE, numbers=True)
+        uses = gather(batches, USE)
         uses = uses[np.argsort(uses["key"], kind="stable")]
         if len(uses):
             cuts = np.flatnonzero(np.append(True, uses["key"][1:] != uses["key"][:-1]))
             several = np.minimum.reduceat(uses["doc"], cuts) < np.maximum.reduceat(uses["doc"], cuts)
             uses = uses[np.repeat(several, np.diff(np.append(cuts, len(uses))))]
         if len(uses):
-            yield scatter(uses[np.argsort(uses["doc"], kind="stable")], "doc", parts, numbers=True)
+            yield scatter(uses[np.argsort(uses["doc"], kind="stable")], "doc", parts)
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,7 +165,7 @@ def repeated_spans(
                 spans = np.empty(len(heads), SPAN)
                 spans["start"], spans["end"] = start[heads], start[tails] + length
                 spans["row"], spans["doc"] = some["row"][which[heads]], some["doc"][which[heads]]
-                yield scatter(spans, "doc", parts, numbers=True)
+                yield scatter(spans, "doc", parts)
             at = to
 
     found = deal(texts.where("id is not null").mapInArrow(keys, PACKED_SCHEMA), parts)

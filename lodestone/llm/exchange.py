@@ -91,17 +91,28 @@ def gather(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, dtype)
 
 
+def without_doc(dtype: np.dtype) -> np.dtype:
+    """The fields that ``by_document`` keeps."""
+    return np.dtype([f for f in dtype.descr if f[0] != "doc"])
+
+
 def by_document(packed: DataFrame, parts: int, dtype: np.dtype, name: str) -> DataFrame:
-    """(id, ``name``): one row per document of packed number records, whose field ``doc`` holds its id."""
+    """(id, ``name``): one row per document of packed records, whose field ``doc`` holds its id.
+
+    The row holds the document's records without that field.
+    """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = gather(batches, dtype)
         records = records[np.argsort(records["doc"], kind="stable")]
         cuts = np.flatnonzero(np.append(True, records["doc"][1:] != records["doc"][:-1])) if len(records) else np.zeros(0, int)
         ends = np.append(cuts[1:], len(records))
+        own = np.empty(len(records), without_doc(dtype))
+        for field in own.dtype.names:
+            own[field] = records[field]
         for low in range(0, len(cuts), 10_000):
             some = slice(low, low + 10_000)
-            lists = [records[a:b].tobytes() for a, b in zip(cuts[some], ends[some])]
+            lists = [own[a:b].tobytes() for a, b in zip(cuts[some], ends[some])]
             yield pa.RecordBatch.from_arrays([pa.array(records["doc"][cuts[some]]), pa.array(lists, pa.binary())], names=["id", name])
 
     return deal(packed, parts).mapInArrow(merge, f"id long, {name} binary")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from lodestone.llm.components import connected_components
-from lodestone.llm.exchange import PACKED_SCHEMA, by_document, deal, gather, mixed, partitions, same_key_pairs, scatter
+from lodestone.llm.exchange import PACKED_SCHEMA, by_document, deal, gather, mixed, partitions, same_key_pairs, scatter, without_doc
 from lodestone.llm.simhash import join_trees
 from lodestone.llm.words import WordHasher
 from lodestone.session import new_work_dir
@@ -34,7 +34,7 @@ BUNCH_BYTES = 1 << 18
 PLACE = np.dtype([("doc", "<i8"), ("place", "<i8")])
 LINE = np.dtype([("line", "<u8"), *PLACE.descr])
 MEMBER = np.dtype([("line", "<u8"), ("family", "<i8")])
-WANTED = np.dtype([*PLACE.descr, ("line", "<u8"), ("family", "<i8")])
+WANTED = np.dtype([*PLACE.descr, ("family", "<i8")])
 PREFIX = np.dtype([("word", "<u8"), ("line", "<u8"), ("odd", "<u8"), ("n", "<u4"), ("at", "<u4")])
 
 
@@ -261,7 +261,7 @@ def placed_lines(surveyed: DataFrame, groups: DataFrame) -> tuple[DataFrame, Dat
         lines = lines[np.unique(first)]
         at = np.searchsorted(lines["line"], members["line"])
         out = np.empty(len(members), WANTED)
-        for name in LINE.names:
+        for name in PLACE.names:
             out[name] = lines[name][at]
         out["family"] = members["family"]
         yield scatter(out, "doc", parts)
@@ -357,7 +357,7 @@ def drop_repeated_lines(
                 data = text.as_py()
                 own = data.split(b"\n")
                 at = dict(zip(places(data, np.arange(len(own))).tolist(), own))
-                for _, place, _, family in np.frombuffer(chosen, WANTED).tolist():
+                for place, family in np.frombuffer(chosen, without_doc(WANTED)).tolist():
                     if place in at:
                         found.append((family, doc, place))
                         texts.append(at[place])
@@ -411,7 +411,7 @@ def drop_repeated_lines(
             for text, gone in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 own = text.split(b"\n") if text is not None else []
                 if gone:
-                    lost = set(np.frombuffer(gone, PLACE)["place"].tolist())
+                    lost = set(np.frombuffer(gone, "<i8").tolist())
                     where = places(text, np.arange(len(own))).tolist()
                     kept = [line for line, p in zip(own, where) if p not in lost]
                     text = b"\n".join(kept)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestone.llm.exchange import PACKED_SCHEMA, by_document, deal, gather, partitions, scatter
+from lodestone.llm.exchange import PACKED_SCHEMA, by_document, deal, gather, partitions, scatter, without_doc
 from lodestone.llm.suffixes import sort_windows
 
 PART = 16
@@ -88,7 +88,7 @@ def repeated_spans(
 ) -> DataFrame:
     """(id, text, spans): the UTF-8 bytes of every text with what an earlier document holds.
 
-    ``spans`` holds packed SPAN records: stretches from start to end, ``row`` being a checksum of the text
+    ``spans`` holds packed records: stretches from start to end, ``row`` being a checksum of the text
     they belong to, so that rows with one id and different texts stay apart.
     """
     if length < 2 * PART:
@@ -135,7 +135,7 @@ def repeated_spans(
                     data = text.as_py()
                     own = string_keys(data, length)
                     starts, ends = runs(own, most)
-                    chosen = np.isin(own[starts], np.frombuffer(uses, USE)["key"])
+                    chosen = np.isin(own[starts], np.frombuffer(uses, "<u8"))
                     starts, ends = starts[chosen], ends[chosen]
                     out = np.zeros(len(starts), record)
                     out["key"], out["doc"], out["row"] = own[starts], doc, zlib.crc32(data)
@@ -194,7 +194,7 @@ def remove_repeated(
                 some, rows = batch.slice(low, 1_000), []
                 for text, found in zip(some.column(1), some.column(2).to_pylist()):
                     data = text.as_py()
-                    spans = np.frombuffer(found or b"", SPAN)
+                    spans = np.frombuffer(found or b"", without_doc(SPAN))
                     spans = np.sort(spans[spans["row"] == zlib.crc32(data)], order="start") if len(spans) else spans
                     if not len(spans):
                         rows.append((len(data), 0, 0, data))

@@ -2,7 +2,7 @@
 
 A line is its set of words. Two lines are alike when their sets' Jaccard similarity reaches
 a threshold. Sorted by rarity over the whole collection, alike lines share one of their first
-words, so lines meet by those only. Length, position and a 64-bit digest of the words rule
+words, so lines meet by those only. Length, position and counts of the words by class rule
 out nearly all others without losing lines that are alike; the rest are
 compared word by word. Equal sets meet by
 a hash of the set, so the shortest lines, which are alike only when equal, need no more.
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from lodestone.llm.components import connected_components
-from lodestone.llm.exchange import PACKED_SCHEMA, by_document, deal, gather, mixed, partitions, same_key_pairs, scatter, without_doc
+from lodestone.llm.exchange import PACKED_SCHEMA, by_document, deal, gather, mixed, partitions, scatter, without_doc
 from lodestone.llm.simhash import join_trees
 from lodestone.llm.words import WordHasher
 from lodestone.session import new_work_dir
@@ -35,7 +35,7 @@ PLACE = np.dtype([("doc", "<i8"), ("place", "<i8")])
 LINE = np.dtype([("line", "<u8"), *PLACE.descr])
 MEMBER = np.dtype([("line", "<u8"), ("family", "<i8")])
 WANTED = np.dtype([*PLACE.descr, ("family", "<i8")])
-PREFIX = np.dtype([("word", "<u8"), ("line", "<u8"), ("odd", "<u8"), ("n", "<u4"), ("at", "<u4")])
+PREFIX = np.dtype([("word", "<u4"), ("line", "<u8"), ("low", "<u8"), ("high", "<u8"), ("n", "<u4"), ("at", "<u4")])
 
 
 def bunches(column: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
@@ -146,18 +146,47 @@ def rarity_ranks(surveyed: DataFrame) -> np.ndarray:
     return ranks
 
 
-def odd_bits(words: np.ndarray, heads: np.ndarray) -> np.ndarray:
-    """Per set of words, 64 bits: which of as many classes hold an odd number of its words.
+def class_counts(words: np.ndarray, heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per set of words, how many fall into each of 32 classes: two times 16 counts of 4 bits, modulo 16."""
+    of = np.repeat(np.arange(len(heads)), np.diff(heads, append=len(words)))
+    cells = (of << 5) | (mixed(words) >> np.uint64(59)).astype(np.int64)
+    counts = np.bincount(cells, minlength=32 * len(heads)).astype(np.uint64).reshape(-1, 2, 16) & np.uint64(15)
+    packed = (counts << np.arange(0, 64, 4, dtype=np.uint64)).sum(axis=2, dtype=np.uint64)
+    return packed[:, 0], packed[:, 1]
 
-    Two sets differ in at least as many words as their bits differ.
+
+def least_difference(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Words by which sets with these 16 packed counts differ at least.
+
+    That is the sum of the counts' distances, each taken the shorter way round modulo 16. All
+    16 are worked out at once within the 64-bit values.
+    """
+    tops, bytes_low = np.uint64(0x8888888888888888), np.uint64(0x0F0F0F0F0F0F0F0F)
+    apart = ((a | tops) - (b & ~tops)) ^ ((a ^ ~b) & tops)
+    negative = (apart & tops) >> np.uint64(3)
+    apart = (apart ^ (negative * np.uint64(15))) + negative
+    sums = (apart & bytes_low) + ((apart >> np.uint64(4)) & bytes_low)
+    return ((sums * np.uint64(0x0101010101010101)) >> np.uint64(56)).astype(np.int64)
+
+
+def pairs_of_like_length(words: np.ndarray, n: np.ndarray, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs (i, j), i < j, of records with one word, sorted by word and length n.
+
+    Leaves out pairs whose lengths alone make them unlike. Every other pair comes once, one distance at a time.
     """
-    bits = np.uint64(1) << (mixed(words) >> np.uint64(58))
-    return np.bitwise_xor.reduceat(bits, heads) if len(heads) else bits
+    new = np.append(True, words[1:] != words[:-1])[: len(words)]
+    group = np.cumsum(new) << 32
+    longest = np.minimum(np.floor(n / similarity + 1e-9), (1 << 32) - 1).astype(np.int64)
+    last = np.searchsorted(group | n, group | longest, "right") - 1
+    i, step = np.arange(len(words)), 1
+    while len(i := i[i + step <= last[i]]):
+        yield i, i + step
+        step += 1
 
 
-def least_overlap(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
-    """Words that sets of sizes a and b share at least when they are alike."""
-    return np.ceil(similarity / (1 + similarity) * (a.astype(np.int64) + b) - 1e-9).astype(np.int64)
+def least_overlap(total: np.ndarray, similarity: float) -> np.ndarray:
+    """Words that two sets of ``total`` words together share at least when they are alike."""
+    return np.ceil(similarity / (1 + similarity) * total - 1e-9).astype(np.int64)
 
 
 def candidate_links(texts: DataFrame, ranks: np.ndarray, similarity: float) -> DataFrame:
@@ -193,8 +222,10 @@ def candidate_links(texts: DataFrame, ranks: np.ndarray, similarity: float) -> D
                     chosen = (at < reach[x.of]) & (x.n >= least_words)[x.of] & (rank[order] > 0)
                     out = np.empty(int(chosen.sum()), PREFIX)
                     of = x.of[chosen]
-                    out["word"], out["at"] = x.words[order][chosen], at[chosen]
-                    out["line"], out["n"], out["odd"] = x.name[of], x.n[of], odd_bits(x.words, x.heads)[of]
+                    # Words that share these bits only make more lines meet.
+                    out["word"], out["at"] = x.words[order][chosen] & np.uint64(0xFFFFFFFF), at[chosen]
+                    low, high = class_counts(x.words, x.heads)
+                    out["line"], out["n"], out["low"], out["high"] = x.name[of], x.n[of], low[of], high[of]
                     found.append(out)
                 records = np.concatenate([np.empty(0, PREFIX), *found])
                 if len(records):
@@ -202,20 +233,20 @@ def candidate_links(texts: DataFrame, ranks: np.ndarray, similarity: float) -> D
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         x = gather(batches, PREFIX)
-        x = x[np.lexsort((x["line"], x["word"]))]
+        x = x[np.lexsort((x["at"], x["line"], x["n"], x["word"]))]
         x = x[np.append(True, (x["word"][1:] != x["word"][:-1]) | (x["line"][1:] != x["line"][:-1]))[: len(x)]]
         names, node = np.unique(x["line"], return_inverse=True)
         roots, found = np.arange(len(names)), []
-        words_of, n, at = np.ascontiguousarray(x["word"]), x["n"].astype(np.int64), x["at"].astype(np.int64)
-        odd = np.ascontiguousarray(x["odd"])
-        for i, j in same_key_pairs(words_of):
-            need = least_overlap(n[i], n[j], similarity)
-            # Too unlike in length (unequal sets of one size lack a word each), or too few words
-            # left from where they first meet.
-            alike = np.minimum(n[i], n[j]) - (n[i] == n[j]) >= need
-            alike &= np.minimum(n[i] - at[i], n[j] - at[j]) >= need
-            i, j, most = i[alike], j[alike], (n[i] + n[j] - 2 * need)[alike]
-            alike = np.bitwise_count(odd[i] ^ odd[j]) <= most
+        n, left = x["n"].astype(np.int64), x["n"].astype(np.int64) - x["at"]
+        low, high = np.ascontiguousarray(x["low"]), np.ascontiguousarray(x["high"])
+        for i, j in pairs_of_like_length(x["word"], n, similarity):
+            total = n[i] + n[j]
+            need = least_overlap(total, similarity)
+            # Unequal sets of one size lack a word each, and enough words must be left from
+            # where the lines first meet.
+            alike = (n[i] - (n[i] == n[j]) >= need) & (np.minimum(left[i], left[j]) >= need)
+            i, j, most = i[alike], j[alike], (total - 2 * need)[alike]
+            alike = least_difference(low[i], low[j]) + least_difference(high[i], high[j]) <= most
             found += join_trees(roots, node[i[alike]], node[j[alike]])
         pairs = names[np.array(found, np.int64).reshape(-1, 2)].view(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])

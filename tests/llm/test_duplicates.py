@@ -12,7 +12,9 @@ import pytest
 from lodestone.llm.components import connected_components
 from lodestone.llm.exact_dedup import exact_duplicates
 from lodestone.llm.jobs import exact_duplicate_documents
-from lodestone.llm.line_dedup import drop_repeated_lines, rarity_ranks
+from lodestone.llm.line_dedup import (
+    candidate_links, class_counts, drop_repeated_lines, least_difference, pairs_of_like_length, rarity_ranks, survey,
+)
 from lodestone.llm.simhash import bit_counts, fingerprint, grid_masks, near_duplicates, near_prints
 from lodestone.llm.substrings import remove_repeated
 from lodestone.llm.suffixes import BlindTrie, sort_windows
@@ -130,6 +132,38 @@ def test_repeated_lines_go(spark):
         assert (r.id, r.lang, r["keys"]) == (rows[r.doc_id].id, rows[r.doc_id].lang, "k")
 
 
+def test_class_counts_never_overstate_a_difference():
+    draw = np.random.default_rng(3)
+    for n in (1, 5, 40, 300, 2_000):
+        a = draw.integers(0, 1 << 63, n, dtype=np.uint64)
+        for changed in (0, 1, n // 10, n):
+            b = np.append(a[changed:], draw.integers(0, 1 << 63, changed, dtype=np.uint64))
+            low, high = class_counts(np.append(a, b), np.array([0, n]))
+            found = sum(int(least_difference(x[:1], x[1:])[0]) for x in (low, high))
+            assert found <= 2 * changed
+            assert found > 0 or changed < max(1, n // 10)
+
+
+def test_pairs_of_like_length_are_complete():
+    draw = np.random.default_rng(4)
+    rows = sorted(zip(draw.integers(0, 4, 60).tolist(), draw.integers(1, 30, 60).tolist()))
+    words, n = np.array(rows).T
+    found = [(int(a), int(b)) for i, j in pairs_of_like_length(words, n, 0.8) for a, b in zip(i, j)]
+    want = [
+        (i, j) for i in range(60) for j in range(i + 1, 60)
+        if words[i] == words[j] and n[i] >= 0.8 * n[j] - 1e-9
+    ]
+    assert sorted(found) == want
+
+
+def test_long_unlike_lines_are_not_connected(spark):
+    draw = np.random.default_rng(6)
+    rows = [(k, " ".join(f"w{x}" for x in draw.choice(3_000, 150, replace=False))) for k in range(150)]
+    rows.append((150, rows[0][1] + " more"))
+    texts = spark.createDataFrame(rows, "id long, text string").selectExpr("id", "cast(text as binary) text")
+    assert candidate_links(texts, rarity_ranks(survey(texts)), 0.8).distinct().count() == 1
+
+
 def test_only_words_of_one_line_have_no_rank(spark):
     packed = [(k, zlib.compress(np.array(c, np.int64).tobytes())) for k, c in enumerate([[5, 2], [3, 9]])]
     assert rarity_ranks(spark.createDataFrame(packed, "place long, counts binary")).tolist() == [3, 1, 2, 4]

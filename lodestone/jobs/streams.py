@@ -12,12 +12,15 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from lodestone import preset
 from lodestone.jobs import claims_sql
-from lodestone.jobs.listing import REGION_LOAD_STATE_SQL
+from lodestone.jobs.listing import DEFAULT_LISTING_URL, REGION_LOAD_STATE_SQL
+from lodestone.plans.publish import read_published
+from lodestone.plans.store import Store
 from lodestone.session import new_work_dir
 from lodestone.sources import archives as ar
 from lodestone.sources.tables import read_stream_table, read_table
 from lodestone.streaming import changelog as chg
 from lodestone.streaming import queries as sq
+from lodestone.streaming.site import refresh_writer
 
 
 def _run_changes(spark: SparkSession, updates: DataFrame, key: list[str], name: str) -> DataFrame:
@@ -100,6 +103,19 @@ def stream_archive_decode(spark: SparkSession, root: str) -> DataFrame:
     return chg.read_changes(spark, rows, out_schema).drop("batch_id")
 
 
+def stream_refresh(
+    spark: SparkSession, root: str, url: str = DEFAULT_LISTING_URL, work: str | None = None
+) -> DataFrame:
+    """processos, republished whenever the directory serves a region's newer archive.
+
+    With the ``work`` folder of an earlier run, it goes on where that run stopped.
+    """
+    work = work or new_work_dir(spark, "stream-refresh")
+    site = read_stream_table(spark, root, "site_files")
+    chg.run_until_done(site.writeStream.foreachBatch(refresh_writer(work, url)), f"{work}/checkpoint")
+    return read_published(spark, Store(f"{work}/store").published, "processos")
+
+
 # Reference SQL (DuckDB): a stream's final table equals the batch result over the table.
 STREAM_LOAD_STATE_SQL = REGION_LOAD_STATE_SQL
 STREAM_CLEAN_CLAIMS_SQL = claims_sql.CLEAN_CLAIMS_SQL

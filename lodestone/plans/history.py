@@ -26,6 +26,16 @@ from lodestone.sources import archives as ar
 STATE_COLUMNS = ("nome", "area_ha", "subs", "uso", *preset.EVENT_COLUMNS)
 
 
+def served_archives(
+    site: DataFrame, url: str, codes: Sequence[str] = preset.REGION_CODES
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(answers, files, inspected) of the regions' archives served below the directory ``url``."""
+    region = F.regexp_extract("url", r"([^/]*)\.zip$", 1)
+    served = site.where((F.col("status") == 200) & F.col("url").isin([f"{url}{uf}.zip" for uf in codes]))
+    files = served.select(F.concat("file_id", F.lit("/"), region, F.lit(".zip")).alias("path"), F.col("body").alias("content"))
+    return served, files, ar.inspect_archives(files).checkpoint()  # without the contents
+
+
 def archive_versions(
     site: DataFrame, url: str, codes: Sequence[str] = preset.REGION_CODES, charset: str = preset.DBF_CHARSET
 ) -> tuple[DataFrame, DataFrame]:
@@ -36,10 +46,13 @@ def archive_versions(
     region) and next_from, the following version's time. ``rows`` are the clean rows of each
     version by itself, with ``path`` naming it. Damaged archives give neither.
     """
-    region = F.regexp_extract("url", r"([^/]*)\.zip$", 1)
-    served = site.where((F.col("status") == 200) & F.col("url").isin([f"{url}{uf}.zip" for uf in codes]))
-    files = served.select(F.concat("file_id", F.lit("/"), region, F.lit(".zip")).alias("path"), F.col("body").alias("content"))
-    inspected = ar.inspect_archives(files).checkpoint()  # without the contents
+    return decoded_versions(*served_archives(site, url, codes), charset)
+
+
+def decoded_versions(
+    served: DataFrame, files: DataFrame, inspected: DataFrame, charset: str = preset.DBF_CHARSET
+) -> tuple[DataFrame, DataFrame]:
+    """``archive_versions`` from the results of ``served_archives``."""
     good = inspected.where("error is null and table_error is null").select("path", F.col("name").alias("uf"))
     times = served.select(F.col("file_id").cast("string").alias("id"), "file_id", "served_from")
     latest = (

@@ -17,6 +17,7 @@ from lodestone.operators import clean as cl
 from lodestone.operators import entities as en
 from lodestone.operators import listing as ls
 from lodestone.operators import state as st
+from lodestone.plans import history as hs
 from lodestone.streaming import changelog as chg
 from lodestone.streaming import queries as sq
 from tests.compare import rows_of
@@ -139,3 +140,21 @@ def test_archive_stream_decodes_each_path_once(spark):
     assert rows_of(got.select(*want.columns).toPandas()) == rows_of(want.toPandas())
     failed = {r.path for r in spark.read.parquet(errors).collect()}
     assert failed == {r.path for r in ar.inspect_archives(src).collect() if r.error or r.table_error}
+
+
+def test_refresh_stream_goes_on_and_ends_with_the_latest_archives(spark, tmp_path):
+    site = spark.read.parquet(f"{data_dir('odd')}/site_files.parquet")
+    late = F.col("file_id") % 2 == 0
+    root, work = str(tmp_path / "in"), str(tmp_path / "work")
+    table = f"{root}/site_files.parquet"
+    site.where(~late).write.parquet(table)
+    streams.stream_refresh(spark, root, work=work)
+    # The rest, and an archive that arrives again.
+    site.where(late).unionByName(site.where(~late & F.col("url").endswith(".zip")).limit(1)).write.mode("append").parquet(table)
+    found = streams.stream_refresh(spark, root, work=work)
+    versions, rows = hs.archive_versions(site, streams.DEFAULT_LISTING_URL)
+    last = rows.join(versions.where("next_from is null").select("path", "uf"), "path").drop("path")
+    want = en.build_entities(last)
+    assert want.count() > 0
+    assert rows_of(found.toPandas()) == rows_of(want.select(*found.columns).toPandas())
+    assert {r.batch_id for r in spark.read.parquet(f"{work}/errors").collect()}

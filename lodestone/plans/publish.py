@@ -22,6 +22,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lodestone.plans.store import exists
+
 COMMIT_SCHEMA = "table_name string, version string, row_count bigint, committed_at timestamp"
 
 
@@ -65,8 +67,9 @@ def publish_tables(spark: SparkSession, dest: str, tables: Mapping[str, DataFram
 
 
 def committed_versions(spark: SparkSession, dest: str) -> DataFrame:
-    """The newest committed version of every table published to ``dest``."""
-    log = spark.read.schema(COMMIT_SCHEMA).parquet(f"{dest.rstrip('/')}/commits")
+    """The newest committed version of every table published to ``dest``; no row before the first."""
+    path = f"{dest.rstrip('/')}/commits"
+    log = spark.read.schema(COMMIT_SCHEMA).parquet(path) if exists(spark, path) else spark.createDataFrame([], COMMIT_SCHEMA)
     w = Window.partitionBy("table_name").orderBy(F.desc("committed_at"), F.desc("version"))
     return log.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
 

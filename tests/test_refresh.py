@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from lodestone.jobs import claims_sql
 from lodestone.operators.state import LOAD_LOG_SCHEMA
 from lodestone.plans import refresh as rf
-from lodestone.plans.store import Store, read_loads
+from lodestone.plans.store import Store, exists, read_loads
+from lodestone.sources.fetch import recorded_answers
 from tests import dbf_reference as ref
 from tests import dbf_writer as w
 from tests.compare import rows_of
@@ -120,6 +121,34 @@ def test_strict_failure_publishes_nothing_and_next_run_redoes(spark, scenario):
     assert rows_of(out.toPandas()) == want
 
 
+@pytest.fixture(params=["nothing stale", "failed download", "no listing"])
+def nothing_loaded(spark, request):
+    """(run, store, base rows, stale regions) of a first refresh that can load no region."""
+    times = {"AC": dt.datetime(2024, 2, 1, 10, tzinfo=UTC), "MG": dt.datetime(2024, 2, 2, 10, tzinfo=UTC)}
+    page = _listing([("2/1/2024 10:00 AM", "AC"), ("2/2/2024 10:00 AM", "MG")]).encode()
+    listed = 404 if request.param == "no listing" else 200
+    site = spark.createDataFrame(
+        [(1, URL, times["MG"], listed, page), (2, f"{URL}AC.zip", times["AC"], 404, b"gone")],
+        "file_id bigint, url string, served_from timestamp, status int, body binary",
+    )
+    stale = ["AC"] if request.param == "failed download" else []
+    log = spark.createDataFrame(
+        [(i, URL, uf, at, at, "ok", 2, None) for i, (uf, at) in enumerate(times.items()) if uf not in stale],
+        LOAD_LOG_SCHEMA,
+    )
+    base = spark.createDataFrame(BASE, RAW_DDL)
+    store = Store(tempfile.mkdtemp(prefix="lodestone-store-"))
+    landing = tempfile.mkdtemp(prefix="lodestone-landing-")
+    return rf.download_and_refresh(spark, store, recorded_answers(site), landing, URL, log, base), store, base, stale
+
+
+def test_a_first_refresh_that_loads_nothing_gives_the_tables_of_the_rows_held(spark, nothing_loaded):
+    statuses, store, base, stale = nothing_loaded
+    assert [(s["uf"], s["error"]) for s in statuses] == [(uf, "download_failed") for uf in stale]
+    assert rows_of(rf.published(spark, store, base).toPandas()) == _expected_entities(BASE)
+    assert not exists(spark, store.published)
+
+
 def test_ingest_empties_a_region_with_an_empty_archive(spark):
     store = Store(tempfile.mkdtemp(prefix="lodestone-store-"))
     first = w.archive("GO", NEW_AC)

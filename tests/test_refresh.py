@@ -149,6 +149,15 @@ def test_a_first_refresh_that_loads_nothing_gives_the_tables_of_the_rows_held(sp
     assert not exists(spark, store.published)
 
 
+def test_the_report_of_a_refresh_that_loads_nothing_shows_the_rows_kept(spark, nothing_loaded):
+    statuses, store, base, stale = nothing_loaded
+    found = rf.refresh_report(spark, store, statuses, base).collect()
+    # AC holds two rows, one of them with an event that does not parse.
+    kept = dict(raw_rows=2, distinct_rows=2, required_rows=2, clean_rows=2, unparsed_events=1, fases_rows=2, processos_rows=2)
+    assert [(r.uf, r.error, r.live_records) for r in found] == [(uf, "download_failed", None) for uf in stale]
+    assert all(r[c] == n for r in found for c, n in kept.items())
+
+
 def test_ingest_empties_a_region_with_an_empty_archive(spark):
     store = Store(tempfile.mkdtemp(prefix="lodestone-store-"))
     first = w.archive("GO", NEW_AC)

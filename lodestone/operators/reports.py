@@ -200,33 +200,41 @@ def dashboard_totals(processos: DataFrame, fases: DataFrame) -> DataFrame:
     is the grand total. A claim counts once per row, however many phases or regions it has, so
     rows of a level can add up to more than the grand total.
 
-    A claim's regions and phases are listed first. It then gives one row for each distinct value
-    a level asks for, and totals are formed per holder before they are formed per row.
+    A claim's regions and phases are listed first, and claims alike in all but their number are
+    counted as one row. These rows are dealt out by holder, so that a task finds the distinct
+    holders of every level from its own rows, and only totals are exchanged after that.
     """
     key = list(preset.CLAIM_KEY)
-    places = fases.groupBy(*key).agg(F.collect_set(F.struct("estado", "fase")).alias("places"))
-    claims = processos.join(places, key)
+    places = fases.groupBy(*key).agg(F.array_sort(F.collect_set(F.struct("estado", "fase"))).alias("places"))
+    alike = (
+        processos.join(places, key)
+        .groupBy("nome", "subs", "uso", "places")
+        .agg(F.count(F.lit(1)).alias("claims"), F.sum("area_ha").alias("area_ha"))
+        .repartition("nome")
+    )
     nothing = F.lit(None).cast("string")
-    rows = []
+    levels, rows = [], []
     for estado, fase, subs, uso in product((False, True), repeat=4):
         shown = {"estado": estado, "fase": fase, "subs": subs, "uso": uso}
         place = F.array_distinct(F.transform("places", lambda p: F.struct(
             (p.estado if estado else nothing).alias("estado"), (p.fase if fase else nothing).alias("fase"))))
         own = F.transform(place, lambda p: F.struct(
-            F.lit(",".join(n for n, on in shown.items() if on)).alias("level"),
+            F.lit(len(levels)).alias("level"),
             p.estado.alias("estado"),
             p.fase.alias("fase"),
             (F.col("subs") if subs else nothing).alias("subs"),
             (F.col("uso") if uso else nothing).alias("uso"),
         ))
+        levels.append(",".join(n for n, on in shown.items() if on))
         rows.append(own)
     group = ["level", "estado", "fase", "subs", "uso"]
+    totals = [F.sum("claims").alias("claims"), F.sum("area_ha").alias("area_ha")]
     by_holder = (
-        claims.select("nome", "area_ha", F.explode(F.concat(*rows)).alias("row"))
-        .select("nome", "area_ha", "row.*")
+        alike.select("nome", "claims", "area_ha", F.explode(F.concat(*rows)).alias("row"))
+        .select("nome", "claims", "area_ha", "row.*")
         .groupBy(*group, "nome")
-        .agg(F.count(F.lit(1)).alias("claims"), F.sum("area_ha").alias("area_ha"))
+        .agg(*totals)
     )
-    return by_holder.groupBy(*group).agg(
-        F.sum("claims").alias("claims"), F.sum("area_ha").alias("area_ha"), F.count("nome").alias("holders")
+    return by_holder.groupBy(*group).agg(*totals, F.count("nome").alias("holders")).withColumn(
+        "level", F.array(*[F.lit(n) for n in levels])[F.col("level")]
     )

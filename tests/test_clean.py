@@ -198,6 +198,15 @@ def test_dashboard_counts_a_claim_once(spark):
     assert rp.dashboard_totals(processos.limit(0), fases).collect() == []
 
 
+def test_dashboard_exchanges_only_totals_once_claims_are_listed_per_level(spark):
+    processos = spark.createDataFrame([("1", "2020", "N", 2.0, "OURO", None)],
+                                      "numero string, ano string, nome string, area_ha double, subs string, uso string")
+    fases = spark.createDataFrame([("1", "2020", "F", "AC")], "numero string, ano string, fase string, estado string")
+    plan = rp.dashboard_totals(processos, fases)._jdf.queryExecution().executedPlan().toString()
+    after, _ = plan.split("Generate explode")
+    assert after.count("Exchange ") == 1
+
+
 def test_quarantine_lists_reasons_in_order(spark):
     rows = [
         (0, None, 2020, 1.0, 1, "x", "F", "e", SENT, "S", "U", "AC"),

@@ -142,11 +142,33 @@ def window_of(n_words: int) -> int:
     return size
 
 
+def alike(own: np.ndarray, close: np.ndarray, step: int, size: int, holds: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """(window, item) of those in ``close`` that share enough terms for a long common subsequence.
+
+    ``own`` are the text's terms. ``close`` numbers windows and items, row by row; a window is
+    taken with a step of words on either side. ``holds`` says which terms each item has, with
+    one more that stands for no word, and ``least`` how many words must be among them.
+    """
+    if not len(close):
+        return np.zeros((0, 2), np.int64)
+    padded = np.full(len(own) + 2 * size + 2 * step, holds.shape[1] - 1)
+    padded[step : step + len(own)] = own
+    region, kept = np.arange(size + 2 * step), []
+    for low in range(0, len(close), 4_096):  # bounds what many close windows take
+        at, k = np.divmod(close[low : low + 4_096], len(holds))
+        places = padded[(at * step)[:, None] + region] + (k * holds.shape[1])[:, None]
+        enough = np.count_nonzero(holds.take(places), axis=1) >= least[k]
+        kept.append(np.column_stack([at[enough], k[enough]]))
+    return np.concatenate(kept)
+
+
 def _search(texts: DataFrame, items: list[Item], latent: np.ndarray, cosine: float, common: float, paraphrase: float) -> DataFrame:
     unit = lambda x: x / np.maximum(np.linalg.norm(x, axis=-1, keepdims=True), 1e-12)
     sizes: dict[int, list[Item]] = {}
     for item in items:
         sizes.setdefault(window_of(len(item.words)), []).append(item)
+    holds = {w: np.stack([np.append(i.holds, False) for i in own]) for w, own in sizes.items()}
+    least = {w: np.array([paraphrase * len(i.words) for i in own]) for w, own in sizes.items()}
     queries = {w: unit(np.stack([latent[terms(i.words)].sum(axis=0) for i in own])) for w, own in sizes.items()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +181,8 @@ def _search(texts: DataFrame, items: list[Item], latent: np.ndarray, cosine: flo
                 for low in range(0, len(words), STRETCH_WORDS):  # bounds what a long text takes
                     stretch = words[low : low + STRETCH_WORDS + longest]
                     single = np.zeros((len(stretch) + 2 * longest, latent.shape[1]), np.float32)
-                    single[: len(stretch)] = latent[terms(stretch)]
+                    own = terms(stretch)
+                    single[: len(stretch)] = latent[own]
                     pairs = single[:-1:2] + single[1::2]
                     for size in sizes:
                         # Windows of four steps each; the last ones reach past the end.
@@ -170,21 +193,18 @@ def _search(texts: DataFrame, items: list[Item], latent: np.ndarray, cosine: flo
                         windows = steps[:-3] + steps[1:-2] + steps[2:-1] + steps[3:]
                         near = windows @ queries[size].T
                         reach = np.sqrt(np.einsum("ij,ij->i", windows, windows)) + 1e-12
-                        for found in np.flatnonzero(near >= cosine * reach[:, None]).tolist():
-                            at, k = divmod(found, near.shape[1])
+                        close = np.flatnonzero(near >= cosine * reach[:, None])
+                        for at, k in alike(own, close, step, size, holds[size], least[size]).tolist():
                             item = sizes[size][k]
                             a = at * step
                             begin, end = max(0, a - step), min(a + size + step, len(stretch))
-                            region = stretch[begin:end]
-                            if item.holds[terms(region)].sum() < paraphrase * len(item.words):
-                                continue
-                            part = item.common(region.tolist())
+                            part = item.common(stretch[begin:end].tolist())
                             if part < paraphrase:
                                 continue
                             if starts is None:
                                 starts = word_starts(data)
-                            own = data[starts[low + begin] : starts[low + end]].decode("utf-8", "replace")
-                            answer = item.answered(hasher(bare(own))[0])
+                            region = data[starts[low + begin] : starts[low + end]].decode("utf-8", "replace")
+                            answer = item.answered(hasher(bare(region))[0])
                             if part >= common or answer:
                                 row = (part, float(near[at, k] / reach[at]), answer, low + a)
                                 key = (doc, item.key)

@@ -16,10 +16,15 @@ LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ώЀ-ҁ"
 # join characters across the start of such a piece, so a text's ids are its pieces' ids. An
 # apostrophe can belong to either side, and other characters can combine with the one before
 # them: with one of those next, a piece reaches to the next white space.
-PIECE = re.compile(
-    rf" ?(?:[{LETTERS}]++|[0-9]++|[!-&(-/:-@\[-`{{-~]++)(?![^ \n!-&(-~{LETTERS}])"
-    r"| ?[^ \n]+|[ \n]+(?![^ \n])|[ \n]"
-)
+def _pieces(letters: str) -> re.Pattern:
+    return re.compile(
+        rf" ?(?:[{letters}]++|[0-9]++|[!-&(-/:-@\[-`{{-~]++)(?![^ \n!-&(-~{letters}])"
+        r"| ?[^ \n]+|[ \n]+(?![^ \n])|[ \n]"
+    )
+
+
+PIECE = _pieces(LETTERS)
+ASCII_PIECE = _pieces("A-Za-z")  # gives ASCII texts the same pieces, in less time
 # Other white space can merge with a neighbouring space; such texts are encoded whole.
 OTHER_SPACE = re.compile(
     r"[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
@@ -35,31 +40,52 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         # Pieces would cut added tokens apart, so texts that hold one are encoded whole.
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Words put in a row must not make up an added token.
+        self.joins = not any(a.replace(" ", "").isalnum() for a in self.added)
         self.cache_words = cache_words
         self.known: dict[str, bytes] = {}
+        self.again: set[str] = set()  # of the known words, those seen in more than one call
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes; null and empty texts have none."""
         pieces = [
             [] if not t
             else [t] if OTHER_SPACE.search(t) or any(a in t for a in self.added)
-            else PIECE.findall(t)
+            else (ASCII_PIECE if t.isascii() else PIECE).findall(t)
             for t in texts
         ]
         if len(self.known) > self.cache_words:
-            self.known.clear()
+            # Words that came again are likely to come once more; most others never do.
+            lasting = self.again if len(self.again) <= self.cache_words // 2 else ()
+            self.known, self.again = {p: self.known[p] for p in lasting}, set()
         known = self.known
-        new = list(set().union(*pieces).difference(known))
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            for p, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[p] = np.array(e.ids, "<u4").tobytes()
+        seen = set().union(*pieces)
+        new = list(seen.difference(known))
+        self.again |= seen.difference(new)
+        self._learn(new)
         out = [b"".join(map(known.__getitem__, ps)) for ps in pieces]
         for p in new:
             if len(p) > 100:  # whole texts and the like won't come again
                 del known[p]
         return out
 
+    def _learn(self, new: list[str]) -> None:
+        """Encode ``new`` pieces: plain words as running text, the others one by one."""
+        words, others = [], []
+        for p in new:
+            (words if self.joins and p[0] == " " and p[1:].isalnum() else others).append(p)
+        for at in range(0, len(others), 10_000):
+            part = others[at : at + 10_000]
+            for p, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.known[p] = np.array(e.ids, "<u4").tobytes()
+        for at in range(0, len(words), 500):
+            part = words[at : at + 500]
+            e = self.tokenizer.encode("".join(part), add_special_tokens=False)
+            ids = np.array(e.ids, "<u4").tobytes()
+            starts = np.fromiter((start for start, _ in e.offsets), np.int64)
+            cuts = np.searchsorted(starts, np.cumsum([0, *map(len, part)])).tolist()
+            self.known.update((p, ids[4 * a : 4 * b]) for p, a, b in zip(part, cuts, cuts[1:]))
+
 
 def load_definition(path: str) -> str:
     """Read a tokenizer file on the driver; tasks get its content, not its path."""

@@ -29,3 +29,23 @@ def test_pieces_give_the_ids_of_the_whole_text(name):
 def test_added_tokens_keep_their_id(name, marker):
     ids = np.frombuffer(Encoder(load_definition(tokenizer_path(name))).encode(["see <|endoftext|> here"])[0], "<u4")
     assert marker in ids
+
+
+def test_recurring_words_stay_known():
+    encoder = Encoder(load_definition(tokenizer_path("word_bpe_49k.json")), cache_words=100)
+    for k in range(20):
+        encoder.encode(["the usual words " + " ".join(f"x{k}y{i}" for i in range(30))])
+        assert k == 0 or " usual" in encoder.again
+        assert len(encoder.known) <= 100 + 70
+    assert " usual" in encoder.known
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_new_words_are_encoded_as_if_alone(name):
+    pick = random.Random(11)
+    letters = "abcXYZ019éÉİıßΣσЯё²½Ⅷ中文กŉªºﬁǅ한"
+    words = [" " + "".join(pick.choices(letters, k=pick.randint(1, 9))) for _ in range(5_000)]
+    encoder = Encoder(load_definition(tokenizer_path(name)))
+    encoder._learn(sorted(set(words)))
+    alone = encoder.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+    assert [encoder.known[w] for w in words] == [np.array(x.ids, "<u4").tobytes() for x in alone]

@@ -7,6 +7,7 @@ import os
 import re
 import sys
 import types
+from array import array
 
 import numpy as np
 
@@ -70,21 +71,24 @@ class Encoder:
         return out
 
     def _learn(self, new: list[str]) -> None:
-        """Encode ``new`` pieces: plain words as running text, the others one by one."""
+        """Encode ``new`` pieces. Plain words go through the tokenizer's steps in a row, without
+        the record of positions and texts that it makes of every other piece."""
         words, others = [], []
         for p in new:
-            (words if self.joins and p[0] == " " and p[1:].isalnum() else others).append(p)
+            (words if self.joins and p[0] == " " and p[1:].isalpha() else others).append(p)
+        normalizer, tokenize = self.tokenizer.normalizer, self.tokenizer.model.tokenize
+        for at in range(0, len(words), 500):
+            part = words[at : at + 500]
+            text = "".join(part)
+            cut = self.tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)
+            if len(cut) == len(part):  # each word is one unit, as none gives less than that
+                self.known.update((p, array("I", [t.id for t in tokenize(c)]).tobytes()) for p, (c, _) in zip(part, cut))
+            else:  # the tokenizer takes some word apart
+                others += part
         for at in range(0, len(others), 10_000):
             part = others[at : at + 10_000]
             for p, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 self.known[p] = np.array(e.ids, "<u4").tobytes()
-        for at in range(0, len(words), 500):
-            part = words[at : at + 500]
-            e = self.tokenizer.encode("".join(part), add_special_tokens=False)
-            ids = np.array(e.ids, "<u4").tobytes()
-            starts = np.fromiter((start for start, _ in e.offsets), np.int64)
-            cuts = np.searchsorted(starts, np.cumsum([0, *map(len, part)])).tolist()
-            self.known.update((p, ids[4 * a : 4 * b]) for p, a, b in zip(part, cuts, cuts[1:]))
 
 
 def load_definition(path: str) -> str:

@@ -1,6 +1,7 @@
 """Ids that are put together from pieces equal those of the whole text."""
 
 import random
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -49,3 +50,13 @@ def test_new_words_are_encoded_as_if_alone(name):
     encoder._learn(sorted(set(words)))
     alone = encoder.tokenizer.encode_batch_fast(words, add_special_tokens=False)
     assert [encoder.known[w] for w in words] == [np.array(x.ids, "<u4").tobytes() for x in alone]
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_plain_words_need_no_record_of_positions(name):
+    words = [" plain", " Größe", " слово", " ΣΟΦΟΣ", " 中文"]
+    encoder = Encoder(load_definition(tokenizer_path(name)))
+    full = encoder.tokenizer
+    encoder.tokenizer = SimpleNamespace(normalizer=full.normalizer, pre_tokenizer=full.pre_tokenizer, model=full.model)
+    encoder._learn(words)
+    assert [encoder.known[w] for w in words] == [np.array(full.encode(w).ids, "<u4").tobytes() for w in words]

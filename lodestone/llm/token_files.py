@@ -152,6 +152,6 @@ def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") ->
     shards = spark.createDataFrame(offsets, "shard int, before long")
     return (
         chunks.mapInArrow(decode, "id long, shard int, shard_start long, ids binary")
-        .join(shards, "shard")
+        .join(F.broadcast(shards), "shard")  # else all ids would be exchanged
         .select(F.col("id").alias(id_col), (F.col("before") + F.col("shard_start")).alias("start"), "ids")
     )
